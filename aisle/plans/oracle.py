@@ -1,0 +1,16 @@
+"""Reference SQL for the jobs, run by DuckDB over the same tables in tests.
+
+Each ``<job>.sql`` file beside the job modules states in SQL what the job of
+that name returns, over views named after the catalog tables.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).parent
+
+
+def oracle_queries() -> dict[str, str]:
+    """Job name -> SQL text, for every job with reference SQL."""
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
