@@ -84,7 +84,7 @@ def _collect_queries(block: DataFrame, dim: int):
     ks = np.array([r[2] for r in rows], dtype=np.int64)
     mat = np.array([r[1] for r in rows], dtype=np.float64).reshape(len(rows), dim)
     norms = np.linalg.norm(mat, axis=1)
-    keep = norms > 0
+    keep = (norms > 0) & (ks > 0)
     return ids[keep], mat[keep], norms[keep], ks[keep]
 
 
