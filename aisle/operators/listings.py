@@ -51,8 +51,9 @@ def flatten_product(listings: DataFrame, locale: str = DEFAULT_LOCALE,
 
     An attribute with no values is null; one whose values strip to nothing is ''.
     """
-    return listings.select(*LINE_KEY, "item_id",
-                           *[flat_value(locale_values_col(a, locale)).alias(a) for a in attributes])
+    values = listings.select(*LINE_KEY, "item_id",
+                             *[locale_values_col(a, locale).alias(a) for a in attributes])
+    return values.select(*LINE_KEY, "item_id", *[flat_value(F.col(a)).alias(a) for a in attributes])
 
 
 def require_fields(flat: DataFrame, required: list[str] = REQUIRED_FIELDS) -> DataFrame:
@@ -60,6 +61,24 @@ def require_fields(flat: DataFrame, required: list[str] = REQUIRED_FIELDS) -> Da
     return flat.dropna(how="any", subset=required)
 
 
+def has_required_fields(locale: str = DEFAULT_LOCALE, required: list[str] = REQUIRED_FIELDS):
+    """On a raw listing line: true when its flat row will hold every required field.
+
+    A flat attribute is present exactly when the attribute has a value in the
+    locale, so this test needs no joining or stripping and can run right
+    after the scan.
+    """
+    cond = F.lit(True)
+    for a in required:
+        cond = cond & (F.col(a).isNotNull() if a == "item_id" else has_locale(a, locale))
+    return cond
+
+
+def qualified_products(listings: DataFrame, locale: str = DEFAULT_LOCALE) -> DataFrame:
+    """require_fields over flatten_product, with the presence test applied before flattening."""
+    return flatten_product(listings.filter(has_required_fields(locale)), locale)
+
+
 def number_products(qualified: DataFrame) -> DataFrame:
     """Qualifying rows numbered 1, 2, ... in (shard, line_no) order as ``doc_no``."""
     return number_in_source_order(qualified, "shard", "line_no", "doc_no")
@@ -189,4 +208,4 @@ def remove_stopwords(flat: DataFrame, stop_words: DataFrame | list[str]) -> Data
 
 def products_from_listings(listings: DataFrame, locale: str = DEFAULT_LOCALE) -> DataFrame:
     """The product table straight from listing lines: flatten, require fields, dedupe."""
-    return dedupe_products(require_fields(flatten_product(listings, locale)))
+    return dedupe_products(qualified_products(listings, locale))

@@ -1,9 +1,8 @@
 """The inverted index as tables: postings, corpus statistics, query tokens.
 
 ``postings(field, term, item_id, tf, dl, positions)`` has one row per term of
-each product field. Building it needs no shuffle when the products are
-already partitioned by ``item_id`` (as ``dedupe_products`` leaves them):
-grouping by ``(item_id, field, term)`` is satisfied by that partitioning.
+each product field. Building it needs no shuffle: each field text is turned
+into its postings within its own row.
 """
 
 from __future__ import annotations
@@ -30,13 +29,35 @@ def field_tokens(products: DataFrame, fields: list[str] = INDEXED_FIELDS) -> Dat
 
 
 def build_postings(products: DataFrame, fields: list[str] = INDEXED_FIELDS) -> DataFrame:
-    """Term postings with frequency, field length and sorted 0-based positions."""
-    toks = field_tokens(products, fields).withColumn("dl", F.size("tokens").cast("long"))
-    exploded = toks.select("item_id", "field", "dl", F.posexplode("tokens").alias("pos", "term"))
-    grouped = (exploded.groupBy("item_id", "field", "term")
-               .agg(F.count(F.lit(1)).alias("tf"), F.first("dl").alias("dl"),
-                    F.array_sort(F.collect_list(F.col("pos").cast("int"))).alias("positions")))
-    return grouped.select(*POSTINGS_COLUMNS)
+    """Term postings with frequency, field length and sorted 0-based positions.
+
+    Each field's postings are built inside its own row, with no shuffle: the
+    (token, position) pairs are sorted, runs of equal tokens are found by
+    comparing neighbours, and each run becomes one posting. The cost is
+    n log n per field text, and the only rows that leave the task are the
+    postings themselves.
+    """
+    toks = field_tokens(products, fields)
+    n = F.size("tokens")
+    pairs = F.array_sort(F.arrays_zip(F.col("tokens").alias("t"), F.sequence(F.lit(0), n - 1).alias("p")))
+    runs = toks.filter(n > 0).select("item_id", "field", n.cast("long").alias("dl"), pairs.alias("s"))
+    s = F.col("s")
+    runs = runs.withColumn(
+        "starts", F.filter(F.sequence(F.lit(0), F.col("dl").cast("int") - 1),
+                           lambda i: (i == 0) | (s[i]["t"] != s[i - 1]["t"])))
+    starts = F.col("starts")
+    count = F.size(starts)
+    runs = runs.withColumn("ends", F.transform(
+        F.sequence(F.lit(1), count),
+        lambda j: F.when(j < count, starts[j]).otherwise(F.col("dl").cast("int"))))
+    ends = F.col("ends")
+    postings = F.transform(F.sequence(F.lit(0), count - 1), lambda j: F.struct(
+        s[starts[j]]["t"].alias("term"),
+        (ends[j] - starts[j]).cast("long").alias("tf"),
+        F.transform(F.slice(s, starts[j] + 1, ends[j] - starts[j]), lambda x: x["p"]).alias("positions")))
+    out = runs.select("item_id", "field", "dl", F.explode(postings).alias("x"))
+    return out.select("field", F.col("x.term").alias("term"), "item_id", F.col("x.tf").alias("tf"), "dl",
+                      F.col("x.positions").alias("positions"))
 
 
 def field_stats(postings: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aisle.functions.text import index_tokens
-from aisle.operators.common import broadcast_if_small, rank_top_k
+from aisle.operators.common import BROADCAST_ROW_LIMIT, broadcast_if_small, rank_top_k, row_count_at_most
 from aisle.operators.text_index import INDEXED_FIELDS, analyze_queries
 
 # BM25 parameters (Robertson and Zaragoza's defaults).
@@ -38,11 +38,16 @@ def bm25_field_scores(terms: DataFrame, postings: DataFrame, stats: DataFrame, k
     postings, and summed per field.
     """
     weights = terms.groupBy(*keys, "field", "term").agg(F.count(F.lit(1)).alias("qtf"))
-    weights = broadcast_if_small(weights)
+    # Each weight row meets at most one statistics row, so a proven-small
+    # weight table bounds the scored terms too.
+    small = row_count_at_most(weights, BROADCAST_ROW_LIMIT) is not None
+    if small:
+        weights = F.broadcast(weights)
     scored_terms = weights.join(stats, ["field", "term"]).select(
         *keys, "field", "term", "qtf", "avgdl",
         F.log(1.0 + (F.col("n_docs") - F.col("df") + 0.5) / (F.col("df") + 0.5)).alias("idf"))
-    scored_terms = broadcast_if_small(scored_terms)
+    if small:
+        scored_terms = F.broadcast(scored_terms)
     hits = scored_terms.join(postings.select("field", "term", "item_id", "tf", "dl"), ["field", "term"])
     tf = F.col("tf").cast("double")
     norm = tf + k1 * (1.0 - b + b * F.col("dl") / F.col("avgdl"))
@@ -165,8 +170,7 @@ def clause_scores(clauses: DataFrame, postings: DataFrame, stats: DataFrame) ->
                      .withColumn("score", F.lit(1.0)))
 
     expanded = expand_terms(clauses, stats).select(*keys, "field", "term")
-    pattern_scores = (broadcast_if_small(expanded)
-                      .join(postings.select("field", "term", "item_id"), ["field", "term"])
+    pattern_scores = (expanded.join(postings.select("field", "term", "item_id"), ["field", "term"])
                       .select(*keys, "item_id").distinct().withColumn("score", F.lit(1.0)))
     return (term_scores.unionByName(phrase_scores).unionByName(pattern_scores)
             .filter(F.col("score") > 0))

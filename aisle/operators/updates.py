@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aisle.operators.common import broadcast_if_small
 from aisle.schemas import TEXT_ATTRIBUTES, UPDATE_PAYLOAD_FIELDS
 
 PATCHED_FIELDS = ["item_keywords", "product_description"]
@@ -77,7 +76,7 @@ def known_asins(decoded: DataFrame, products: DataFrame) -> DataFrame:
 def classify_messages(messages: DataFrame, products: DataFrame) -> DataFrame:
     """Every message (one per seq) with its outcome: 'applied' or the first reject reason."""
     parsed = parse_payload(unique_messages(messages))
-    known = broadcast_if_small(known_asins(parsed, products).withColumn("_known", F.lit(True)))
+    known = known_asins(parsed, products).withColumn("_known", F.lit(True))
     outcome = (F.when(F.col("value").isNull(), F.lit("null_value"))
                .when(~F.col("_payload_ok"), F.lit("malformed"))
                .when(F.col("ASIN").isNull(), F.lit("missing_asin"))

@@ -68,18 +68,26 @@ def upsert_vectors(upserts: DataFrame, dim: int = DIM) -> DataFrame:
                          F.col("w.item_name").alias("item_name"), F.col("w.write_seq").alias("write_seq"))
 
 
-def query_block_rows(queries: DataFrame) -> list[DataFrame]:
-    """Split a query table into blocks of at most QUERY_BLOCK rows (by hash of query_id)."""
-    n = row_count_at_most(queries, QUERY_BLOCK)
-    if n is not None:
-        return [queries]
-    total = queries.count()
-    blocks = -(-total // QUERY_BLOCK) * 2
-    return [queries.filter(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == i) for i in range(blocks)]
-
-
-def _collect_queries(block: DataFrame, dim: int):
-    rows = block.select("query_id", "embedding", "k").collect()
+def query_blocks(queries: DataFrame, dim: int):
+    """The query table as driver-side blocks of at most QUERY_BLOCK vectors.
+
+    One bounded read serves a small table; a larger one is split by a hash
+    of query_id and each block is read on its own.
+    """
+    cols = queries.select("query_id", "embedding", "k")
+    rows = cols.limit(QUERY_BLOCK + 1).collect()
+    if len(rows) <= QUERY_BLOCK:
+        yield _block_arrays(rows, dim)
+        return
+    n_blocks = -(-queries.count() // QUERY_BLOCK) * 2
+    for i in range(n_blocks):
+        part = cols.filter(F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)) == i).collect()
+        if len(part) > 2 * QUERY_BLOCK:
+            raise ValueError("query block too large; query ids are badly skewed")
+        yield _block_arrays(part, dim)
+
+
+def _block_arrays(rows, dim: int):
     ids = np.array([r[0] for r in rows], dtype=np.int64)
     ks = np.array([r[2] for r in rows], dtype=np.int64)
     mat = np.array([r[1] for r in rows], dtype=np.float64).reshape(len(rows), dim)
@@ -136,8 +144,7 @@ def _search(spark: SparkSession, candidates: DataFrame, queries: DataFrame, dim:
     parts = []
     cand = candidates.select("item_id", "embedding", "item_name",
                              *(["cell_id"] if cells is not None else []))
-    for block in query_block_rows(queries):
-        qids, mat, norms, ks = _collect_queries(block, dim)
+    for qids, mat, norms, ks in query_blocks(queries, dim):
         if len(qids) == 0:
             continue
         probes = np.zeros((len(qids), 0), dtype=bool)

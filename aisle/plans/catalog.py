@@ -2,7 +2,10 @@
 
 ``Catalog(spark, root)`` reads the raw tables under ``root`` and defines the
 product table, postings, statistics and vector store from them. Nothing runs
-until a job acts on one of them; Spark reuses shared exchanges inside a plan.
+until a job acts on one of them. A table that several branches of a job read
+(the product table and its postings, in search) is written once to the job's
+folder under the shared work folder and read back, which cuts its lineage and
+keeps the branches from recomputing it.
 """
 
 from __future__ import annotations
@@ -16,14 +19,36 @@ from aisle.operators import listings as L
 from aisle.operators import text_index as TI
 from aisle.operators import updates as U
 from aisle.operators import vectors as V
+from aisle.operators.tables import write_counted
+from aisle.session import new_run_dir
 from aisle.sources.listings import read_listings, read_listings_inferred
 from aisle.sources.tables import read_table, table_path
 
 
 class Catalog:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, work_dir: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._work_dir = work_dir
+
+    @property
+    def work_dir(self) -> str:
+        if self._work_dir is None:
+            self._work_dir = new_run_dir(self.spark, "catalog")
+        return self._work_dir
+
+    def written(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` to the job's folder and return it read back."""
+        path = f"{self.work_dir}/{name}"
+        write_counted(df, path)
+        return self.spark.read.parquet(path)
+
+    def text_index(self, products: DataFrame | None = None,
+                   name: str = "products") -> tuple[DataFrame, DataFrame, DataFrame]:
+        """(products, postings, corpus statistics), with products and postings written once."""
+        written = self.written(name, products if products is not None else self.products)
+        postings = self.written(f"{name}_postings", TI.build_postings(written))
+        return written, postings, TI.corpus_stats(postings)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -44,7 +69,7 @@ class Catalog:
 
     @property
     def qualified(self) -> DataFrame:
-        return L.require_fields(self.flat)
+        return L.qualified_products(self.listings)
 
     @property
     def products(self) -> DataFrame:

@@ -31,20 +31,21 @@ def analyze_queries(spark: SparkSession, root: str) -> DataFrame:
     return TI.analyze_queries(Catalog(spark, root).queries)
 
 
-def _text_hits(cat: Catalog, products: DataFrame | None = None, k: int | None = TS.TEXT_TOP_K) -> DataFrame:
-    postings = TI.build_postings(products if products is not None else cat.products)
-    stats = TI.corpus_stats(postings)
-    return TS.rank_text_matches(cat.queries, postings, stats, k)
+def _text_hits(cat: Catalog, products: DataFrame | None = None, k: int | None = TS.TEXT_TOP_K,
+               name: str = "products") -> tuple[DataFrame, DataFrame]:
+    """(written products, BM25 hits) over ``products`` (the catalog's products by default)."""
+    written, postings, stats = cat.text_index(products, name)
+    return written, TS.rank_text_matches(cat.queries, postings, stats, k)
 
 
 def text_search(spark: SparkSession, root: str) -> DataFrame:
     """The ten best products per query by BM25."""
-    return _text_hits(Catalog(spark, root))
+    return _text_hits(Catalog(spark, root))[1]
 
 
 def rank_top_k(spark: SparkSession, root: str) -> DataFrame:
     """Every BM25 match of every query, ranked, no cut-off."""
-    return _text_hits(Catalog(spark, root), k=None)
+    return _text_hits(Catalog(spark, root), k=None)[1]
 
 
 def expand_terms(spark: SparkSession, root: str) -> DataFrame:
@@ -62,8 +63,8 @@ def phrase_search(spark: SparkSession, root: str) -> DataFrame:
 def boolean_search(spark: SparkSession, root: str) -> DataFrame:
     """The ten best products per structured query of must / should / must_not clauses."""
     cat = Catalog(spark, root)
-    postings = cat.postings
-    return TS.boolean_search(cat.table("query_clauses"), postings, TI.corpus_stats(postings))
+    _, postings, stats = cat.text_index()
+    return TS.boolean_search(cat.table("query_clauses"), postings, stats)
 
 
 # --- vectors -----------------------------------------------------------------
@@ -104,49 +105,50 @@ def vector_recall_at_k(spark: SparkSession, root: str) -> DataFrame:
 
 # --- fusion ------------------------------------------------------------------
 
-def _lists(spark: SparkSession, root: str, products: DataFrame | None = None) -> tuple[Catalog, DataFrame, DataFrame]:
+def _lists(spark: SparkSession, root: str) -> tuple[Catalog, DataFrame, DataFrame, DataFrame]:
+    """(catalog, written products, vector hits, text hits) of the whole query table."""
     cat = Catalog(spark, root)
     vector_hits = V.vector_search(spark, cat.store, cat.query_vectors)
-    text_hits = _text_hits(cat, products)
-    return cat, vector_hits, text_hits
+    products, text_hits = _text_hits(cat)
+    return cat, products, vector_hits, text_hits
 
 
 def reciprocal_rank_scores(spark: SparkSession, root: str) -> DataFrame:
     """Both lists scored 1 / (rank + 60), concatenated without merging."""
-    _, vec, txt = _lists(spark, root)
+    _, _, vec, txt = _lists(spark, root)
     return H.reciprocal_rank_scores([vec, txt])
 
 
 def rrf_fuse(spark: SparkSession, root: str) -> DataFrame:
     """Reciprocal rank fusion of the vector and text lists."""
-    _, vec, txt = _lists(spark, root)
+    _, _, vec, txt = _lists(spark, root)
     return H.rrf_fuse([vec, txt])
 
 
 def candidate_ids(spark: SparkSession, root: str) -> DataFrame:
     """The distinct product ids either list returned per query."""
-    _, vec, txt = _lists(spark, root)
+    _, _, vec, txt = _lists(spark, root)
     return H.candidate_ids([vec, txt])
 
 
 def fetch_documents(spark: SparkSession, root: str) -> DataFrame:
     """The product rows of each query's candidates."""
-    cat, vec, txt = _lists(spark, root)
-    return H.fetch_documents(H.candidate_ids([vec, txt]), cat.products)
+    cat, products, vec, txt = _lists(spark, root)
+    return H.fetch_documents(H.candidate_ids([vec, txt]), products)
 
 
 def hybrid_search_rrf(spark: SparkSession, root: str) -> DataFrame:
     """Vector and text retrieval fused by reciprocal rank fusion, with product names."""
-    cat, vec, txt = _lists(spark, root)
+    cat, products, vec, txt = _lists(spark, root)
     fused = H.rrf_fuse([vec, txt])
-    return (H.with_item_name(fused, cat.products, cat.search_store)
+    return (H.with_item_name(fused, products, cat.search_store)
             .select("query_id", "item_id", "score", "rank", "item_name"))
 
 
 def hybrid_search_rrf_literal(spark: SparkSession, root: str) -> DataFrame:
     """The literal fusion (entries of both lists kept apart), with product names."""
-    cat, vec, txt = _lists(spark, root)
+    cat, products, vec, txt = _lists(spark, root)
     entries = H.reciprocal_rank_scores([vec, txt])
-    return (H.with_item_name(entries, cat.products, cat.search_store)
+    return (H.with_item_name(entries, products, cat.search_store)
             .select("query_id", "position", "list_no", "item_id", "score", "item_name"))
 
