@@ -166,9 +166,9 @@ def embedding_text(products: DataFrame) -> DataFrame:
 STOP_LIST_LIMIT = 50_000
 
 
-def stop_word_list(stop_words: DataFrame, limit: int = STOP_LIST_LIMIT) -> list[str] | None:
+def stop_word_list(stop_words: DataFrame, limit: int | None = None) -> list[str] | None:
     """The stop words as a list when the table is proven small, else None."""
-    if row_count_at_most(stop_words, limit) is None:
+    if row_count_at_most(stop_words, STOP_LIST_LIMIT if limit is None else limit) is None:
         return None
     return [r[0] for r in stop_words.select(F.lower("word")).distinct().collect() if r[0] is not None]
 
