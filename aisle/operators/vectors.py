@@ -47,6 +47,19 @@ def validate_vectors(upserts: DataFrame, dim: int = DIM) -> DataFrame:
             .select("write_seq", "namespace", "id", F.col("reason").isNull().alias("valid"), "reason"))
 
 
+STORE_COLUMNS = ["namespace", "item_id", "embedding", "item_name", "write_seq"]
+STORE_SCHEMA = ("namespace string, item_id string, embedding array<float>, item_name string, "
+                "write_seq long")
+CELLED_SCHEMA = ("namespace string, item_id string, embedding array<float>, item_name string, "
+                 "cell_score double, cell_id int")
+
+
+def invalid_writes(upserts: DataFrame, dim: int = DIM) -> DataFrame:
+    """The writes that fail validation, whole, with the reason (for a quarantine table)."""
+    verdicts = validate_vectors(upserts, dim).filter(~F.col("valid")).select("write_seq", "reason")
+    return upserts.dropDuplicates(["write_seq"]).join(verdicts, "write_seq")
+
+
 def is_valid_vector(dim: int = DIM):
     emb = F.col("embedding")
     return (emb.isNotNull() & (F.size(emb) == dim)
@@ -140,7 +153,7 @@ HIT_SCHEMA = "query_id long, item_id string, score double, item_name string"
 
 
 def _search(spark: SparkSession, candidates: DataFrame, queries: DataFrame, dim: int,
-            cells: np.ndarray | None = None, n_probe: int = DEFAULT_PROBES) -> DataFrame:
+            cells: tuple[np.ndarray, np.ndarray] | None = None, n_probe: int = DEFAULT_PROBES) -> DataFrame:
     parts = []
     cand = candidates.select("item_id", "embedding", "item_name",
                              *(["cell_id"] if cells is not None else []))
@@ -148,13 +161,21 @@ def _search(spark: SparkSession, candidates: DataFrame, queries: DataFrame, dim:
         if len(qids) == 0:
             continue
         probes = np.zeros((len(qids), 0), dtype=bool)
+        block_cand = cand
         if cells is not None:
-            order, _ = nearest_centroids(mat, cells, min(n_probe, len(cells)))
-            probes = np.zeros((len(qids), len(cells)), dtype=bool)
+            cell_ids, centroids = cells
+            order, _ = nearest_centroids(mat, centroids, min(n_probe, len(centroids)))
+            probes = np.zeros((len(qids), len(centroids)), dtype=bool)
             np.put_along_axis(probes, order, True, axis=1)
+            probed = [int(c) for c in cell_ids[probes.any(axis=0)]]
+            # Positions in cell_id order index the probe matrix; the filter on
+            # the stored cell_id prunes the files of cells nobody probes.
+            position = F.create_map(*[x for i, c in enumerate(cell_ids) for x in (F.lit(int(c)), F.lit(i))])
+            block_cand = (cand.filter(F.col("cell_id").isin(probed))
+                          .withColumn("cell_pos", position[F.col("cell_id")]))
         bc = spark.sparkContext.broadcast((qids, mat, norms, ks, probes))
-        kernel = _exact_kernel(bc, dim, "cell_id" if cells is not None else None)
-        hits = cand.mapInArrow(kernel, HIT_SCHEMA)
+        kernel = _exact_kernel(bc, dim, "cell_pos" if cells is not None else None)
+        hits = block_cand.mapInArrow(kernel, HIT_SCHEMA)
         k_table = spark.createDataFrame(
             [(int(q), int(k)) for q, k in zip(qids, ks)], "query_id long, k long")
         parts.append(hits.join(F.broadcast(k_table), "query_id"))
@@ -211,7 +232,7 @@ def assign_vector_cells(spark: SparkSession, store: DataFrame, cells: DataFrame,
 
 
 def with_cells(spark: SparkSession, store: DataFrame, cells: DataFrame, dim: int = DIM) -> DataFrame:
-    """The stored vectors with their cell_id column, computed in the same pass."""
+    """The stored vectors with their nearest cell (``cell_id``, ``cell_score``), in one pass."""
     cell_ids, centroids = _cell_matrix(cells, dim)
     bc = spark.sparkContext.broadcast((cell_ids, centroids))
     cols = ["namespace", "item_id", "embedding", "item_name"]
@@ -221,13 +242,15 @@ def with_cells(spark: SparkSession, store: DataFrame, cells: DataFrame, dim: int
         for b in batches:
             if b.num_rows == 0:
                 continue
-            order, _ = nearest_centroids(list_matrix(b.column("embedding"), dim), mat, 1)
+            order, scores = nearest_centroids(list_matrix(b.column("embedding"), dim), mat, 1)
             yield pa.RecordBatch.from_arrays(
-                [b.column(c) for c in cols] + [pa.array(ids[order[:, 0]].astype(np.int32), pa.int32())],
-                names=cols + ["cell_id"])
+                [b.column(c) for c in cols] + [pa.array(ids[order[:, 0]].astype(np.int32), pa.int32()),
+                                               pa.array(scores[:, 0], pa.float64())],
+                names=cols + ["cell_id", "cell_score"])
 
     return store.select(*cols).mapInArrow(
-        kernel, "namespace string, item_id string, embedding array<float>, item_name string, cell_id int")
+        kernel, "namespace string, item_id string, embedding array<float>, item_name string, cell_id int, "
+                "cell_score double")
 
 
 def vector_search_bucketed(spark: SparkSession, celled_store: DataFrame, queries: DataFrame,
@@ -235,17 +258,14 @@ def vector_search_bucketed(spark: SparkSession, celled_store: DataFrame, queries
                            namespace: str = SEARCH_NAMESPACE, dim: int = DIM) -> DataFrame:
     """Top-k that scores only the vectors in each query's ``n_probe`` nearest cells.
 
-    ``celled_store`` carries each vector's ``cell_id`` (from
-    ``assign_vector_cells``); stored partitioned by cell, a probe of few
-    cells reads few files. Probing every cell gives exactly ``vector_search``.
+    ``celled_store`` carries each vector's ``cell_id`` (from ``with_cells``).
+    Stored partitioned by cell, only the files of cells some query probes are
+    read; within a task each vector is scored only against the queries that
+    probe its cell. Probing every cell gives exactly ``vector_search``.
     """
     cell_ids, centroids = _cell_matrix(cells, dim)
-    # Cell ids index the probe matrix directly; positions follow cell_id order.
-    position = {int(c): i for i, c in enumerate(cell_ids)}
-    mapping = F.create_map(*[x for c, i in position.items() for x in (F.lit(c), F.lit(i))])
-    candidates = (celled_store.filter(F.col("namespace") == F.lit(namespace))
-                  .withColumn("cell_id", mapping[F.col("cell_id")]))
-    return _search(spark, candidates, queries, dim, cells=centroids, n_probe=n_probe)
+    candidates = celled_store.filter(F.col("namespace") == F.lit(namespace))
+    return _search(spark, candidates, queries, dim, cells=(cell_ids, centroids), n_probe=n_probe)
 
 
 def recall_at_k(exact: DataFrame, approximate: DataFrame) -> DataFrame:

@@ -6,12 +6,15 @@ Each takes (spark, root) and answers the whole query table in one job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aisle.operators import fusion as H
 from aisle.operators import text_index as TI
 from aisle.operators import text_search as TS
 from aisle.operators import vectors as V
+from aisle.operators.tables import write_counted
 from aisle.plans.catalog import Catalog
+from aisle.session import new_run_dir
 
 
 # --- full text ---------------------------------------------------------------
@@ -69,14 +72,23 @@ def boolean_search(spark: SparkSession, root: str) -> DataFrame:
 
 # --- vectors -----------------------------------------------------------------
 
-def validate_vectors(spark: SparkSession, root: str) -> DataFrame:
-    """A verdict for every vector write."""
-    return V.validate_vectors(Catalog(spark, root).table("vector_upserts"))
+def validate_vectors(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """A verdict for every vector write; invalid writes are written to a quarantine table."""
+    out = out_dir or new_run_dir(spark, "validate_vectors")
+    upserts = Catalog(spark, root).table("vector_upserts")
+    verdicts = V.validate_vectors(upserts)
+    write_counted(V.invalid_writes(upserts), f"{out}/vector_rejects")
+    return verdicts
 
 
-def upsert_vectors(spark: SparkSession, root: str) -> DataFrame:
-    """The vector store after every valid write."""
-    return Catalog(spark, root).store
+def upsert_vectors(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the vector store after every valid write (partitioned by namespace) and its
+    quarantine of invalid writes; return the store."""
+    out = out_dir or new_run_dir(spark, "upsert_vectors")
+    cat = Catalog(spark, root)
+    write_counted(V.invalid_writes(cat.table("vector_upserts")), f"{out}/vector_rejects")
+    write_counted(cat.store, f"{out}/vectors", partition_by=["namespace"])
+    return spark.read.schema(V.STORE_SCHEMA).parquet(f"{out}/vectors").select(*V.STORE_COLUMNS)
 
 
 def vector_search(spark: SparkSession, root: str) -> DataFrame:
@@ -85,16 +97,24 @@ def vector_search(spark: SparkSession, root: str) -> DataFrame:
     return V.vector_search(spark, cat.store, cat.query_vectors)
 
 
+def _celled_store(spark: SparkSession, cat: Catalog, store: DataFrame, name: str) -> DataFrame:
+    """The store with each vector's cell, written partitioned by cell_id and read back."""
+    path = f"{cat.work_dir}/{name}"
+    write_counted(V.with_cells(spark, store, cat.cells), path, partition_by=["cell_id"])
+    return spark.read.schema(V.CELLED_SCHEMA).parquet(path)
+
+
 def assign_vector_cells(spark: SparkSession, root: str) -> DataFrame:
-    """The nearest cell centre of every stored vector."""
+    """The nearest cell centre of every stored vector; the vectors are stored grouped by cell."""
     cat = Catalog(spark, root)
-    return V.assign_vector_cells(spark, cat.store, cat.cells)
+    celled = _celled_store(spark, cat, cat.store, "vectors_by_cell")
+    return celled.select("namespace", "item_id", "cell_id", F.col("cell_score").alias("score"))
 
 
 def vector_search_bucketed(spark: SparkSession, root: str) -> DataFrame:
-    """Top-k over the 8 cells nearest each query."""
+    """Top-k over the 8 cells nearest each query, reading only the probed cells' files."""
     cat = Catalog(spark, root)
-    celled = V.with_cells(spark, cat.search_store, cat.cells)
+    celled = _celled_store(spark, cat, cat.search_store, "vectors_by_cell")
     return V.vector_search_bucketed(spark, celled, cat.query_vectors, cat.cells)
 
 
