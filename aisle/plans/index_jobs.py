@@ -144,5 +144,8 @@ def write_enriched_table(spark: SparkSession, cat: Catalog, out: str) -> str:
     rows = enriched_lines(cat)
     table.create_if_absent(rows.schema)
     table.append(rows)
-    write_counted(table.current().select(*ENRICHED_COLUMNS), f"{out}/enriched")
+    # Range-partitioned and sorted by item_id, so lookups of a few ids skip
+    # most row groups.
+    current = table.current().select(*ENRICHED_COLUMNS)
+    write_counted(current.repartitionByRange("item_id").sortWithinPartitions("item_id"), f"{out}/enriched")
     return f"{out}/enriched"
