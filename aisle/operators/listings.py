@@ -20,7 +20,6 @@ from aisle.schemas import TEXT_ATTRIBUTES
 
 LINE_KEY = ["shard", "line_no"]
 FLAT_COLUMNS = ["shard", "line_no", "item_id"] + TEXT_ATTRIBUTES
-PRODUCT_COLUMNS = ["doc_no", "item_id"] + TEXT_ATTRIBUTES
 REQUIRED_FIELDS = ["item_id", "brand", "item_name", "item_keywords", "bullet_point"]
 DEFAULT_LOCALE = "en_US"
 # Default cap of the numbered product load.

@@ -29,8 +29,6 @@ MAX_CELLS = 65_536
 # Cells each query probes in bucketed search.
 DEFAULT_PROBES = 8
 
-VECTOR_COLUMNS = ["namespace", "item_id", "embedding", "item_name"]
-
 
 def validate_vectors(upserts: DataFrame, dim: int = DIM) -> DataFrame:
     """One verdict per write: null_embedding, wrong_dimension, zero_vector, or valid.

@@ -13,9 +13,6 @@ LOC = T.ArrayType(T.StructType([
 # The five localized text attributes search reads, in their natural order.
 TEXT_ATTRIBUTES = ["brand", "item_name", "item_keywords", "bullet_point", "product_description"]
 
-# The six fields of a product document: the id and the five flat attributes.
-PRODUCT_FIELDS = ["item_id"] + TEXT_ATTRIBUTES
-
 # Listing lines with the fixed schema search uses.
 LISTING_SCHEMA = T.StructType(
     [T.StructField("item_id", T.StringType())]
@@ -102,5 +99,3 @@ POSTINGS_SCHEMA = T.StructType([
     T.StructField("dl", T.LongType()),
     T.StructField("positions", T.ArrayType(T.IntegerType())),
 ])
-
-HITS_COLUMNS = ["query_id", "item_id", "score", "rank"]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aisle.operators.tables import KeyedTable
 from aisle.plans import index_jobs, search_jobs
 from aisle.plans.catalog import Catalog
-from aisle.plans.index_search import StoredIndex, text_search
+from aisle.plans.index_search import StoredIndex, hybrid_search, text_search
 from conftest import data_dir
 from helpers import spark_rows
 
@@ -26,8 +26,11 @@ def test_stored_index_answers_like_the_job(spark, root):
     index = StoredIndex(spark, out)
     assert counts["products"] == index.products.count() == counts["vectors"]
     assert counts["postings"] == index.postings.count()
-    stored = text_search(index, Catalog(spark, root).queries)
+    cat = Catalog(spark, root)
+    stored = text_search(index, cat.queries)
     assert spark_rows(stored) == spark_rows(search_jobs.text_search(spark, root))
+    fused = hybrid_search(spark, index, cat.queries, cat.query_vectors, store=cat.store)
+    assert spark_rows(fused) == spark_rows(search_jobs.hybrid_search_rrf(spark, root))
 
 
 def test_load_products_twice_leaves_the_same_table(spark, root):

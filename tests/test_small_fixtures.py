@@ -11,7 +11,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from aisle.operators import fusion as H
 from aisle.operators import listings as L
