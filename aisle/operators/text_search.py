@@ -22,6 +22,24 @@ B = 0.75
 TEXT_TOP_K = 10
 
 
+def _side(df: DataFrame, small: bool | None) -> DataFrame:
+    """Broadcast a query-side table when known small, check it when unknown, else leave it."""
+    if small is None:
+        return broadcast_if_small(df)
+    return F.broadcast(df) if small else df
+
+
+def clauses_are_small(clauses: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """One bounded pass proving every clause-derived table small.
+
+    Each clause yields at most one row per field and token (or per field and
+    fuzzy length), so clause count x 6 fields x max(text length, 5) bounds
+    them all.
+    """
+    row = clauses.agg(F.count(F.lit(1)).alias("n"), F.max(F.length("text")).alias("longest")).first()
+    return row["n"] * len(INDEXED_FIELDS) * max(row["longest"] or 0, 2 * FUZZY_DISTANCE + 1) <= limit
+
+
 def with_fields(df: DataFrame, field: str = "field", fields: list[str] = INDEXED_FIELDS) -> DataFrame:
     """Replace a nullable field restriction by one row per allowed field (null = every field)."""
     allowed = F.when(F.col(field).isNull(), F.array(*[F.lit(f) for f in fields])).otherwise(F.array(F.col(field)))
@@ -29,7 +47,7 @@ def with_fields(df: DataFrame, field: str = "field", fields: list[str] = INDEXED
 
 
 def bm25_field_scores(terms: DataFrame, postings: DataFrame, stats: DataFrame, keys: list[str],
-                      k1: float = K1, b: float = B) -> DataFrame:
+                      k1: float = K1, b: float = B, small: bool | None = None) -> DataFrame:
     """BM25 score per (keys, item_id, field).
 
     ``terms`` has ``keys``, ``field`` and ``term``, one row per term
@@ -40,7 +58,8 @@ def bm25_field_scores(terms: DataFrame, postings: DataFrame, stats: DataFrame, k
     weights = terms.groupBy(*keys, "field", "term").agg(F.count(F.lit(1)).alias("qtf"))
     # Each weight row meets at most one statistics row, so a proven-small
     # weight table bounds the scored terms too.
-    small = row_count_at_most(weights, BROADCAST_ROW_LIMIT) is not None
+    if small is None:
+        small = row_count_at_most(weights, BROADCAST_ROW_LIMIT) is not None
     if small:
         weights = F.broadcast(weights)
     scored_terms = weights.join(stats, ["field", "term"]).select(
@@ -56,9 +75,9 @@ def bm25_field_scores(terms: DataFrame, postings: DataFrame, stats: DataFrame, k
 
 
 def bm25_scores(terms: DataFrame, postings: DataFrame, stats: DataFrame, keys: list[str],
-                k1: float = K1, b: float = B) -> DataFrame:
+                k1: float = K1, b: float = B, small: bool | None = None) -> DataFrame:
     """BM25 per (keys, item_id): the best field score."""
-    per_field = bm25_field_scores(terms, postings, stats, keys, k1, b)
+    per_field = bm25_field_scores(terms, postings, stats, keys, k1, b, small)
     return per_field.groupBy(*keys, "item_id").agg(F.max("score").alias("score"))
 
 
@@ -94,7 +113,7 @@ def _like_pattern(p: Column) -> Column:
     return F.replace(F.replace(escaped, F.lit("*"), F.lit("%")), F.lit("?"), F.lit("_"))
 
 
-def expand_terms(clauses: DataFrame, stats: DataFrame) -> DataFrame:
+def expand_terms(clauses: DataFrame, stats: DataFrame, small: bool | None = None) -> DataFrame:
     """Concrete index terms that prefix, wildcard and fuzzy clauses match, with df.
 
     Candidate terms are found by an equi-join on a blocking key that every
@@ -125,16 +144,16 @@ def expand_terms(clauses: DataFrame, stats: DataFrame) -> DataFrame:
     vocab_keyed = vocab.select("*", F.explode(F.array(
         F.concat(F.lit("c"), F.substring("term", 1, 1)),
         F.concat(F.lit("l"), F.length("term").cast("string")))).alias("_key"))
-    blocked = broadcast_if_small(keyed).join(vocab_keyed, ["field", "_key"]).filter(match)
+    blocked = _side(keyed, small).join(vocab_keyed, ["field", "_key"]).filter(match)
 
     open_ended = c.filter(F.col("_keys").isNull())
-    scanned = broadcast_if_small(open_ended).join(vocab, ["field"]).filter(match)
+    scanned = _side(open_ended, small).join(vocab, ["field"]).filter(match)
 
     cols = ["query_id", "clause_id", "field", "term", "df"]
     return blocked.select(*cols).unionByName(scanned.select(*cols)).distinct()
 
 
-def phrase_search(clauses: DataFrame, postings: DataFrame) -> DataFrame:
+def phrase_search(clauses: DataFrame, postings: DataFrame, small: bool | None = None) -> DataFrame:
     """Products whose field holds a phrase clause's tokens adjacent and in order.
 
     Each posting position ``pos`` of the phrase's i-th token votes for a start
@@ -145,31 +164,32 @@ def phrase_search(clauses: DataFrame, postings: DataFrame) -> DataFrame:
     phrases = clauses.filter(F.col("kind") == "phrase").select(
         "query_id", "clause_id", "field", F.posexplode(index_tokens("text")).alias("i", "term"))
     lengths = phrases.groupBy("query_id", "clause_id").agg(F.countDistinct("i").alias("n_tokens"))
-    terms = broadcast_if_small(with_fields(phrases))
+    terms = _side(with_fields(phrases), small)
     votes = (terms.join(postings.select("field", "term", "item_id", "positions"), ["field", "term"])
              .select("query_id", "clause_id", "item_id", "field", "i",
                      F.explode("positions").alias("pos"))
              .withColumn("start", F.col("pos") - F.col("i")))
     starts = (votes.groupBy("query_id", "clause_id", "item_id", "field", "start")
               .agg(F.countDistinct("i").alias("matched")))
-    complete = starts.join(broadcast_if_small(lengths), ["query_id", "clause_id"]).filter(
+    complete = starts.join(_side(lengths, small), ["query_id", "clause_id"]).filter(
         F.col("matched") == F.col("n_tokens"))
     return (complete.groupBy("query_id", "clause_id", "item_id", "field")
             .agg(F.count(F.lit(1)).alias("occurrences"))
             .select("query_id", "clause_id", "item_id", "field", "occurrences"))
 
 
-def clause_scores(clauses: DataFrame, postings: DataFrame, stats: DataFrame) -> DataFrame:
+def clause_scores(clauses: DataFrame, postings: DataFrame, stats: DataFrame,
+                  small: bool | None = None) -> DataFrame:
     """Per (query_id, clause_id, item_id) the clause's raw score where it matches (> 0)."""
     keys = ["query_id", "clause_id"]
     term_clauses = clauses.filter(F.col("kind") == "term")
     terms = with_fields(term_clauses.select(*keys, "field", F.explode(index_tokens("text")).alias("term")))
-    term_scores = bm25_scores(terms, postings, stats, keys)
+    term_scores = bm25_scores(terms, postings, stats, keys, small=small)
 
-    phrase_scores = (phrase_search(clauses, postings).select(*keys, "item_id").distinct()
+    phrase_scores = (phrase_search(clauses, postings, small).select(*keys, "item_id").distinct()
                      .withColumn("score", F.lit(1.0)))
 
-    expanded = expand_terms(clauses, stats).select(*keys, "field", "term")
+    expanded = expand_terms(clauses, stats, small).select(*keys, "field", "term")
     pattern_scores = (expanded.join(postings.select("field", "term", "item_id"), ["field", "term"])
                       .select(*keys, "item_id").distinct().withColumn("score", F.lit(1.0)))
     return (term_scores.unionByName(phrase_scores).unionByName(pattern_scores)
@@ -187,7 +207,8 @@ def boolean_search(clauses: DataFrame, postings: DataFrame, stats: DataFrame,
     """
     keys = ["query_id", "clause_id"]
     meta = clauses.select(*keys, "occur", F.coalesce("boost", F.lit(1.0)).alias("boost"))
-    matched = clause_scores(clauses, postings, stats).join(broadcast_if_small(meta), keys)
+    small = clauses_are_small(clauses)
+    matched = clause_scores(clauses, postings, stats, small).join(_side(meta, small), keys)
     must_needed = clauses.groupBy("query_id").agg(
         F.count_if(F.col("occur") == "must").alias("must_needed"))
     per_item = matched.groupBy("query_id", "item_id").agg(
@@ -195,7 +216,7 @@ def boolean_search(clauses: DataFrame, postings: DataFrame, stats: DataFrame,
         F.count_if(F.col("occur") == "must_not").alias("must_not_hit"),
         F.count_if(F.col("occur") == "should").alias("should_hit"),
         F.sum(F.when(F.col("occur") != "must_not", F.col("score") * F.col("boost"))).alias("score"))
-    qualified = per_item.join(broadcast_if_small(must_needed), "query_id").filter(
+    qualified = per_item.join(_side(must_needed, small), "query_id").filter(
         (F.col("must_hit") == F.col("must_needed")) & (F.col("must_not_hit") == 0)
         & ((F.col("must_needed") > 0) | (F.col("should_hit") > 0)))
     return rank_top_k(qualified, k).select("query_id", "item_id", "score", "rank")

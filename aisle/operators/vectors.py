@@ -99,6 +99,9 @@ def query_blocks(queries: DataFrame, dim: int):
 
 
 def _block_arrays(rows, dim: int):
+    bad = [r[0] for r in rows if len(r[1]) != dim]
+    if bad:
+        raise ValueError(f"query vectors without {dim} values: query_id {bad[:5]}")
     ids = np.array([r[0] for r in rows], dtype=np.int64)
     ks = np.array([r[2] for r in rows], dtype=np.int64)
     mat = np.array([r[1] for r in rows], dtype=np.float64).reshape(len(rows), dim)
