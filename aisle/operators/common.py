@@ -20,9 +20,10 @@ def row_count_at_most(df: DataFrame, limit: int) -> int | None:
     return n if n <= limit else None
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
     """Hint a broadcast only when ``df`` is proven to have at most ``limit`` rows."""
-    return F.broadcast(df) if row_count_at_most(df, limit) is not None else df
+    bound = BROADCAST_ROW_LIMIT if limit is None else limit
+    return F.broadcast(df) if row_count_at_most(df, bound) is not None else df
 
 
 def rank_column(partition_by: list[str], score: str = "score", tie: str = "item_id",
@@ -73,3 +74,27 @@ def number_in_source_order(df: DataFrame, shard: str = "shard", line_no: str = "
             .join(offsets, [shard, "_block"])
             .withColumn(out, (F.col("_offset") + F.col("_in_block")).cast("long"))
             .drop("_block", "_in_block", "_offset"))
+
+
+# Number of salts a hot join key is spread over.
+JOIN_SALTS = 32
+
+
+def salted_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
+                salt_by: str | None = None, salts: int = JOIN_SALTS) -> DataFrame:
+    """Equi-join that spreads every key of ``big`` over ``salts`` partitions.
+
+    Each ``big`` row takes a salt from a hash of ``salt_by`` (a column that
+    varies within a key, such as a row id); each ``small`` row is repeated
+    once per salt. A key that holds a third of ``big`` is then split across
+    ``salts`` tasks instead of landing in one, at the price of a ``small``
+    side ``salts`` times larger. Inner and left joins only, with ``big`` on
+    the left.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("salted_join supports inner and left joins")
+    spread = F.pmod(F.xxhash64(F.col(salt_by)) if salt_by else F.xxhash64(*[F.col(c) for c in big.columns]),
+                    F.lit(salts))
+    left = big.withColumn("_salt", spread.cast("int"))
+    right = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return left.join(right, on + ["_salt"], how).drop("_salt")

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aisle.functions.text import index_tokens
-from aisle.operators.common import BROADCAST_ROW_LIMIT, broadcast_if_small, rank_top_k, row_count_at_most
+from aisle.operators.common import (
+    BROADCAST_ROW_LIMIT, broadcast_if_small, rank_top_k, row_count_at_most, salted_join,
+)
 from aisle.operators.text_index import INDEXED_FIELDS, analyze_queries
 
 # BM25 parameters (Robertson and Zaragoza's defaults).
@@ -29,7 +31,7 @@ def _side(df: DataFrame, small: bool | None) -> DataFrame:
     return F.broadcast(df) if small else df
 
 
-def clauses_are_small(clauses: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+def clauses_are_small(clauses: DataFrame, limit: int | None = None) -> bool:
     """One bounded pass proving every clause-derived table small.
 
     Each clause yields at most one row per field and token (or per field and
@@ -37,7 +39,8 @@ def clauses_are_small(clauses: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> b
     them all.
     """
     row = clauses.agg(F.count(F.lit(1)).alias("n"), F.max(F.length("text")).alias("longest")).first()
-    return row["n"] * len(INDEXED_FIELDS) * max(row["longest"] or 0, 2 * FUZZY_DISTANCE + 1) <= limit
+    bound = BROADCAST_ROW_LIMIT if limit is None else limit
+    return row["n"] * len(INDEXED_FIELDS) * max(row["longest"] or 0, 2 * FUZZY_DISTANCE + 1) <= bound
 
 
 def with_fields(df: DataFrame, field: str = "field", fields: list[str] = INDEXED_FIELDS) -> DataFrame:
@@ -65,9 +68,13 @@ def bm25_field_scores(terms: DataFrame, postings: DataFrame, stats: DataFrame, k
     scored_terms = weights.join(stats, ["field", "term"]).select(
         *keys, "field", "term", "qtf", "avgdl",
         F.log(1.0 + (F.col("n_docs") - F.col("df") + 0.5) / (F.col("df") + 0.5)).alias("idf"))
+    post = postings.select("field", "term", "item_id", "tf", "dl")
     if small:
-        scored_terms = F.broadcast(scored_terms)
-    hits = scored_terms.join(postings.select("field", "term", "item_id", "tf", "dl"), ["field", "term"])
+        hits = F.broadcast(scored_terms).join(post, ["field", "term"])
+    else:
+        # Stop words stay in the index, so a term can hold a large share of
+        # all postings: salt the postings of every term by item.
+        hits = salted_join(post, scored_terms, ["field", "term"], salt_by="item_id")
     tf = F.col("tf").cast("double")
     norm = tf + k1 * (1.0 - b + b * F.col("dl") / F.col("avgdl"))
     contribution = F.col("qtf") * F.col("idf") * tf / norm
@@ -164,8 +171,13 @@ def phrase_search(clauses: DataFrame, postings: DataFrame, small: bool | None =
     phrases = clauses.filter(F.col("kind") == "phrase").select(
         "query_id", "clause_id", "field", F.posexplode(index_tokens("text")).alias("i", "term"))
     lengths = phrases.groupBy("query_id", "clause_id").agg(F.countDistinct("i").alias("n_tokens"))
-    terms = _side(with_fields(phrases), small)
-    votes = (terms.join(postings.select("field", "term", "item_id", "positions"), ["field", "term"])
+    terms = with_fields(phrases)
+    post = postings.select("field", "term", "item_id", "positions")
+    if small is None:
+        small = row_count_at_most(terms, BROADCAST_ROW_LIMIT) is not None
+    joined = (F.broadcast(terms).join(post, ["field", "term"]) if small
+              else salted_join(post, terms, ["field", "term"], salt_by="item_id"))
+    votes = (joined
              .select("query_id", "clause_id", "item_id", "field", "i",
                      F.explode("positions").alias("pos"))
              .withColumn("start", F.col("pos") - F.col("i")))

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aisle.operators.common import salted_join
 from aisle.schemas import TEXT_ATTRIBUTES, UPDATE_PAYLOAD_FIELDS
 
 PATCHED_FIELDS = ["item_keywords", "product_description"]
@@ -82,7 +83,10 @@ def classify_messages(messages: DataFrame, products: DataFrame) -> DataFrame:
                .when(F.col("ASIN").isNull(), F.lit("missing_asin"))
                .when(F.col("_known").isNull(), F.lit("unknown_asin"))
                .otherwise(F.lit("applied")))
-    return (parsed.join(known, "ASIN", "left")
+    # One product can be named by a tenth of all messages: the known-id flags
+    # are joined on (ASIN, salt), so that product's messages spread over
+    # many tasks.
+    return (salted_join(parsed, known, ["ASIN"], "left", salt_by="seq")
             .select("seq", "key", "ASIN", "item_keywords", "product_description", outcome.alias("outcome")))
 
 

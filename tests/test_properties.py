@@ -69,3 +69,18 @@ def test_fusion_plan_has_no_pair_products(spark):
     plan = H.rrf_fuse([search_jobs.text_search(spark, data_dir("sf0.001"))])._jdf.queryExecution() \
         .executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_large_query_side_takes_the_salted_shuffle_path(spark, cat, monkeypatch):
+    from aisle.operators import common
+    clauses = cat.table("query_clauses")
+    broadcast = (spark_rows(TS.text_search(cat.queries, cat.postings, cat.stats)),
+                 spark_rows(TS.boolean_search(clauses, cat.postings, cat.stats)),
+                 spark_rows(TS.phrase_search(clauses, cat.postings)))
+    monkeypatch.setattr(common, "BROADCAST_ROW_LIMIT", 0)
+    monkeypatch.setattr(TS, "BROADCAST_ROW_LIMIT", 0)
+    hits = TS.text_search(cat.queries, cat.postings, cat.stats)
+    assert "BroadcastExchange" not in hits._jdf.queryExecution().sparkPlan().toString()
+    shuffled = (spark_rows(hits), spark_rows(TS.boolean_search(clauses, cat.postings, cat.stats)),
+                spark_rows(TS.phrase_search(clauses, cat.postings)))
+    assert shuffled == broadcast
