@@ -81,6 +81,25 @@ def _farthest(spark: SparkSession, vectors: DataFrame, centres: np.ndarray, dim:
     return np.array([r.unit for r in rows], dtype=np.float64).reshape(len(rows), dim)
 
 
+def _seeds(vectors: DataFrame, k: int, dim: int) -> np.ndarray:
+    """The first k distinct vectors in hash order, as unit vectors.
+
+    A bounded top-n (each task keeps its n smallest hashes) usually finds k
+    distinct vectors among the first 4k; only when copies crowd them out is
+    the whole table de-duplicated.
+    """
+    ordered = vectors.select("embedding").orderBy(F.xxhash64("embedding"), "embedding")
+    picked: list[list[float]] = []
+    for r in ordered.limit(4 * k).collect():
+        if not picked or r.embedding != picked[-1]:
+            picked.append(r.embedding)
+    if len(picked) < k:
+        picked = [r.embedding for r in vectors.select("embedding").distinct()
+                  .orderBy(F.xxhash64("embedding"), "embedding").limit(k).collect()]
+    picked = picked[:k]
+    return _unit(np.array(picked, dtype=np.float64).reshape(len(picked), dim))
+
+
 def train_cells(spark: SparkSession, vectors: DataFrame, k: int = DEFAULT_CELLS, dim: int = 384,
                 max_iterations: int = MAX_ITERATIONS) -> tuple[np.ndarray, np.ndarray]:
     """Spherical k-means over ``vectors`` (column ``embedding``); returns (centres, sizes).
@@ -88,9 +107,7 @@ def train_cells(spark: SparkSession, vectors: DataFrame, k: int = DEFAULT_CELLS,
     Starting centres are the first k distinct unit vectors in hash order, so
     a run is repeatable. k shrinks to the number of distinct vectors.
     """
-    unit_rows = vectors.select("embedding").distinct()
-    seeds = unit_rows.orderBy(F.xxhash64("embedding"), "embedding").limit(k).collect()
-    centres = _unit(np.array([r.embedding for r in seeds], dtype=np.float64).reshape(len(seeds), dim))
+    centres = _seeds(vectors, k, dim)
     k = len(centres)
     if k == 0:
         return centres, np.zeros(0, dtype=np.int64)
