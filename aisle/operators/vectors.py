@@ -254,6 +254,16 @@ def with_cells(spark: SparkSession, store: DataFrame, cells: DataFrame, dim: int
                 "cell_score double")
 
 
+def clustered_by_cell(celled: DataFrame) -> DataFrame:
+    """Vectors range-partitioned by (cell_id, item_id) for a write partitioned by cell.
+
+    Each task then holds a contiguous run of one or two cells, so a cell is
+    written as a few files, and a cell holding a third of all vectors is
+    still split over many tasks.
+    """
+    return celled.repartitionByRange("cell_id", "item_id")
+
+
 def vector_search_bucketed(spark: SparkSession, celled_store: DataFrame, queries: DataFrame,
                            cells: DataFrame, n_probe: int = DEFAULT_PROBES,
                            namespace: str = SEARCH_NAMESPACE, dim: int = DIM) -> DataFrame:

@@ -100,7 +100,7 @@ def vector_search(spark: SparkSession, root: str) -> DataFrame:
 def _celled_store(spark: SparkSession, cat: Catalog, store: DataFrame, name: str) -> DataFrame:
     """The store with each vector's cell, written partitioned by cell_id and read back."""
     path = f"{cat.work_dir}/{name}"
-    write_counted(V.with_cells(spark, store, cat.cells), path, partition_by=["cell_id"])
+    write_counted(V.clustered_by_cell(V.with_cells(spark, store, cat.cells)), path, partition_by=["cell_id"])
     return spark.read.schema(V.CELLED_SCHEMA).parquet(path)
 
 

@@ -37,6 +37,7 @@ def vector_search_ann(spark: SparkSession, root: str, out_dir: str | None = None
     centres, sizes = C.train_cells(spark, store)
     write_counted(C.cells_table(spark, centres, sizes), f"{out}/cells")
     cells = spark.read.parquet(f"{out}/cells").select("cell_id", "centroid")
-    write_counted(V.with_cells(spark, store, cells), f"{out}/vectors", partition_by=["cell_id"])
+    write_counted(V.clustered_by_cell(V.with_cells(spark, store, cells)), f"{out}/vectors",
+                  partition_by=["cell_id"])
     celled = spark.read.schema(V.CELLED_SCHEMA).parquet(f"{out}/vectors")
     return V.vector_search_bucketed(spark, celled, cat.query_vectors, cells, n_probe=n_probe)
