@@ -216,6 +216,29 @@ enriched AS (
 CELLS_CTE = """cells AS (SELECT cell_id, centroid::DOUBLE[] AS c FROM vector_cells)"""
 
 
+BUCKETED_CTE = f"""assigned AS (
+  SELECT item_id, cell_id FROM (
+    SELECT s.item_id, c.cell_id,
+           row_number() OVER (PARTITION BY s.item_id ORDER BY {_cos("s.embedding::DOUBLE[]", "c.c")} DESC,
+                              c.cell_id) AS rn
+    FROM store s, cells c WHERE s.namespace = 'ns1')
+  WHERE rn = 1),
+probes AS (
+  SELECT query_id, cell_id FROM (
+    SELECT qv.query_id, c.cell_id,
+           row_number() OVER (PARTITION BY qv.query_id ORDER BY {_cos("qv.q", "c.c")} DESC, c.cell_id) AS rn
+    FROM qv, cells c)
+  WHERE rn <= 8),
+bucketed AS (
+  SELECT query_id, item_id, score, rank, item_name FROM (
+    SELECT v.*, row_number() OVER (PARTITION BY v.query_id ORDER BY round(v.score, 6) DESC, v.item_id)::INTEGER
+           AS rank
+    FROM vec_scores v JOIN assigned a USING (item_id) JOIN probes p ON p.query_id = v.query_id
+                                                                 AND p.cell_id = a.cell_id
+    WHERE v.score IS NOT NULL AND NOT isnan(v.score))
+  WHERE rank <= k)"""
+
+
 QUERIES: dict[str, str] = {
     "scan_listings": f"SELECT {LINES} FROM listings",
     "scan_listings_inferred": f"SELECT {LINES}, color, product_type, country, main_image_id FROM listings",
@@ -277,27 +300,13 @@ SELECT namespace, item_id, cell_id, score FROM (
                             ORDER BY {_cos("s.embedding::DOUBLE[]", "c.c")} DESC, c.cell_id) AS rn
   FROM store s, cells c)
 WHERE rn = 1""",
-    "vector_search_bucketed": f"""WITH {VECTOR_HITS_CTE}, {CELLS_CTE},
-assigned AS (
-  SELECT item_id, cell_id FROM (
-    SELECT s.item_id, c.cell_id,
-           row_number() OVER (PARTITION BY s.item_id ORDER BY {_cos("s.embedding::DOUBLE[]", "c.c")} DESC,
-                              c.cell_id) AS rn
-    FROM store s, cells c WHERE s.namespace = 'ns1')
-  WHERE rn = 1),
-probes AS (
-  SELECT query_id, cell_id FROM (
-    SELECT qv.query_id, c.cell_id,
-           row_number() OVER (PARTITION BY qv.query_id ORDER BY {_cos("qv.q", "c.c")} DESC, c.cell_id) AS rn
-    FROM qv, cells c)
-  WHERE rn <= 8)
-SELECT query_id, item_id, score, rank, item_name FROM (
-  SELECT v.*, row_number() OVER (PARTITION BY v.query_id ORDER BY round(v.score, 6) DESC, v.item_id)::INTEGER
-         AS rank
-  FROM vec_scores v JOIN assigned a USING (item_id) JOIN probes p ON p.query_id = v.query_id
-                                                               AND p.cell_id = a.cell_id
-  WHERE v.score IS NOT NULL AND NOT isnan(v.score))
-WHERE rank <= k""",
+    "vector_search_bucketed": f"""WITH {VECTOR_HITS_CTE}, {CELLS_CTE},\n{BUCKETED_CTE}
+SELECT * FROM bucketed""",
+    "vector_recall_at_k": f"""WITH {VECTOR_HITS_CTE}, {CELLS_CTE},\n{BUCKETED_CTE}
+SELECT e.query_id, count(*)::BIGINT AS exact_hits, count(b.item_id)::BIGINT AS found,
+       count(b.item_id)::DOUBLE / count(*)::DOUBLE AS recall
+FROM vec_hits e LEFT JOIN bucketed b USING (query_id, item_id)
+GROUP BY e.query_id""",
     "reciprocal_rank_scores": f"{SEARCH_CTES},\n{LITERAL_RRF_CTE}\nSELECT * FROM entries",
     "rrf_fuse": f"{SEARCH_CTES},\n{RRF_CTE}\nSELECT * FROM fused",
     "candidate_ids": f"{SEARCH_CTES},\n{CANDIDATES_CTE}\nSELECT * FROM candidates",
