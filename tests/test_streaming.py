@@ -102,3 +102,22 @@ def test_messages_delivered_once_across_restart(spark, root):
     out = spark.read.parquet(os.path.join(work, "out"))
     source = spark.read.parquet(f"{root}/listing_updates.parquet")
     assert out.count() == out.select("seq").distinct().count() == source.select("seq").distinct().count()
+
+
+def test_compaction_keeps_results_and_stale_replays_lose(spark, root):
+    work = tempfile.mkdtemp(prefix="compact-")
+    cat = Catalog(spark, root)
+    base = write_enriched_table(spark, cat, os.path.join(work, "base"))
+    sink = KeyedUpdateSink(spark, base, os.path.join(work, "updates"))
+    messages = spark.read.parquet(f"{root}/listing_updates.parquet")
+    lo, mid, hi = messages.approxQuantile("seq", [0.33, 0.66, 1.0], 0.0)
+    batches = [messages.filter(F.col("seq") <= lo), messages.filter((F.col("seq") > lo) & (F.col("seq") <= mid)),
+               messages.filter(F.col("seq") > mid)]
+    sink(batches[0], 0)
+    sink(batches[1], 1)
+    sink.compact(cat.stop_words)
+    sink(batches[2], 2)
+    assert spark_rows(sink.current(cat.stop_words)) == expected_products(root)
+    sink(batches[0], 0)
+    sink.compact(cat.stop_words)
+    assert spark_rows(sink.current(cat.stop_words)) == expected_products(root)
