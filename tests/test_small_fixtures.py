@@ -172,3 +172,13 @@ def test_json_shards(spark):
         f.write("{not json\n")
     with pytest.raises(Exception):
         read_listing_shards(spark, folder).collect()
+
+
+def test_listing_table_with_a_wrong_type_fails_the_scan(spark):
+    from aisle.sources.listings import read_listings
+    folder = tempfile.mkdtemp(prefix="badtable-")
+    # A brand stored as a plain string stands for a table that does not fit the listing schema.
+    spark.createDataFrame([("SKU1", "Acme", "s", 1)], "item_id string, brand string, shard string, line_no long") \
+        .write.parquet(folder + "/listings.parquet")
+    with pytest.raises(Exception):
+        read_listings(spark, folder + "/listings.parquet").collect()
