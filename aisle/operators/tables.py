@@ -62,3 +62,30 @@ class KeyedTable:
         """Fold every part into one new part (a new folder; old parts stay until removed)."""
         target = f"{self.path}-compacted-{uuid.uuid4().hex}"
         return write_counted(self.current(), f"{target}/part={uuid.uuid4().hex}")
+
+
+PRODUCTS_DDL = ("doc_no BIGINT, item_id STRING, brand STRING, item_name STRING, item_keywords STRING, "
+                "bullet_point STRING, product_description STRING")
+VECTORS_DDL = "namespace STRING, item_id STRING, embedding ARRAY<FLOAT>, item_name STRING"
+
+
+def declare_index_tables(spark: SparkSession, folder: str, products_table: str, vectors_table: str,
+                         dimension: int = 384, metric: str = "cosine") -> None:
+    """Register the product and vector tables of an index folder in the session catalog.
+
+    Both are created only if absent (a rerun keeps them), as Parquet tables
+    at ``<folder>/products`` and ``<folder>/vectors``; the vector table
+    records its dimension and similarity metric as table properties.
+    """
+    folder = folder.rstrip("/")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {products_table} ({PRODUCTS_DDL}) USING parquet "
+              f"LOCATION '{folder}/products'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {vectors_table} ({VECTORS_DDL}) USING parquet "
+              f"LOCATION '{folder}/vectors' "
+              f"TBLPROPERTIES ('dimension' = '{int(dimension)}', 'metric' = '{metric}')")
+
+
+def table_property(spark: SparkSession, table: str, key: str) -> str | None:
+    """A table property of a catalog table, or None."""
+    rows = spark.sql(f"SHOW TBLPROPERTIES {table}").collect()
+    return next((r.value for r in rows if r.key == key), None)

@@ -58,3 +58,14 @@ def test_shard_by_shard_appends_equal_one_append(spark, root):
                                                    .join(one.current().select("item_id", "shard", "line_no"),
                                                          "item_id")
                                                    .select(*one.current().columns))
+
+
+def test_declared_index_tables(spark, root):
+    from aisle.operators.tables import declare_index_tables, table_property
+    out = tempfile.mkdtemp(prefix="declared-")
+    index_jobs.build_indexes(spark, root, out_dir=out)
+    declare_index_tables(spark, out, "declared_products", "declared_vectors")
+    declare_index_tables(spark, out, "declared_products", "declared_vectors")
+    assert table_property(spark, "declared_vectors", "dimension") == "384"
+    assert table_property(spark, "declared_vectors", "metric") == "cosine"
+    assert spark.table("declared_products").count() == spark.table("declared_vectors").count() > 0
