@@ -43,12 +43,18 @@ class Catalog:
         write_counted(df, path)
         return self.spark.read.parquet(path)
 
-    def text_index(self, products: DataFrame | None = None,
-                   name: str = "products") -> tuple[DataFrame, DataFrame, DataFrame]:
-        """(products, postings, corpus statistics), with products and postings written once."""
-        written = self.written(name, products if products is not None else self.products)
-        postings = self.written(f"{name}_postings", TI.build_postings(written))
-        return written, postings, TI.corpus_stats(postings)
+    def text_index(self, products: DataFrame | None = None, name: str = "products",
+                   keep_products: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """(products, postings, corpus statistics), with postings written once.
+
+        The product table is written too when the job reads it again
+        (``keep_products``); otherwise the postings are built straight from
+        its plan and the products returned are that plan.
+        """
+        source = products if products is not None else self.products
+        kept = self.written(name, source) if keep_products else source
+        postings = self.written(f"{name}_postings", TI.build_postings(kept))
+        return kept, postings, TI.corpus_stats(postings)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)

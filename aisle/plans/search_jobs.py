@@ -35,20 +35,20 @@ def analyze_queries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _text_hits(cat: Catalog, products: DataFrame | None = None, k: int | None = TS.TEXT_TOP_K,
-               name: str = "products") -> tuple[DataFrame, DataFrame]:
-    """(written products, BM25 hits) over ``products`` (the catalog's products by default)."""
-    written, postings, stats = cat.text_index(products, name)
+               name: str = "products", keep_products: bool = True) -> tuple[DataFrame, DataFrame]:
+    """(products, BM25 hits) over ``products`` (the catalog's products by default)."""
+    written, postings, stats = cat.text_index(products, name, keep_products)
     return written, TS.rank_text_matches(cat.queries, postings, stats, k)
 
 
 def text_search(spark: SparkSession, root: str) -> DataFrame:
     """The ten best products per query by BM25."""
-    return _text_hits(Catalog(spark, root))[1]
+    return _text_hits(Catalog(spark, root), keep_products=False)[1]
 
 
 def rank_top_k(spark: SparkSession, root: str) -> DataFrame:
     """Every BM25 match of every query, ranked, no cut-off."""
-    return _text_hits(Catalog(spark, root), k=None)[1]
+    return _text_hits(Catalog(spark, root), k=None, keep_products=False)[1]
 
 
 def expand_terms(spark: SparkSession, root: str) -> DataFrame:
@@ -66,7 +66,7 @@ def phrase_search(spark: SparkSession, root: str) -> DataFrame:
 def boolean_search(spark: SparkSession, root: str) -> DataFrame:
     """The ten best products per structured query of must / should / must_not clauses."""
     cat = Catalog(spark, root)
-    _, postings, stats = cat.text_index()
+    _, postings, stats = cat.text_index(keep_products=False)
     return TS.boolean_search(cat.table("query_clauses"), postings, stats)
 
 
