@@ -40,7 +40,7 @@ def hybrid_search_rerank(spark: SparkSession, root: str,
                          scorer_factory: Callable[[], M.Scorer] | None = None) -> DataFrame:
     """Both retrievals give candidates; their products are fetched and ordered by the reranker."""
     cat, products, vec, txt = _lists(spark, root)
-    fetched = H.fetch_documents(H.candidate_ids([vec, txt]), products)
+    fetched = cat.written("fetched", H.fetch_documents(H.candidate_ids([vec, txt]), products))
     ranked = M.rerank(fetched, cat.queries, L.rerank_passage(products), scorer_factory)
     names = fetched.select("query_id", "item_id", "item_name")
     return ranked.join(names, ["query_id", "item_id"]).select("query_id", "item_id", "score", "rank", "item_name")
