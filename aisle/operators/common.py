@@ -98,3 +98,27 @@ def salted_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inn
     left = big.withColumn("_salt", spread.cast("int"))
     right = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return left.join(right, on + ["_salt"], how).drop("_salt")
+
+
+def rank_all(df: DataFrame, partition_by: list[str] | None = None, score: str = "score", tie: str = "item_id",
+             rank: str = "rank") -> DataFrame:
+    """Rank every row within its key (score rounded to 6 decimals, descending; ties by ``tie``).
+
+    Unlike one window per key, no task ever holds a whole key: rows are
+    range-partitioned by (key, rounded score, tie), ranked within each
+    (key, range), and shifted by the row counts of the key's earlier ranges
+    (a running sum over at most one row per key and range).
+    """
+    partition_by = partition_by or ["query_id"]
+    rounded = F.round(F.col(score), RANK_DECIMALS)
+    keyed = df.withColumn("_rounded", rounded)
+    ranged = (keyed.repartitionByRange(*[F.col(c) for c in partition_by], F.col("_rounded").desc(), F.col(tie))
+              .withColumn("_range", F.spark_partition_id()))
+    local = ranged.withColumn("_local", F.row_number().over(
+        Window.partitionBy(*partition_by, "_range").orderBy(F.col("_rounded").desc(), F.col(tie))))
+    counts = ranged.groupBy(*partition_by, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*partition_by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    return (local.join(offsets, [*partition_by, "_range"])
+            .withColumn(rank, (F.col("_offset") + F.col("_local")).cast("int"))
+            .drop("_rounded", "_range", "_local", "_offset"))

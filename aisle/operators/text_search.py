@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aisle.functions.text import index_tokens
 from aisle.operators.common import (
-    BROADCAST_ROW_LIMIT, broadcast_if_small, rank_top_k, row_count_at_most, salted_join,
+    BROADCAST_ROW_LIMIT, broadcast_if_small, rank_all, rank_top_k, row_count_at_most, salted_join,
 )
 from aisle.operators.text_index import INDEXED_FIELDS, analyze_queries
 
@@ -98,7 +98,10 @@ def rank_text_matches(queries: DataFrame, postings: DataFrame, stats: DataFrame,
                       k: int | None = None) -> DataFrame:
     """Every product holding a query token, ranked by BM25 (ranks 1..k, or all)."""
     scores = bm25_scores(query_terms(queries), postings, stats, ["query_id"])
-    return rank_top_k(scores, k).select("query_id", "item_id", "score", "rank")
+    # A query of common words can match most of the catalog: rank all
+    # matches without gathering a query's matches into one task.
+    ranked = rank_top_k(scores, k) if k is not None else rank_all(scores)
+    return ranked.select("query_id", "item_id", "score", "rank")
 
 
 def text_search(queries: DataFrame, postings: DataFrame, stats: DataFrame,

@@ -84,3 +84,12 @@ def test_large_query_side_takes_the_salted_shuffle_path(spark, cat, monkeypatch)
     shuffled = (spark_rows(hits), spark_rows(TS.boolean_search(clauses, cat.postings, cat.stats)),
                 spark_rows(TS.phrase_search(clauses, cat.postings)))
     assert shuffled == broadcast
+
+
+def test_rank_all_matches_one_window_per_key(spark):
+    from aisle.operators.common import rank_all, rank_top_k
+    # One key holds most rows, with many tied scores, so it spans several ranges.
+    rows = [(1, f"i{n:04d}", float(n % 37) / 7) for n in range(3000)] + \
+           [(2, f"j{n}", 1.0) for n in range(5)] + [(3, "z", 0.5)]
+    df = spark.createDataFrame(rows, "query_id long, item_id string, score double").repartition(6)
+    assert sorted(map(tuple, rank_all(df).collect())) == sorted(map(tuple, rank_top_k(df).collect()))
