@@ -71,10 +71,41 @@ class TopKAccumulator:
         s = np.concatenate([p[1] for p in self.parts])
         payload = [pa.concat_arrays([p[2][i] for p in self.parts]) for i in range(len(self.parts[0][2]))]
         keep = prune_top(q, s, self.ks)
+        ids = payload[0].take(pa.array(keep, type=pa.int64())).to_numpy(zero_copy_only=False).astype(str)
+        keep = keep[cap_ties(q[keep], s[keep], ids, self.ks)]
         idx = pa.array(keep, type=pa.int64())
         return q[keep], s[keep], [col.take(idx) for col in payload]
 
 
+def cap_ties(q: np.ndarray, s: np.ndarray, ids: np.ndarray, ks: np.ndarray) -> np.ndarray:
+    """Indexes of candidates that can still rank within their query's k, ties included.
+
+    Ranks compare (score rounded half-up to 6 decimals, descending; id
+    ascending). Where the rounded value is certain, only the first k by that
+    key can matter. Scores within a hair of a rounding boundary are grouped
+    by their exact value instead, keeping the k smallest ids of each group,
+    since equal scores round alike. Either way a dropped candidate has k
+    candidates of the same task ahead of it, so copies of one vector (all
+    scoring alike) never pass more than k rows per query out of a task.
+    """
+    if len(q) == 0:
+        return np.zeros(0, dtype=np.int64)
+    scaled = s * 1e6
+    frac = scaled - np.floor(scaled)
+    uncertain = np.abs(frac - 0.5) < 1e-6
+    rounded = np.floor(scaled + 0.5)
+    key = np.where(uncertain, s, rounded)
+    order = np.lexsort((ids, -key, uncertain, q))
+    qo, ko, uo = q[order], key[order], uncertain[order]
+    start = np.ones(len(order), dtype=bool)
+    # Certain rows rank within their query; uncertain rows within (query, exact score).
+    start[1:] = (qo[1:] != qo[:-1]) | (uo[1:] != uo[:-1]) | (uo[1:] & (ko[1:] != ko[:-1]))
+    group = np.cumsum(start) - 1
+    first = np.flatnonzero(start)
+    position = np.arange(len(order)) - first[group]
+    return np.sort(order[position < ks[qo]])
+
+
 def cosine_block(queries: np.ndarray, q_norms: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """dot(q, v) / (|q| |v|) for every query and vector, in float64; norm 0 gives NaN."""
     v_norms = np.linalg.norm(vectors, axis=1)

@@ -110,3 +110,24 @@ def test_trained_cells_are_a_fixed_point(spark, mid):
     for c in range(len(centres)):
         mean = unit[cells == c].sum(axis=0)
         assert np.allclose(centres[c], mean / np.linalg.norm(mean), atol=1e-6)
+
+
+def test_copies_of_one_vector_pass_at_most_k_rows(spark):
+    # A store where most vectors are copies of one vector under different ids.
+    rows = [(f"c{n:05d}", [1.0, 2.0, 3.0]) for n in range(2000)] + [("x", [3.0, 2.0, 1.0]), ("y", [1.0, 2.0, 2.9])]
+    store = _store(spark, rows).repartition(3)
+    queries = spark.createDataFrame([(1, [1.0, 2.0, 3.0], 4), (2, [3.0, 2.0, 1.0], 2)],
+                                    "query_id long, embedding array<float>, k long")
+    got = [(r.query_id, r.item_id, r.rank) for r in
+           V.vector_search(spark, store, queries, dim=3).orderBy("query_id", "rank").collect()]
+    assert got == [(1, "c00000", 1), (1, "c00001", 2), (1, "c00002", 3), (1, "c00003", 4),
+                   (2, "x", 1), (2, "y", 2)]
+
+
+def test_cap_ties_keeps_k_per_query_and_exact_score():
+    from aisle.functions.vectors import cap_ties
+    q = np.array([0, 0, 0, 0, 1, 1])
+    s = np.array([0.9, 0.9, 0.9, 0.1, 0.5, 0.4])
+    ids = np.array(["b", "a", "c", "d", "e", "f"])
+    kept = cap_ties(q, s, ids, np.array([2, 1]))
+    assert sorted(ids[kept]) == ["a", "b", "e"]
