@@ -49,8 +49,11 @@ def read_listing_shards(spark: SparkSession, path: str, full: bool = False) -> D
     rows = (spark.read.schema(json_schema).option("mode", "FAILFAST").json(path)
             .withColumn("shard", F.col("_metadata.file_name"))
             .withColumn("_row", F.monotonically_increasing_id()))
+    # One row per input file: the driver already lists every file, so this
+    # side is as small as the file listing and is broadcast, which keeps a
+    # large shard's lines from meeting in one task.
     first = rows.groupBy("shard").agg(F.min("_row").alias("_first"))
-    numbered = (rows.join(first, "shard")
+    numbered = (rows.join(F.broadcast(first), "shard")
                 .withColumn("line_no", (F.col("_row") - F.col("_first") + 1).cast("long")))
     cols = FULL_LISTING_COLUMNS if full else LISTING_COLUMNS
     return numbered.select(*cols)
