@@ -32,7 +32,8 @@ def read_listings_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FULL_LISTING_SCHEMA).parquet(path).select(*FULL_LISTING_COLUMNS)
 
 
-def read_listing_shards(spark: SparkSession, path: str, full: bool = False) -> DataFrame:
+def read_listing_shards(spark: SparkSession, path: str, full: bool = False,
+                        spread: int | None = None) -> DataFrame:
     """Listing lines from JSON-lines shards (gzip or plain) under ``path``.
 
     The JSON reader runs with an explicit schema in FAILFAST mode, so a line
@@ -43,6 +44,10 @@ def read_listing_shards(spark: SparkSession, path: str, full: bool = False) -> D
     A shard that Spark splits (an uncompressed shard above the split size)
     keeps its lines but they are only numbered in order within each split,
     so plain shards should be read with a large ``maxPartitionBytes``.
+
+    A gzip shard is read by a single task, so a few large shards leave most
+    of the cluster idle; ``spread`` redistributes the numbered lines over
+    that many partitions before any further work.
     """
     attrs = FULL_LISTING_SCHEMA if full else LISTING_SCHEMA
     json_schema = T.StructType([f for f in attrs.fields if f.name not in ("shard", "line_no")])
@@ -56,5 +61,6 @@ def read_listing_shards(spark: SparkSession, path: str, full: bool = False) -> D
     numbered = (rows.join(F.broadcast(first), "shard")
                 .withColumn("line_no", (F.col("_row") - F.col("_first") + 1).cast("long")))
     cols = FULL_LISTING_COLUMNS if full else LISTING_COLUMNS
-    return numbered.select(*cols)
+    out = numbered.select(*cols)
+    return out.repartition(spread, "shard", "line_no") if spread else out
 

@@ -167,6 +167,8 @@ def test_json_shards(spark):
         ("listings_1.json.gz", 1, "SKU3"), ("listings_1.json.gz", 2, "SKU4"), ("listings_1.json.gz", 3, "SKU1")]
     products = L.products_from_listings(read_listing_shards(spark, folder))
     assert by_id(products, "doc_no") == {"SKU1": 3, "SKU2": 2}
+    spread = read_listing_shards(spark, folder, spread=5)
+    assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, read_listing_shards(spark, folder).collect()))
     # A line that is not JSON stands for a corrupted shard.
     with gzip.open(os.path.join(folder, "listings_3.json.gz"), "wt") as f:
         f.write("{not json\n")
