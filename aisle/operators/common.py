@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aisle.session import checkpoint_dir
+
 # Query-side tables (query terms, query vectors, clauses, candidates) are
 # broadcast only when a bounded count proves them small; past this many rows
 # joins fall back to a shuffle, where adaptive execution splits skewed keys.
@@ -107,13 +109,19 @@ def rank_all(df: DataFrame, partition_by: list[str] | None = None, score: str =
     Unlike one window per key, no task ever holds a whole key: rows are
     range-partitioned by (key, rounded score, tie), ranked within each
     (key, range), and shifted by the row counts of the key's earlier ranges
-    (a running sum over at most one row per key and range).
+    (a running sum over at most one row per key and range). The checkpoint
+    runs eagerly, so calling this runs the plan of ``df`` once.
     """
     partition_by = partition_by or ["query_id"]
     rounded = F.round(F.col(score), RANK_DECIMALS)
     keyed = df.withColumn("_rounded", rounded)
+    # The ranges come from sampling the input; a recomputed input may arrive
+    # in another order and sample other bounds, so the ranged rows are
+    # checkpointed to the shared folder before the two branches read them.
+    checkpoint_dir(df.sparkSession)
     ranged = (keyed.repartitionByRange(*[F.col(c) for c in partition_by], F.col("_rounded").desc(), F.col(tie))
-              .withColumn("_range", F.spark_partition_id()))
+              .withColumn("_range", F.spark_partition_id())
+              .checkpoint(eager=True))
     local = ranged.withColumn("_local", F.row_number().over(
         Window.partitionBy(*partition_by, "_range").orderBy(F.col("_rounded").desc(), F.col(tie))))
     counts = ranged.groupBy(*partition_by, "_range").agg(F.count(F.lit(1)).alias("_n"))
