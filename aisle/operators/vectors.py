@@ -30,17 +30,21 @@ MAX_CELLS = 65_536
 DEFAULT_PROBES = 8
 
 
+def write_verdict(dim: int = DIM):
+    """The reason a vector write is invalid, or null: null_embedding, wrong_dimension, zero_vector."""
+    emb = F.col("embedding")
+    return (F.when(emb.isNull(), F.lit("null_embedding"))
+            .when(F.size(emb) != dim, F.lit("wrong_dimension"))
+            .when(F.forall(emb, lambda x: x == 0), F.lit("zero_vector")))
+
+
 def validate_vectors(upserts: DataFrame, dim: int = DIM) -> DataFrame:
     """One verdict per write: null_embedding, wrong_dimension, zero_vector, or valid.
 
     The verdict is computed before the copies of a retried write are merged,
     so the de-duplicating shuffle carries no vectors.
     """
-    emb = F.col("embedding")
-    reason = (F.when(emb.isNull(), F.lit("null_embedding"))
-              .when(F.size(emb) != dim, F.lit("wrong_dimension"))
-              .when(F.forall(emb, lambda x: x == 0), F.lit("zero_vector")))
-    verdicts = upserts.select("write_seq", "namespace", "id", reason.alias("reason"))
+    verdicts = upserts.select("write_seq", "namespace", "id", write_verdict(dim).alias("reason"))
     return (verdicts.dropDuplicates(["write_seq"])
             .select("write_seq", "namespace", "id", F.col("reason").isNull().alias("valid"), "reason"))
 
@@ -53,15 +57,17 @@ CELLED_SCHEMA = ("namespace string, item_id string, embedding array<float>, item
 
 
 def invalid_writes(upserts: DataFrame, dim: int = DIM) -> DataFrame:
-    """The writes that fail validation, whole, with the reason (for a quarantine table)."""
-    verdicts = validate_vectors(upserts, dim).filter(~F.col("valid")).select("write_seq", "reason")
-    return upserts.dropDuplicates(["write_seq"]).join(verdicts, "write_seq")
+    """The writes that fail validation, whole, with the reason (for a quarantine table).
+
+    Invalid writes are filtered before copies are merged, so only they are
+    shuffled.
+    """
+    return (upserts.withColumn("reason", write_verdict(dim)).filter(F.col("reason").isNotNull())
+            .dropDuplicates(["write_seq"]))
 
 
 def is_valid_vector(dim: int = DIM):
-    emb = F.col("embedding")
-    return (emb.isNotNull() & (F.size(emb) == dim)
-            & ~F.coalesce(F.forall(emb, lambda x: x == 0), F.lit(False)))
+    return write_verdict(dim).isNull()
 
 
 def upsert_vectors(upserts: DataFrame, dim: int = DIM) -> DataFrame:
