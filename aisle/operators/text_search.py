@@ -1,9 +1,10 @@
 """Full-text retrieval over the postings tables: BM25, clauses, phrases, term expansion.
 
 Queries are tables, so one job answers all of them. Query-side tables are
-small and are broadcast after a bounded count proves it; the postings stay
-where they are and are only read for the query terms (a join on ``term``
-that Parquet can prune when postings are stored sorted by term).
+broadcast after a bounded count proves them small, and the postings stream
+past them in a hash join with no shuffle; past the bound the join is a
+shuffle salted by item, so a frequent term's postings spread over many
+tasks.
 """
 
 from __future__ import annotations
