@@ -6,9 +6,11 @@ change"; the end state is, per product and field, the value of the accepted
 message with the greatest ``seq`` that holds one. That rule is a maximum, so
 it does not depend on batching, arrival order or replay.
 
-Messages are compacted per ASIN before anything is joined to the product
-table (``resolve_patches``): a product that receives a tenth of all messages
-costs one row per task after partial aggregation, not a skewed join.
+To patch, messages are compacted per ASIN before anything is joined to the
+product table (``resolve_patches``): a product that receives a tenth of all
+messages costs one row per task after partial aggregation, not a skewed
+join. To give each message its outcome, messages meet the set of known ids
+in a join salted by seq, which spreads a hot id over many tasks.
 """
 
 from __future__ import annotations
