@@ -107,6 +107,33 @@ def update_counts(classified: DataFrame) -> DataFrame:
             .select("outcome", F.coalesce("messages", F.lit(0)).cast("long").alias("messages")))
 
 
+def count_outcomes(messages: DataFrame, products: DataFrame) -> DataFrame:
+    """Messages per outcome without joining messages one by one.
+
+    Null, malformed and ASIN-less messages are counted where they are read;
+    the rest are first counted per ASIN (partial aggregation, so a hot id is
+    one row per task) and only those per-ASIN counts meet the known ids.
+    """
+    parsed = parse_payload(unique_messages(messages))
+    local = (F.when(F.col("value").isNull(), F.lit("null_value"))
+             .when(~F.col("_payload_ok"), F.lit("malformed"))
+             .when(F.col("ASIN").isNull(), F.lit("missing_asin")))
+    tagged = parsed.select("ASIN", local.alias("outcome"))
+    rejected_here = tagged.filter(F.col("outcome").isNotNull()).groupBy("outcome").agg(
+        F.count(F.lit(1)).alias("messages"))
+    per_asin = tagged.filter(F.col("outcome").isNull()).groupBy("ASIN").agg(F.count(F.lit(1)).alias("n"))
+    known = products.select(F.col("item_id").alias("ASIN")).withColumn("_known", F.lit(True))
+    by_key = (per_asin.join(known, "ASIN", "left")
+              .groupBy(F.when(F.col("_known").isNull(), F.lit("unknown_asin")).otherwise(F.lit("applied"))
+                       .alias("outcome"))
+              .agg(F.sum("n").alias("messages")))
+    spark = messages.sparkSession
+    outcomes = spark.createDataFrame([(o,) for o in OUTCOMES], "outcome string")
+    counts = rejected_here.unionByName(by_key)
+    return (F.broadcast(outcomes).join(counts, "outcome", "left")
+            .select("outcome", F.coalesce("messages", F.lit(0)).cast("long").alias("messages")))
+
+
 def apply_patches(products: DataFrame, patches: DataFrame, fields: list[str] = PATCHED_FIELDS) -> DataFrame:
     """Products with each patched field replaced by its patch value; unknown keys are not inserted."""
     p = patches.select("item_id", *[F.col(f).alias(f"_new_{f}") for f in fields])

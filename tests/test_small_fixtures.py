@@ -184,3 +184,12 @@ def test_listing_table_with_a_wrong_type_fails_the_scan(spark):
         .write.parquet(folder + "/listings.parquet")
     with pytest.raises(Exception):
         read_listings(spark, folder + "/listings.parquet").collect()
+
+
+def test_outcome_counts_without_message_join(spark):
+    products = spark.createDataFrame([(1, "SKU1")], "doc_no long, item_id string")
+    msgs = [(1, b'{"ASIN":"SKU1"}'), (2, b'{"ASIN":"SKU1"}'), (2, b'{"ASIN":"SKU1"}'), (3, b'{"ASIN":"SKU9"}'),
+            (4, b'{bad'), (5, None), (6, b'{"item_keywords": 5}')]
+    messages = spark.createDataFrame([(s, v) for s, v in msgs], "seq long, value binary")
+    direct = {r.outcome: r.messages for r in U.count_outcomes(messages, products).collect()}
+    assert direct == {"applied": 2, "unknown_asin": 1, "malformed": 1, "null_value": 1, "missing_asin": 1}
