@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aisle.llm import line_dedup, packing, simhash, substring_dedup
+from aisle.llm import html_text, language_id, line_dedup, line_quality, packing, paragraph_sketch, simhash, substring_dedup
+from aisle.llm import quality_rules as rules
+from aisle.llm import sampled_segmentation as segmentation
 from aisle.sources.tables import read_table
 
 
@@ -38,3 +40,57 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest document id of its near-duplicate group."""
     return simhash.near_duplicate_groups(read_table(spark, root, "documents")).select(
         "doc_id", F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every page."""
+    return html_text.extract_main_text(read_table(spark, root, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def _remainder(n: int) -> Column:
+    """A document's fold: CRC-32 of its id as text, modulo n."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned from labels outside the held-out fifth."""
+    docs, held_out = read_table(spark, root, "documents"), F.coalesce(_remainder(5) == 0, F.lit(False))
+    model = line_quality.train_quality_model(docs, read_table(spark, root, "labels").filter(~held_out))
+    return line_quality.score_documents(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= line_quality.THRESHOLD).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from documents outside the held-out quarter."""
+    docs, held_out = read_table(spark, root, "documents"), F.coalesce(_remainder(4) == 2, F.lit(False))
+    model = language_id.train_language_model(docs.filter(~held_out))
+    return language_id.identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of every document and whether it passes the rules of its language and source."""
+    return rules.apply_quality_rules(read_table(spark, root, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of an edit that ends in the next document's opening.
+
+    The edit replaces the last half of the text by as much of the next document.
+    """
+    half = F.floor(F.length("text") / 2).cast("int")
+    versions = paragraph_sketch.with_next_text(read_table(spark, root, "documents")).withColumn(
+        "edited", F.concat(F.substring("text", F.lit(1), F.length("text") - half),
+                           F.substring("next_text", F.lit(1), half)))
+    versions = versions.withColumns({"n_chars": F.length("text").cast("long"), "edited_sha256": F.sha2("edited", 256)})
+    return paragraph_sketch.compare_versions(versions, {"edited": "near_edited", "next_text": "near_next"}).select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def sampled_segmentations(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct subword encodings of every conversation turn, drawn for subword regularisation."""
+    turns = read_table(spark, root, "conversations").select("conv_id", "turn", "text")
+    return segmentation.sample_segmentations(
+        turns, ["conv_id", "turn"], os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).drop("text")

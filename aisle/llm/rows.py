@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from aisle.session import new_run_dir
 
@@ -29,10 +29,7 @@ def with_row_key(docs: DataFrame) -> DataFrame:
 
 def schema_with(df: DataFrame, **columns: str) -> StructType:
     """The schema of ``df`` followed by more columns, given as ``name="type"``."""
-    out = StructType(list(df.schema.fields))
-    for name, kind in columns.items():
-        out = out.add(name, kind)
-    return out
+    return StructType([*df.schema.fields, *DataType.fromDDL(", ".join(f"{n} {k}" for n, k in columns.items())).fields])
 
 
 def written(df: DataFrame, job: str) -> DataFrame:
