@@ -153,7 +153,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, shard_words: int
     """Word spans to remove: (``ROW_KEY``, spans of ``[first word, end]``), for rows that have any."""
     keyed = with_row_key(docs).select(*ROW_KEY, "text")
     anchors = keyed.mapInArrow(_anchors(window), "_id long, _text_hash long, start int, anchor long")
-    repeated = anchors.groupBy("anchor").count().filter("count > 1").select("anchor")
+    # Written, so that both join sides are plain shuffles and a common anchor can be split.
+    repeated = written(anchors.groupBy("anchor").count().filter("count > 1").select("anchor"), "repeated_anchors")
     wanted = anchors.join(repeated, "anchor").groupBy(*ROW_KEY).agg(F.collect_set("start").alias("starts"))
     places = written(
         keyed.join(wanted, ROW_KEY)
