@@ -13,8 +13,11 @@ packed once each.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from struct import pack
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
@@ -36,30 +39,48 @@ KNOWN_WORDS = 600_000
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
-class WordTokenizer:
-    """Ids of texts under a tokenizer that never joins characters across white space.
+#: Between a letter or digit and a following mark, where the tokenizer always cuts. An
+#: apostrophe is left alone, as it can begin a suffix.
+_WORD_END = re.compile(rb"(?<=[a-z0-9])(?=[!-&(-/:-@\[-`{-~])")
 
-    Such a tokenizer gives a text the ids of its words one after another, so
-    each distinct word is encoded once and then looked up.
+
+#: Byte-level vocabularies write a byte that isn't printable in Latin-1 as the next unused
+#: character from U+0100 on.
+_UNPRINTABLE = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+_BYTE_LETTERS = {b: 256 + n for n, b in enumerate(_UNPRINTABLE)}
+
+
+class WordIds(dict):
+    """Word -> its ids as little-endian unsigned 32-bit numbers; unknown words are encoded when met.
+
+    For tokenizers that lower-case and never join characters across white space:
+    a text's ids are then its words' ids one after another.
     """
 
     def __init__(self, path: str) -> None:
+        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # one core per task
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, batch: list[bytes]) -> Iterator[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit numbers."""
-        split = [text.split() for text in batch]
-        if len(self._known) > KNOWN_WORDS:
-            self._known = {}
-        new = list({w for words in split for w in words if w not in self._known})
-        encoded = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self._known.update(zip(new, (np.array(e.ids, dtype="<u4").tobytes() for e in encoded)))
-        for words in split:
-            yield b"".join(map(self._known.__getitem__, words))
+        self._merge = self._tokenizer.model.tokenize
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if text.isalpha() and "Σ" not in text:  # letters stay together, so only the merges are left to do
+            if not text.isascii():
+                text = normalize("NFC", text).lower().encode().decode("latin-1").translate(_BYTE_LETTERS)
+            ids = [token.id for token in self._merge(text)]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        encoded = self[word] = pack(f"<{len(ids)}I", *ids)
+        return encoded
+
+    def encode(self, text: bytes) -> bytes:
+        if b"<|" not in text:  # special tokens are spelled exactly
+            text = _WORD_END.sub(b" ", text.lower())
+            return b"".join(map(self.__getitem__, text.split()))
+        return np.array(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids, dtype="<u4").tobytes()
 
 
 def _cut(tokenizer_file: str, length: int, with_ids: bool, seed: int):
@@ -68,12 +89,14 @@ def _cut(tokenizer_file: str, length: int, with_ids: bool, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        tokenizer = WordTokenizer(tokenizer_file)
+        known = WordIds(tokenizer_file)
         random = np.random.default_rng([seed, TaskContext.get().partitionId()])
         for part in text_slices(batches):
             rows, ids = [], []
-            for doc_id, encoded in zip(part.column("doc_id").to_pylist(), tokenizer.encode(texts(part))):
-                encoded += end
+            if len(known) > KNOWN_WORDS:
+                known.clear()
+            for doc_id, text in zip(part.column("doc_id").to_pylist(), texts(part)):
+                encoded = known.encode(text) + end
                 total = len(encoded) // 4
                 for start in range(0, total, length):
                     piece = encoded[4 * start:4 * (start + length)]
