@@ -82,20 +82,23 @@ def _farthest(spark: SparkSession, vectors: DataFrame, centres: np.ndarray, dim:
 
 
 def _seeds(vectors: DataFrame, k: int, dim: int) -> np.ndarray:
-    """The first k distinct vectors in hash order, as unit vectors.
+    """The first k vectors of distinct direction in hash order, as unit vectors.
 
     A bounded top-n (each task keeps its n smallest hashes) usually finds k
     distinct vectors among the first 4k; only when copies crowd them out is
     the whole table de-duplicated.
     """
     ordered = vectors.select("embedding").orderBy(F.xxhash64("embedding"), "embedding")
-    picked: list[list[float]] = []
+    seen: dict[bytes, list[float]] = {}
     for r in ordered.limit(4 * k).collect():
-        if not picked or r.embedding != picked[-1]:
-            picked.append(r.embedding)
+        seen.setdefault(np.round(_unit(np.array([r.embedding], dtype=np.float64)), 6).tobytes(), r.embedding)
+    picked = list(seen.values())
     if len(picked) < k:
-        picked = [r.embedding for r in vectors.select("embedding").distinct()
-                  .orderBy(F.xxhash64("embedding"), "embedding").limit(k).collect()]
+        norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda t, x: t + x.cast("double") * x.cast("double")))
+        directions = (vectors.select("embedding", norm.alias("norm")).groupBy(F.transform(
+            "embedding", lambda x: F.round(x.cast("double") / F.greatest("norm", F.lit(1e-300)), 6) + 0.0).alias("direction"))
+            .agg(F.min("embedding").alias("embedding")))
+        picked = [r.embedding for r in directions.orderBy(F.xxhash64("embedding"), "embedding").limit(k).collect()]
     picked = picked[:k]
     return _unit(np.array(picked, dtype=np.float64).reshape(len(picked), dim))
 

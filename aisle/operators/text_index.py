@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aisle.functions.text import index_tokens
-from aisle.schemas import TEXT_ATTRIBUTES
 
-INDEXED_FIELDS = TEXT_ATTRIBUTES
+#: The text fields that searches look at; a product can be found by its id too.
+INDEXED_FIELDS = ["item_id", "brand", "item_name", "item_keywords", "bullet_point", "product_description"]
 POSTINGS_COLUMNS = ["field", "term", "item_id", "tf", "dl", "positions"]
 
 

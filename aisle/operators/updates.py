@@ -39,21 +39,32 @@ def parse_payload(df: DataFrame, value: str = "value") -> DataFrame:
     are taken: a number or object in a field gives null, as does anything
     that is not a JSON object.
     """
-    v = F.try_parse_json(F.col(value).cast("string"))
-    ok = F.coalesce(F.startswith(F.schema_of_variant(v), F.lit("OBJECT")), F.lit(False))
+    text = F.col(value).cast("string")
+    # The parser stops after the first value. Put into an array and into an object, text that
+    # goes on after its object breaks at least one of the two.
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    v = F.try_variant_get(items, "$[0]", "variant")
+    ok = (member.isNotNull() & F.try_variant_get(items, "$[1]", "variant").isNull()
+          & F.coalesce(F.startswith(F.schema_of_variant(v), F.lit("OBJECT")), F.lit(False)))
     parsed = df.withColumn("_v", v).withColumn("_payload_ok", ok)
     for name in UPDATE_PAYLOAD_FIELDS:
         parsed = parsed.withColumn(name, F.when(F.col("_payload_ok"), _json_string(F.col("_v"), name)))
     return parsed.drop("_v")
 
 
+def message_key(messages: DataFrame) -> list[str]:
+    """The columns that identify a message: partitions of a topic number theirs separately."""
+    return [c for c in ("topic", "partition", "seq") if c in messages.columns]
+
+
 def unique_messages(messages: DataFrame) -> DataFrame:
-    """One row per seq: redelivered copies are identical, so any one stands for all."""
-    return messages.dropDuplicates(["seq"])
+    """One row per message: redelivered copies are identical, so any one stands for all."""
+    return messages.dropDuplicates(message_key(messages))
 
 
 def decode_updates(messages: DataFrame) -> DataFrame:
-    """One row per seq with ASIN, item_keywords and product_description (null when not strings)."""
+    """One row per message with ASIN, item_keywords and product_description (null when not strings)."""
     return (parse_payload(unique_messages(messages))
             .select("seq", *UPDATE_PAYLOAD_FIELDS))
 

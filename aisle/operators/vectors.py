@@ -160,7 +160,8 @@ HIT_SCHEMA = "query_id long, item_id string, score double, item_name string"
 
 
 def _search(spark: SparkSession, candidates: DataFrame, queries: DataFrame, dim: int,
-            cells: tuple[np.ndarray, np.ndarray] | None = None, n_probe: int = DEFAULT_PROBES) -> DataFrame:
+            cells: tuple[np.ndarray, np.ndarray] | None = None, n_probe: int = DEFAULT_PROBES,
+            cell_sizes: dict[int, int] | None = None) -> DataFrame:
     parts = []
     cand = candidates.select("item_id", "embedding", "item_name",
                              *(["cell_id"] if cells is not None else []))
@@ -171,9 +172,15 @@ def _search(spark: SparkSession, candidates: DataFrame, queries: DataFrame, dim:
         block_cand = cand
         if cells is not None:
             cell_ids, centroids = cells
-            order, _ = nearest_centroids(mat, centroids, min(n_probe, len(centroids)))
             probes = np.zeros((len(qids), len(centroids)), dtype=bool)
-            np.put_along_axis(probes, order, True, axis=1)
+            if cell_sizes is None:
+                order, _ = nearest_centroids(mat, centroids, min(n_probe, len(centroids)))
+                np.put_along_axis(probes, order, True, axis=1)
+            else:  # add cells in order of nearness until they hold k vectors
+                order, _ = nearest_centroids(mat, centroids, len(centroids))
+                sizes = np.array([cell_sizes.get(int(c), 0) for c in cell_ids])[order]
+                wanted = (np.cumsum(sizes, axis=1) - sizes < np.asarray(ks)[:, None]) | (np.arange(len(centroids)) < n_probe)
+                np.put_along_axis(probes, order, wanted, axis=1)
             probed = [int(c) for c in cell_ids[probes.any(axis=0)]]
             # Positions in cell_id order index the probe matrix; the filter on
             # the stored cell_id prunes the files of cells nobody probes.
@@ -272,9 +279,12 @@ def clustered_by_cell(celled: DataFrame) -> DataFrame:
 
 def vector_search_bucketed(spark: SparkSession, celled_store: DataFrame, queries: DataFrame,
                            cells: DataFrame, n_probe: int = DEFAULT_PROBES,
-                           namespace: str = SEARCH_NAMESPACE, dim: int = DIM) -> DataFrame:
+                           namespace: str = SEARCH_NAMESPACE, dim: int = DIM,
+                           fill: bool = False) -> DataFrame:
     """Top-k that scores only the vectors in each query's ``n_probe`` nearest cells.
 
+    With ``fill``, a query whose cells hold fewer than k vectors probes further cells.
+
     ``celled_store`` carries each vector's ``cell_id`` (from ``with_cells``).
     Stored partitioned by cell, only the files of cells some query probes are
     read; within a task each vector is scored only against the queries that
@@ -282,7 +292,8 @@ def vector_search_bucketed(spark: SparkSession, celled_store: DataFrame, queries
     """
     cell_ids, centroids = _cell_matrix(cells, dim)
     candidates = celled_store.filter(F.col("namespace") == F.lit(namespace))
-    return _search(spark, candidates, queries, dim, cells=(cell_ids, centroids), n_probe=n_probe)
+    sizes = {r["cell_id"]: r["count"] for r in candidates.groupBy("cell_id").count().collect()} if fill else None
+    return _search(spark, candidates, queries, dim, cells=(cell_ids, centroids), n_probe=n_probe, cell_sizes=sizes)
 
 
 def recall_at_k(exact: DataFrame, approximate: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ WS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202
 INDEX_TOKEN = r"[\p{L}\p{N}]+"
 STOPWORD_TOKEN = r"[\p{L}\p{N}]+(?:'\p{L}+)?|[^\p{L}\p{N}" + WS[1:-1] + "]"
 ATTRS = ["brand", "item_name", "item_keywords", "bullet_point", "product_description"]
+INDEXED = ["item_id", "brand", "item_name", "item_keywords", "bullet_point", "product_description"]
 
 
 def _values(a: str) -> str:
@@ -56,7 +57,7 @@ products AS (
 
 def _postings_cte(products: str = "products", name: str = "postings") -> str:
     fields = " UNION ALL ".join(
-        f"SELECT item_id, '{a}' AS field, coalesce({a}, '') AS text FROM {products}" for a in ATTRS)
+        f"SELECT item_id, '{a}' AS field, coalesce({a}, '') AS text FROM {products}" for a in INDEXED)
     return f"""{name}_fields AS ({fields}),
 {name}_tokens AS (
   SELECT item_id, field, regexp_extract_all(lower(text), '{INDEX_TOKEN}') AS toks FROM {name}_fields),

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aisle.operators import common
 from aisle.operators import fusion as H
 from aisle.operators import text_index as TI
 from aisle.operators import text_search as TS
@@ -87,10 +88,21 @@ def upsert_vectors(spark: SparkSession, root: str, out_dir: str | None = None) -
     out = out_dir or new_run_dir(spark, "upsert_vectors")
     cat = Catalog(spark, root)
     write_counted(V.invalid_writes(cat.table("vector_upserts")), f"{out}/vector_rejects")
-    write_counted(cat.store, f"{out}/vectors", partition_by=["namespace"])
+    # The folder name has a prefix, since an empty namespace has no folder name of its own.
+    write_counted(cat.store.withColumn("store", F.concat(F.lit("namespace "), "namespace")), f"{out}/vectors",
+                  partition_by=["store"])
     return spark.read.schema(V.STORE_SCHEMA).parquet(f"{out}/vectors").select(*V.STORE_COLUMNS)
 
 
+def text_search_single_field(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best products of each search that looks at one field only."""
+    cat = Catalog(spark, root)
+    _, postings, stats = cat.text_index(keep_products=False)
+    searches = cat.table("field_queries").select("search_id", "field", F.explode(TI.index_tokens("query")).alias("term"))
+    scores = TS.bm25_field_scores(searches, postings, stats, ["search_id"])
+    return common.rank_top_k(scores, TS.TEXT_TOP_K, ["search_id"]).select("search_id", "item_id", "score", "rank")
+
+
 def vector_search(spark: SparkSession, root: str) -> DataFrame:
     """Exact cosine top-k per query vector in namespace ns1."""
     cat = Catalog(spark, root)

@@ -18,7 +18,8 @@ ANN_PROBES = 12
 def train_vector_cells(spark: SparkSession, root: str) -> DataFrame:
     """64 cell centres learned from the ns1 vectors by spherical k-means."""
     cat = Catalog(spark, root)
-    centres, sizes = C.train_cells(spark, cat.search_store)
+    # Written first: every pass of the training reads the vectors again.
+    centres, sizes = C.train_cells(spark, cat.written("store", cat.search_store))
     return C.cells_table(spark, centres, sizes)
 
 
@@ -40,4 +41,4 @@ def vector_search_ann(spark: SparkSession, root: str, out_dir: str | None = None
     write_counted(V.clustered_by_cell(V.with_cells(spark, store, cells)), f"{out}/vectors",
                   partition_by=["cell_id"])
     celled = spark.read.schema(V.CELLED_SCHEMA).parquet(f"{out}/vectors")
-    return V.vector_search_bucketed(spark, celled, cat.query_vectors, cells, n_probe=n_probe)
+    return V.vector_search_bucketed(spark, celled, cat.query_vectors, cells, n_probe=n_probe, fill=True)

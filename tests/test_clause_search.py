@@ -14,12 +14,13 @@ import pytest
 import regex
 
 from aisle.plans import listing_jobs, search_jobs
-from aisle.schemas import TEXT_ATTRIBUTES
 from conftest import data_dir
 from helpers import norm
 
 TOKEN = regex.compile(r"[\p{L}\p{N}]+")
 
+SEARCHED_FIELDS = ["item_id", "brand", "item_name", "item_keywords", "bullet_point", "product_description"]
+
 
 def tokens(text):
     return TOKEN.findall((text or "").lower())
@@ -42,7 +43,7 @@ def wildcard(p: str):
 
 class Corpus:
     def __init__(self, products, clauses):
-        self.docs = {r["item_id"]: {f: tokens(r[f]) for f in TEXT_ATTRIBUTES} for r in products}
+        self.docs = {r["item_id"]: {f: tokens(r[f]) for f in SEARCHED_FIELDS} for r in products}
         self.df = defaultdict(Counter)
         self.n_docs = Counter()
         self.total = Counter()
@@ -56,7 +57,7 @@ class Corpus:
         self.clauses = clauses
 
     def fields(self, clause):
-        return TEXT_ATTRIBUTES if clause["field"] is None else [clause["field"]]
+        return SEARCHED_FIELDS if clause["field"] is None else [clause["field"]]
 
     def expand(self, clause):
         p = clause["text"].lower()
