@@ -27,9 +27,10 @@ from aisle.llm.rows import schema_with, text_slices, texts
 from aisle.llm.words import run_hashes, split_words
 
 #: Labelled documents to learn from, and characters and lines read of each.
-TRAIN_DOCS = 3_000
+TRAIN_DOCS = 2_500
 TRAIN_CHARS = 8_000
 TRAIN_LINES = 40
+TRAIN_SLICE = 100
 
 #: Steps and strength of the penalty on weights of the training.
 STEPS = 300
@@ -157,8 +158,10 @@ def fit_model(batch: list[bytes], labels: np.ndarray, steps: int = STEPS, penalt
     if not len(batch) or labels.min() == labels.max():
         width = line_features([b""])[0].shape[1]
         return LineModel(np.zeros(width), np.ones(width), np.zeros(width + 1), np.zeros((2, 2)), 0.0, float(_logit(share)))
-    batch = [b"\n".join(text.split(b"\n")[:TRAIN_LINES]) for text in batch]
-    features, size, first = line_features(batch)
+    parts = [line_features([b"\n".join(text.split(b"\n")[:TRAIN_LINES]) for text in batch[k:k + TRAIN_SLICE]])
+             for k in range(0, len(batch), TRAIN_SLICE)]  # in slices, to keep the driver's memory small
+    features, size = (np.concatenate([part[k] for part in parts]) for k in range(2))
+    first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(part[2]) for part in parts]))])
     mean, scale = features.mean(axis=0), features.std(axis=0) + 1e-3
     inputs = np.concatenate([(features - mean) / scale, np.ones((len(features), 1))], axis=1)
     counts = np.diff(first)

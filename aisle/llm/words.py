@@ -18,7 +18,16 @@ _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_CODE = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_powers: dict[int, np.ndarray] = {}
+
+
+class _Kept(dict):
+    """Values a process has worked out; they stay out of what is sent to other processes."""
+
+    def __reduce__(self) -> tuple:
+        return _Kept, ()
+
+
+_powers = _Kept()
 
 
 def powers(base: int, n: int) -> np.ndarray:
