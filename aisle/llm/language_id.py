@@ -37,7 +37,7 @@ ALPHABET = 46
 BLOCK = 256
 
 UNKNOWN = "und"
-_PHRASE_END = np.int32(1 << 30)
+_PHRASE_START = np.int32(1 << 30)
 
 
 def suffix_automaton(codes: list[int], width: int) -> np.ndarray:
@@ -78,7 +78,7 @@ class LanguageModel:
 
     languages: list[str]
     codes: np.ndarray
-    moves: np.ndarray  # [state * width + code] -> next state * width, plus _PHRASE_END where a phrase ends
+    moves: np.ndarray  # [state * width + code] -> next state * width, plus _PHRASE_START where a phrase begins
     roots: np.ndarray
     phrase_bits: np.ndarray
 
@@ -97,15 +97,15 @@ class LanguageModel:
         lengths = (blocks >= 0).sum(axis=1)
         order = np.argsort(-lengths, kind="stable")
         columns, lengths = np.ascontiguousarray(blocks[order].T), lengths[order]
-        phrases = np.ones((len(self.languages), len(order)), dtype=np.int64)
+        phrases = np.zeros((len(self.languages), len(order)), dtype=np.int64)
         state = np.repeat(self.roots[:, None], len(order), axis=1)
         for k in range(BLOCK):
             live = int(np.searchsorted(-lengths, -k, side="left"))  # blocks longer than k come first
             if not live:
                 break
             step = self.moves[state[:, :live] + columns[k, :live]]
-            phrases[:, :live] += step >= _PHRASE_END
-            state[:, :live] = step & (_PHRASE_END - 1)
+            phrases[:, :live] += step >= _PHRASE_START
+            state[:, :live] = step & (_PHRASE_START - 1)
         total = np.zeros((len(batch), len(self.languages)))
         np.add.at(total, np.repeat(np.arange(len(batch)), sizes)[order], phrases.T)
         return total * self.phrase_bits
@@ -138,13 +138,16 @@ def build_model(references: dict[str, str]) -> LanguageModel:
     tables, roots, start = [], [], 0
     for language in model.languages:
         table = suffix_automaton(model.encode(references[language]).tolist(), width)
-        # Where no phrase goes on, a new one begins with this character.
-        restart = np.where(table[0] < 0, 0, table[0])
+        # Where no phrase goes on, a new one begins with this character. The last state comes
+        # before a text and after a character the reference lacks: there, nothing goes on.
+        between = len(table)
+        table = np.vstack([table, np.full(width, -1, dtype=np.int32)])
+        restart = np.where(table[0] < 0, between, table[0])
         moves = np.where(table < 0, restart, table) * width + start
-        tables.append((moves + np.where(table < 0, _PHRASE_END, 0)).astype(np.int32).ravel())
-        roots.append(start)
+        tables.append((moves + np.where(table < 0, _PHRASE_START, 0)).astype(np.int32).ravel())
+        roots.append(start + between * width)
         start += table.size
-    if start >= _PHRASE_END:
+    if start >= _PHRASE_START:
         raise ValueError("the references are too large: lower reference_chars")
     model.moves = np.concatenate(tables) if tables else model.moves
     model.roots = np.array(roots, dtype=np.int64)

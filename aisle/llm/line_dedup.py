@@ -128,7 +128,8 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex | None = None, batches
     index = index or LineIndex(spark, new_run_dir(spark, "line_index"))
     lines = written(keyed.select(*ROW_KEY, "text").mapInArrow(
         _line_keys(min_chars), "_id long, _text_hash long, line int, key_high long, key_low long"), "lines")
-    bounds = sorted(set(keyed.approxQuantile("_id", [k / batches for k in range(1, batches)], 0.01)))
+    shares = [k / batches for k in range(1, batches)]
+    bounds = sorted(set(keyed.approxQuantile("_id", shares, 0.01))) if shares else []
     group = reduce(lambda n, b: n + (F.col("_id") > int(b)).cast("int"), bounds, F.lit(0))
     for k in range(len(bounds) + 1):
         index.add(lines.filter(group == k))

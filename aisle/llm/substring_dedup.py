@@ -184,10 +184,9 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, shard_words: int
     found = (whole.unionByName(searched.select("anchor", "passage_hash", "spans")).unionByName(counted)
              .filter(F.size("spans") > 0))
     return (places.drop("passage").join(found, ["anchor", "passage_hash"])
-            .select(*ROW_KEY, F.explode("spans").alias("span"), "start")
-            .groupBy(*ROW_KEY)
-            .agg(F.collect_set(F.array(F.col("span")[0] + F.col("start"),
-                                       F.col("span")[1] + F.col("start"))).alias("spans")))
+            .select(*ROW_KEY, F.transform("spans", lambda s: F.array(s[0] + F.col("start"), s[1] + F.col("start")))
+                    .alias("spans"))
+            .groupBy(*ROW_KEY).agg(F.flatten(F.collect_set("spans")).alias("spans")))
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
