@@ -98,15 +98,12 @@ def take_numbered(qualified: DataFrame, n: int | None = DEFAULT_TAKE) -> DataFra
 def dedupe_products(qualified: DataFrame) -> DataFrame:
     """The product table: per item_id, the qualifying line last in (shard, line_no) order.
 
-    ``doc_no`` is that line's position among all qualifying lines. ``max_by``
-    over the line address runs as a partial aggregate before the shuffle.
+    ``doc_no`` is that line's position among all qualifying lines. Numbering
+    and choosing move line addresses only; the texts then join the chosen lines.
     """
-    numbered = number_products(qualified)
-    latest = (numbered.groupBy("item_id")
-              .agg(F.max_by(F.struct(*[F.col(c) for c in ["doc_no"] + TEXT_ATTRIBUTES]),
-                            F.col("doc_no")).alias("p")))
-    return latest.select(F.col("p.doc_no").alias("doc_no"), "item_id",
-                         *[F.col(f"p.{a}").alias(a) for a in TEXT_ATTRIBUTES])
+    numbered = number_products(qualified.select(*LINE_KEY, "item_id"))
+    latest = numbered.groupBy("item_id").agg(F.max(F.struct("doc_no", *LINE_KEY)).alias("p")).select("p.*")
+    return qualified.join(latest, LINE_KEY).select("doc_no", "item_id", *TEXT_ATTRIBUTES)
 
 
 def index_documents(products: DataFrame) -> DataFrame:

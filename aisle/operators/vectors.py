@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aisle.functions.vectors import (
-    TopKAccumulator, batch_candidates, list_matrix, nearest_centroids,
+    SCORE_BLOCK, TopKAccumulator, batch_candidates, list_matrix, nearest_centroids,
 )
 from aisle.operators.common import rank_top_k, row_count_at_most
 
@@ -85,6 +85,14 @@ def upsert_vectors(upserts: DataFrame, dim: int = DIM) -> DataFrame:
                          F.col("w.item_name").alias("item_name"), F.col("w.write_seq").alias("write_seq"))
 
 
+def stored_names(upserts: DataFrame, namespace: str = SEARCH_NAMESPACE, dim: int = DIM) -> DataFrame:
+    """(item_id, vector_name) of every stored vector of ``namespace``, without moving the vectors."""
+    return (upserts.filter((F.col("namespace") == F.lit(namespace)) & is_valid_vector(dim))
+            .groupBy(F.col("id").alias("item_id"))
+            .agg(F.max_by(F.struct(F.col("metadata.item_name").alias("name")), "write_seq").alias("w"))
+            .select("item_id", F.col("w.name").alias("vector_name")))
+
+
 def query_blocks(queries: DataFrame, dim: int):
     """The query table as driver-side blocks of at most QUERY_BLOCK vectors.
 
@@ -296,6 +304,31 @@ def vector_search_bucketed(spark: SparkSession, celled_store: DataFrame, queries
     return _search(spark, candidates, queries, dim, cells=(cell_ids, centroids), n_probe=n_probe, cell_sizes=sizes)
 
 
+def probe_counts(cells: DataFrame, query_vectors: DataFrame, dim: int = DIM) -> DataFrame:
+    """(cell_id, probe, queries): for how many query vectors a cell is the ``probe``-th nearest.
+
+    Zero vectors probe nothing. Cells that no query has at some place have no row for it.
+    """
+    cell_ids, centroids = _cell_matrix(cells, dim)
+    n = len(cell_ids)
+    bc = cells.sparkSession.sparkContext.broadcast((cell_ids, centroids))
+
+    def kernel(batches):
+        ids, mat = bc.value
+        step = max(1, SCORE_BLOCK // max(n, 1))
+        for b in batches:
+            for start in range(0, b.num_rows, step):
+                vectors = list_matrix(b.column("embedding").slice(start, step), dim)
+                order, _ = nearest_centroids(vectors[vectors.any(axis=1)], mat, n)
+                pair, count = np.unique(order * n + np.arange(n), return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[pair // n].astype(np.int32)), pa.array((pair % n + 1).astype(np.int32)),
+                     pa.array(count.astype(np.int64))], names=["cell_id", "probe", "queries"])
+
+    return (query_vectors.select("embedding").mapInArrow(kernel, "cell_id int, probe int, queries long")
+            .groupBy("cell_id", "probe").agg(F.sum("queries").alias("queries")))
+
+
 def recall_at_k(exact: DataFrame, approximate: DataFrame) -> DataFrame:
     """Per query with exact hits: how many of its exact item_ids the approximate result holds."""
     found = (exact.select("query_id", "item_id")

@@ -20,7 +20,7 @@ from aisle.operators import vectors as V
 from aisle.operators.tables import write_counted
 from aisle.plans.catalog import Catalog
 from aisle.plans.index_jobs import write_vector_index
-from aisle.plans.search_jobs import _lists
+from aisle.plans.search_jobs import _lists, _text_hits
 from aisle.session import new_run_dir
 
 
@@ -46,6 +46,20 @@ def hybrid_search_rerank(spark: SparkSession, root: str,
     return ranked.join(names, ["query_id", "item_id"]).select("query_id", "item_id", "score", "rank", "item_name")
 
 
+def hybrid_search_from_text(spark: SparkSession, root: str) -> DataFrame:
+    """Answer every query from its text alone: hashed token vectors and BM25, fused by reciprocal rank."""
+    cat = Catalog(spark, root)
+    products, txt = _text_hits(cat)
+    store = cat.written("text_vectors", L.embedding_text(products).select(
+        F.lit(V.SEARCH_NAMESPACE).alias("namespace"), "item_id", M.token_counts("text").alias("embedding"),
+        F.lit(None).cast("string").alias("item_name"))).filter(F.col("embedding").isNotNull())
+    queries = cat.queries.select("query_id", M.token_counts("query").alias("embedding"),
+                                 F.coalesce("topk", F.lit(V.DEFAULT_K)).cast("long").alias("k"))
+    vec = V.vector_search(spark, store, queries.filter(F.col("embedding").isNotNull()))
+    fused = cat.written("fused", H.rrf_fuse([vec, txt]))
+    return H.with_item_name(fused, products).select("query_id", "item_id", "score", "rank", "item_name")
+
+
 def refresh_vectors(spark: SparkSession, root: str, out_dir: str | None = None,
                     encoder_factory: Callable[[], M.Encoder] | None = None) -> DataFrame:
     """Vectors after the updates: only products whose embedding text changed are re-embedded.

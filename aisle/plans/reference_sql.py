@@ -240,6 +240,11 @@ bucketed AS (
   WHERE rank <= k)"""
 
 
+def _bucket(token: str) -> str:
+    """Bucket of a hashed token: the first 8 hex digits of its MD5 modulo 384."""
+    return f"('0x' || substr(md5({token}), 1, 8))::BIGINT % 384"
+
+
 QUERIES: dict[str, str] = {
     "scan_listings": f"SELECT {LINES} FROM listings",
     "scan_listings_inferred": f"SELECT {LINES}, color, product_type, country, main_image_id FROM listings",
@@ -345,6 +350,41 @@ SELECT * FROM text_hits""",
 SELECT f.query_id, f.item_id, f.score, f.rank, coalesce(p.item_name, v.vector_name) AS item_name
 FROM fused f LEFT JOIN patched p USING (item_id)
 LEFT JOIN (SELECT item_id, item_name AS vector_name FROM store WHERE namespace = 'ns1') v USING (item_id)""",
+    "reconcile_indexes": f"""WITH {PRODUCTS_CTE}, {STORE_CTE},
+vectors AS (SELECT item_id, item_name FROM store WHERE namespace = 'ns1')
+SELECT item_id, CASE WHEN v.item_id IS NULL THEN 'no_vector' WHEN p.item_id IS NULL THEN 'no_product'
+                     ELSE 'other_name' END AS state, p.item_name AS product_name, v.item_name AS vector_name
+FROM products p FULL JOIN vectors v USING (item_id)
+WHERE p.item_id IS NULL OR v.item_id IS NULL OR v.item_name IS DISTINCT FROM p.item_name""",
+    "vector_index_build_report": f"""WITH {VECTOR_HITS_CTE}, {CELLS_CTE},\n{BUCKETED_CTE},
+places AS (
+  SELECT c.cell_id, row_number() OVER (PARTITION BY qv.query_id ORDER BY {_cos("qv.q", "c.c")} DESC, c.cell_id) AS probe
+  FROM qv, cells c WHERE list_dot_product(qv.q, qv.q) > 0),
+grid AS (SELECT cell_id, unnest(range(1, (SELECT count(*) + 1 FROM cells))) AS probe FROM cells)
+SELECT cell_id, probe::INTEGER AS probe, vectors, queries, vectors * queries AS vectors_scored FROM (
+  SELECT g.cell_id, g.probe, (SELECT count(*) FROM assigned a WHERE a.cell_id = g.cell_id) AS vectors,
+         (SELECT count(*) FROM places p WHERE p.cell_id = g.cell_id AND p.probe = g.probe) AS queries
+  FROM grid g)""",
+    "hybrid_search_from_text": f"""WITH {PRODUCTS_CTE},\n{_postings_cte()},\n{QUERY_TERMS_CTE},\n{_bm25_cte()},
+product_buckets AS (
+  SELECT item_id, {_bucket("token")} AS bucket, count(*) AS n FROM (
+    SELECT item_id, unnest(regexp_extract_all(lower(concat_ws(chr(32), item_name, bullet_point, product_description)),
+                                              '{INDEX_TOKEN}')) AS token FROM products)
+  GROUP BY item_id, bucket),
+query_buckets AS (SELECT query_id, {_bucket("term")} AS bucket, count(*) AS n FROM qterms GROUP BY query_id, bucket),
+dots AS (SELECT query_id, item_id, sum(q.n * p.n) AS dot
+         FROM query_buckets q JOIN product_buckets p USING (bucket) GROUP BY query_id, item_id),
+cosines AS (
+  SELECT query_id, item_id, coalesce(dot, 0) / (q.norm * p.norm) AS score
+  FROM (SELECT query_id, sqrt(sum(n * n)) AS norm FROM query_buckets GROUP BY query_id) q
+  CROSS JOIN (SELECT item_id, sqrt(sum(n * n)) AS norm FROM product_buckets GROUP BY item_id) p
+  LEFT JOIN dots USING (query_id, item_id)),
+vec_hits AS (
+  SELECT query_id, item_id, rank FROM (
+    SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 6) DESC, item_id) AS rank FROM cosines)
+  JOIN search_queries USING (query_id) WHERE rank <= coalesce(topk, 3)),
+{RRF_CTE}
+SELECT query_id, item_id, score, rank, item_name FROM fused JOIN products USING (item_id)""",
     "refresh_postings": f"{UPDATE_CTES},\n{_postings_cte('patched', 'ppostings')}\nSELECT * FROM ppostings",
     "ingest_counts": f"""WITH {PRODUCTS_CTE}
 SELECT (SELECT count(*) FROM listings WHERE coalesce({_values('item_name')}[1], '') <> '')::BIGINT

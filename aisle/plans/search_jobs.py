@@ -172,17 +172,19 @@ def fetch_documents(spark: SparkSession, root: str) -> DataFrame:
 def hybrid_search_rrf(spark: SparkSession, root: str) -> DataFrame:
     """Vector and text retrieval fused by reciprocal rank fusion, with product names."""
     cat, products, vec, txt = _lists(spark, root)
-    # The fused rows are read twice by the name lookup; writing them (a few
-    # rows per query) keeps both retrievals from running twice.
+    # The hits and the fused rows are read again by the name lookup; writing them
+    # (a few rows per query) keeps both retrievals from running twice.
+    vec = cat.written("vector_hits", vec)
     fused = cat.written("fused", H.rrf_fuse([vec, txt]))
-    return (H.with_item_name(fused, products, cat.search_store)
+    return (H.with_item_name(fused, products, vec.dropDuplicates(["item_id"]))
             .select("query_id", "item_id", "score", "rank", "item_name"))
 
 
 def hybrid_search_rrf_literal(spark: SparkSession, root: str) -> DataFrame:
     """The literal fusion (entries of both lists kept apart), with product names."""
     cat, products, vec, txt = _lists(spark, root)
+    vec = cat.written("vector_hits", vec)
     entries = cat.written("entries", H.reciprocal_rank_scores([vec, txt]))
-    return (H.with_item_name(entries, products, cat.search_store)
+    return (H.with_item_name(entries, products, vec.dropDuplicates(["item_id"]))
             .select("query_id", "position", "list_no", "item_id", "score", "item_name"))
 

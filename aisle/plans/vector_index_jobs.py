@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aisle.operators import cells as C
 from aisle.operators import vectors as V
@@ -23,6 +24,30 @@ def train_vector_cells(spark: SparkSession, root: str) -> DataFrame:
     return C.cells_table(spark, centres, sizes)
 
 
+def vector_index_build_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per cell and probe, the vectors that queries score there: what one more probe per query costs."""
+    cat = Catalog(spark, root)
+    vectors = (V.assign_vector_cells(spark, cat.search_store, cat.cells)
+               .groupBy("cell_id").agg(F.count(F.lit(1)).alias("vectors")))
+    places = F.explode(F.sequence(F.lit(1), F.lit(cat.cells.count()).cast("int"))).alias("probe")
+    return (cat.cells.select("cell_id", places).join(vectors, "cell_id", "left")
+            .join(V.probe_counts(cat.cells, cat.table("query_vectors")), ["cell_id", "probe"], "left")
+            .na.fill(0, ["vectors", "queries"])
+            .select("cell_id", "probe", "vectors", "queries",
+                    (F.col("vectors") * F.col("queries")).alias("vectors_scored")))
+
+
+def reconcile_indexes(spark: SparkSession, root: str) -> DataFrame:
+    """Items on which the product table and the vector store disagree, to repair either of them."""
+    cat = Catalog(spark, root)
+    products = cat.products.select("item_id", F.col("item_name").alias("product_name"), F.lit(True).alias("listed"))
+    vectors = V.stored_names(cat.table("vector_upserts")).withColumn("stored", F.lit(True))
+    state = (F.when(F.col("stored").isNull(), "no_vector").when(F.col("listed").isNull(), "no_product")
+             .when(F.col("vector_name").isNull() | (F.col("vector_name") != F.col("product_name")), "other_name"))
+    return (products.join(vectors, "item_id", "full").withColumn("state", state).filter(F.col("state").isNotNull())
+            .select("item_id", "state", "product_name", "vector_name"))
+
+
 def vector_search_ann(spark: SparkSession, root: str, out_dir: str | None = None,
                       n_probe: int = ANN_PROBES) -> DataFrame:
     """Approximate top-k: learn cells, store the vectors grouped by cell, probe the nearest cells.
