@@ -97,9 +97,10 @@ def _candidate_stretches(window: int):
                        zip(words.starts[start].tolist(), words.ends[last].tolist())] if len(row) else []
             picked = part.select(ROW_KEY).take(pa.array(row, pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [*picked.columns, pa.array(local.astype(np.int32)), pa.array(anchor, pa.int64()),
+                [*picked.columns, pa.array(local.astype(np.int32)),
+                 pa.array((local + sizes + window - 1).astype(np.int32)), pa.array(anchor, pa.int64()),
                  pa.array(passage, pa.binary()).cast(pa.string())],
-                [*ROW_KEY, "start", "anchor", "passage"])
+                [*ROW_KEY, "start", "end", "anchor", "passage"])
     return run
 
 
@@ -113,6 +114,9 @@ def _merge_spans(starts: np.ndarray, length: int) -> list[list[int]]:
     return np.stack([firsts, ends], axis=1).tolist()
 
 
+_PLACE = [*ROW_KEY, "start"]
+
+
 def _search_shard(window: int):
     def run(shard: pd.DataFrame) -> pd.DataFrame:
         lists = [p.split(" ") for p in shard["passage"]]
@@ -121,14 +125,15 @@ def _search_shard(window: int):
                             for words in lists for w in (*words, "")], dtype=np.int64)
         sizes = np.array([len(x) for x in lists])
         begins = np.concatenate([[0], np.cumsum(sizes + 1)[:-1]])
-        windows = sizes - window + 1
-        owner = np.repeat(np.arange(len(lists)), windows)
+        single = np.flatnonzero(shard["copies"] == 1)  # copied stretches are removed whole
+        windows = sizes[single] - window + 1
+        owner = np.repeat(single, windows)
         offset = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
         found = repeated_windows(FMIndex(symbols), symbols, begins[owner] + offset, window)
         owner, offset = owner[found], offset[found]
-        cuts = np.searchsorted(owner, np.arange(len(lists) + 1))
-        spans = [_merge_spans(offset[a:b], window) for a, b in zip(cuts, cuts[1:])]
-        return pd.DataFrame({"passage_hash": shard["passage_hash"], "anchor": shard["anchor"], "spans": spans})
+        spans = [_merge_spans(offset[a:b], window) for a, b in
+                 zip(np.searchsorted(owner, single), np.searchsorted(owner, single, side="right"))]
+        return shard.iloc[single][_PLACE].assign(spans=spans)
     return run
 
 
@@ -140,11 +145,11 @@ def _passage_windows(window: int):
             row = np.repeat(np.arange(len(counts)), counts)
             offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
             begin = words.first[row] + offset
-            picked = part.select(["passage_hash", "anchor"]).take(pa.array(row, pa.int64()))
+            picked = part.select([*_PLACE, "copies", "anchor"]).take(pa.array(row, pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [*picked.columns, pa.array(offset.astype(np.int32)),
                  pa.array(run_hashes(hashes, begin, begin + window).view(np.int64))],
-                ["passage_hash", "anchor", "offset", "window_hash"])
+                [*_PLACE, "copies", "anchor", "offset", "window_hash"])
     return run
 
 
@@ -159,34 +164,32 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, shard_words: int
     places = written(
         keyed.join(wanted, ROW_KEY)
         .mapInArrow(_candidate_stretches(window),
-                    "_id long, _text_hash long, start int, anchor long, passage string")
+                    "_id long, _text_hash long, start int, end int, anchor long, passage string")
         .withColumn("passage_hash", F.md5("passage")), "stretches")
 
-    distinct = (places.groupBy("anchor", "passage_hash")
-                .agg(F.count(F.lit(1)).alias("copies"), F.first("passage").alias("passage")))
+    # A stretch found once keeps its place, so spans inside it need no way back to the text.
+    distinct = places.groupBy("anchor", "passage_hash").agg(
+        F.count(F.lit(1)).alias("copies"), F.first("passage").alias("passage"),
+        F.min(F.struct(*_PLACE)).alias("place"))
     per_anchor = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("variants"))
-    distinct = written(distinct.join(per_anchor, "anchor"), "distinct_stretches")
-    whole = distinct.filter("copies > 1").select(
-        "anchor", "passage_hash",
-        F.array(F.array(F.lit(0), F.size(F.split("passage", " ")))).alias("spans"))
+    distinct = written(distinct.join(per_anchor, "anchor").select("*", "place.*").drop("place"), "distinct_stretches")
+    copied = places.join(distinct.filter("copies > 1"), ["anchor", "passage_hash"], "left_semi").select(
+        *ROW_KEY, F.array(F.array("start", "end")).alias("spans"))
     rare = distinct.filter((F.col("variants") > 1) & (F.col("variants") <= common_anchor))
     shards = 1 + rare.count() * 2 * window // shard_words
     searched = (rare.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
                 .groupBy("shard").applyInPandas(_search_shard(window),
-                                                "passage_hash string, anchor long, spans array<array<int>>"))
+                                                "_id long, _text_hash long, start int, spans array<array<int>>"))
     windows = (distinct.filter(F.col("variants") > common_anchor)
-               .mapInArrow(_passage_windows(window),
-                           "passage_hash string, anchor long, offset int, window_hash long"))
+               .mapInArrow(_passage_windows(window), "_id long, _text_hash long, start int, copies long, anchor long, "
+                                                     "offset int, window_hash long"))
     shared = windows.groupBy("anchor", "window_hash").count().filter("count > 1")
-    counted = (windows.join(shared, ["anchor", "window_hash"]).groupBy("anchor", "passage_hash")
+    counted = (windows.filter("copies = 1").join(shared, ["anchor", "window_hash"], "left_semi").groupBy(*_PLACE)
                .agg(F.transform(F.collect_set("offset"),
                                 lambda x: F.array(x, x + F.lit(window))).alias("spans")))
-    found = (whole.unionByName(searched.select("anchor", "passage_hash", "spans")).unionByName(counted)
-             .filter(F.size("spans") > 0))
-    return (places.drop("passage").join(found, ["anchor", "passage_hash"])
-            .select(*ROW_KEY, F.transform("spans", lambda s: F.array(s[0] + F.col("start"), s[1] + F.col("start")))
-                    .alias("spans"))
-            .groupBy(*ROW_KEY).agg(F.flatten(F.collect_set("spans")).alias("spans")))
+    inside = searched.unionByName(counted).filter(F.size("spans") > 0).select(
+        *ROW_KEY, F.transform("spans", lambda s: F.array(s[0] + F.col("start"), s[1] + F.col("start"))).alias("spans"))
+    return copied.unionByName(inside).groupBy(*ROW_KEY).agg(F.flatten(F.collect_set("spans")).alias("spans"))
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
