@@ -8,7 +8,8 @@ On pages that mark their article, blocks outside it are bad, and undecided
 blocks look for neighbours inside it only.
 
 Rows: null or empty html gives empty text. Markup that is cut off, unclosed or
-wrongly nested is read as far as it goes. All columns are kept.
+wrongly nested is read as far as it goes. All columns are kept;
+result columns replace those of the same name.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from html import unescape
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from aisle.llm.rows import schema_with, text_slices
+from aisle.llm.rows import put_back, schema_with, set_aside, text_slices
 
 #: Common function words of English, German, French and Spanish.
 STOP_WORDS = frozenset("""
@@ -181,6 +182,6 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``pages`` with ``text``, the article of ``html``, and ``n_chars``, its code points."""
-    pages = pages.drop("text", "n_chars")
-    return pages.mapInArrow(_extract, schema_with(pages, _text="string", _n_chars="long")).withColumnsRenamed(
-        {"_text": "text", "_n_chars": "n_chars"})
+    pages = set_aside(pages, "html")
+    return put_back(pages.mapInArrow(_extract, schema_with(pages, _text="string", _n_chars="long")).withColumnsRenamed(
+        {"_text": "text", "_n_chars": "n_chars"}))

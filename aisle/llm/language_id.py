@@ -10,7 +10,7 @@ Only letters count: texts are lower-cased and other characters become one space.
 
 Rows: a null text, or one without letters, is ``und`` with score 0. Ties go to
 the first language in alphabetical order. With no labelled text at all, every
-text is ``und``. All columns are kept.
+text is ``und``. All columns are kept; result columns replace those of the same name.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aisle.llm.rows import schema_with, text_slices
+from aisle.llm.rows import put_back, schema_with, set_aside, text_slices
 
 #: The references: so many documents a language, characters of each, and characters in all.
 REFERENCE_DOCS = 40
@@ -172,7 +172,7 @@ def train_language_model(labelled: DataFrame, docs_per_language: int = REFERENCE
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``."""
-    docs = docs.drop("lang_pred", "score")
+    docs = set_aside(docs, "text")
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))  # at most reference_chars a language
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,4 +182,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(names), pa.array(scores, pa.float64())],
                                              [*part.schema.names, "lang_pred", "score"])
 
-    return docs.mapInArrow(run, schema_with(docs, lang_pred="string", score="double"))
+    return put_back(docs.mapInArrow(run, schema_with(docs, lang_pred="string", score="double")))

@@ -11,7 +11,7 @@ of a line keeps all its copies of it; later documents lose all of theirs.
 
 Rows: null or empty text is one empty line. Rows that share an id count as one
 document; a null id counts as an id of its own that comes first. All columns are
-kept.
+kept; result columns replace those of the same name.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aisle.llm.rows import ROW_KEY, schema_with, text_slices, texts, with_row_key, written
+from aisle.llm.rows import ROW_KEY, put_back, schema_with, set_aside, text_slices, texts, with_row_key, written
 from aisle.session import new_run_dir
 
 MIN_CHARS = 10
@@ -123,8 +123,7 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex | None = None, batches
     filled, lines known from their documents are dropped here too.
     """
     spark = docs.sparkSession
-    docs = docs.drop("kept_text", "n_lines", "n_dropped")
-    keyed = with_row_key(docs)
+    keyed = with_row_key(set_aside(docs, "doc_id", "text"))
     index = index or LineIndex(spark, new_run_dir(spark, "line_index"))
     lines = written(keyed.select(*ROW_KEY, "text").mapInArrow(
         _line_keys(min_chars), "_id long, _text_hash long, line int, key_high long, key_low long"), "lines")
@@ -137,5 +136,5 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex | None = None, batches
             .groupBy(*ROW_KEY).agg(F.collect_set("line").alias("_gone")))
     joined = keyed.join(gone, ROW_KEY, "left").drop(*ROW_KEY)
     schema = schema_with(joined.drop("_gone"), _kept="string", _n_lines="long", _n_dropped="long")
-    return joined.mapInArrow(_drop_lines, schema).withColumnsRenamed(
-        {"_kept": "kept_text", "_n_lines": "n_lines", "_n_dropped": "n_dropped"})
+    return put_back(joined.mapInArrow(_drop_lines, schema).withColumnsRenamed(
+        {"_kept": "kept_text", "_n_lines": "n_lines", "_n_dropped": "n_dropped"}))

@@ -10,7 +10,7 @@ The model learns from documents with one label each, which all their lines take.
 
 Rows: a null or empty text is one empty line and is scored as such. Without
 labelled text of both kinds, every score is the share of label 1 (0.5 without
-any). All columns are kept.
+any). All columns are kept; ``score`` replaces one of that name.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aisle.llm.rows import schema_with, text_slices, texts
+from aisle.llm.rows import put_back, schema_with, set_aside, text_slices, texts
 from aisle.llm.words import run_hashes, split_words
 
 #: Labelled documents to learn from, and characters and lines read of each.
@@ -208,11 +208,11 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, train_docs: int = TR
 
 def score_documents(docs: DataFrame, model: LineModel) -> DataFrame:
     """``docs`` with ``score``, the chance (0 to 1) that a text's quality label is 1."""
-    docs = docs.drop("score")
+    docs = set_aside(docs, "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(model.score(texts(part)))],
                                              [*part.schema.names, "score"])
 
-    return docs.mapInArrow(run, schema_with(docs, score="double"))
+    return put_back(docs.mapInArrow(run, schema_with(docs, score="double")))

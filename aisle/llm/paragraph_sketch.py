@@ -13,7 +13,8 @@ Rows are partitioned by pair once, and no step after that shuffles.
 A paragraph is a sentence or line, so that texts of one line can be compared too.
 
 Rows: null text is empty and has no paragraphs; two such texts are alike. Repeated
-paragraphs of a text count once.
+paragraphs of a text count once. All other columns are kept; result columns replace
+those of the same name.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aisle.llm.rows import written
+from aisle.llm.rows import put_back, set_aside, written
 from aisle.operators.common import broadcast_if_small
 
 #: Cells of the stored fingerprint: three hash groups of so many.
@@ -156,6 +157,7 @@ def compare_versions(versions: DataFrame, others: dict[str, str]) -> DataFrame:
     ``fingerprint``, c by ``c_fingerprint``).
     """
     digests = {c: f"_{c}_digests" for c in ["text", *others]}
+    versions = set_aside(versions, "text", *others)
     rest = [c for c in versions.columns if c not in digests]
     hashed = versions.select(F.monotonically_increasing_id().alias("row"), *rest,
                              *[paragraph_digests(F.coalesce(c, F.lit(""))).alias(d) for c, d in digests.items()])
@@ -167,4 +169,4 @@ def compare_versions(versions: DataFrame, others: dict[str, str]) -> DataFrame:
         *[F.max(F.when(F.col("pair") == k, F.col("likeness"))).alias(name) for k, name in enumerate(others.values())])
     prints = table.select("row", *rest, *[
         fingerprint(d).alias("fingerprint" if c == "text" else f"{c}_fingerprint") for c, d in digests.items()])
-    return prints.join(scores, "row").drop("row")
+    return put_back(prints.join(scores, "row").drop("row"))

@@ -11,7 +11,8 @@ Everything is built-in expressions; the sketches are a few KB a group and can be
 stored and merged with those of later data.
 
 Rows: null text has no words and fails the first rule. Null languages and
-sources are groups of their own. All columns are kept.
+sources are groups of their own. Copies of a row all stay; columns that the rules
+don't use are left out.
 """
 
 from __future__ import annotations

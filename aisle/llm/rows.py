@@ -27,6 +27,27 @@ def with_row_key(docs: DataFrame) -> DataFrame:
                              "_text_hash": F.xxhash64(F.coalesce(F.col("text"), F.lit("")))})
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark reads it literally, dots and back-quotes included."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def set_aside(df: DataFrame, *used: str) -> DataFrame:
+    """The ``used`` columns, and all others in the struct ``_others``, where their names clash with nothing."""
+    names = {c.lower() for c in used}
+    others = [quoted(c) for c in df.columns if c.lower() not in names]
+    return df.select(*used, *([F.struct(*others).alias("_others")] if others else []))
+
+
+def put_back(df: DataFrame) -> DataFrame:
+    """Undo ``set_aside``. Of two columns with one name, the one that was added since stays."""
+    if "_others" not in df.columns:
+        return df
+    others, rest = df.schema["_others"].dataType.names, df.drop("_others").columns
+    taken = {c.lower() for c in rest}
+    return df.select(*rest, *[F.col("_others").getField(c).alias(c) for c in others if c.lower() not in taken])
+
+
 def schema_with(df: DataFrame, **columns: str) -> StructType:
     """The schema of ``df`` followed by more columns, given as ``name="type"``."""
     return StructType([*df.schema.fields, *DataType.fromDDL(", ".join(f"{n} {k}" for n, k in columns.items())).fields])

@@ -36,7 +36,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from aisle.llm.rows import schema_with, text_slices
+from aisle.llm.rows import put_back, schema_with, set_aside, text_slices
 
 SAMPLES = 4
 
@@ -156,7 +156,7 @@ class Lattice:
 def sample_segmentations(rows: DataFrame, key: list[str], model_file: str, samples: int = SAMPLES,
                          sharpness: float = SHARPNESS, seed: int = 0) -> DataFrame:
     """One row per drawn segmentation: the columns of ``rows``, draw (from 1), ids, log_chance, inclusion."""
-    rows = rows.drop("draw", "ids", "log_chance", "inclusion")
+    rows = set_aside(rows, *key, "text")
     schema = schema_with(rows, draw="int", ids="array<int>", log_chance="double", inclusion="double")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,12 +174,12 @@ def sample_segmentations(rows: DataFrame, key: list[str], model_file: str, sampl
                  pa.array(ids, pa.list_(pa.int32())), pa.array(chance, pa.float64()), pa.array(score, pa.float64())],
                 schema.names)
 
-    return rows.mapInArrow(run, schema)
+    return put_back(rows.mapInArrow(run, schema))
 
 
 def decode_segmentations(rows: DataFrame, model_file: str) -> DataFrame:
     """``rows`` with ``decoded``, the text that ``ids`` spell; null ids give null."""
-    rows = rows.drop("decoded")
+    rows = set_aside(rows, "ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from sentencepiece import SentencePieceProcessor
@@ -190,4 +190,4 @@ def decode_segmentations(rows: DataFrame, model_file: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              [*batch.schema.names, "decoded"])
 
-    return rows.mapInArrow(run, schema_with(rows, decoded="string"))
+    return put_back(rows.mapInArrow(run, schema_with(rows, decoded="string")))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aisle.llm.components import component_roots
-from aisle.llm.rows import schema_with, text_slices, texts, written
+from aisle.llm.rows import put_back, quoted, schema_with, set_aside, text_slices, texts, written
 
 BITS = 64
 SHINGLE_WORDS = 3
@@ -66,14 +66,14 @@ def fingerprints(batch: list[bytes], shingle_words: int = SHINGLE_WORDS) -> np.n
 
 def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Add ``simhash``, the 64-bit fingerprint as a signed long."""
-    docs = docs.drop("simhash")
+    docs = set_aside(docs, "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             marks = fingerprints(texts(part), shingle_words).view(np.int64)
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(marks)], [*part.schema.names, "simhash"])
 
-    return docs.mapInArrow(run, schema_with(docs, simhash="long"))
+    return put_back(docs.mapInArrow(run, schema_with(docs, simhash="long")))
 
 
 def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,4 +171,4 @@ def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     """Keep the document with the smallest id of each group; rows that share that id all stay, as do null ids."""
     groups = near_duplicate_groups(docs, **options)
     dropped = groups.filter(F.col("doc_id") > F.col("component_id")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    return docs.join(dropped, "doc_id", "left_anti").select(*map(quoted, docs.columns))

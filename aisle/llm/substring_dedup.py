@@ -11,8 +11,8 @@ other anchors are dealt to shards by anchor; each shard builds a compressed
 FM-index of its distinct stretches and streams them through it.
 
 Rows: null text counts as a text without words. Copies of a row (same id and
-text) are separate places, so their windows repeat. All columns are kept; only
-``text`` changes.
+text) are separate places, so their windows repeat. All columns are kept;
+result columns replace those of the same name.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aisle.llm.fm_index import FMIndex, repeated_windows
-from aisle.llm.rows import ROW_KEY, schema_with, text_slices, texts, with_row_key, written
+from aisle.llm.rows import ROW_KEY, put_back, schema_with, set_aside, text_slices, texts, with_row_key, written
 from aisle.llm.words import Words, run_hashes, split_words
 
 WINDOW_WORDS = 35
@@ -214,10 +214,9 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, **options: int) -> DataFrame:
     """``docs`` with ``kept_text`` (kept words joined by one space), ``n_words`` and ``n_removed``."""
-    docs = docs.drop("kept_text", "n_words", "n_removed")
-    keyed = with_row_key(docs)
+    keyed = with_row_key(set_aside(docs, "doc_id", "text"))
     joined = (keyed.join(repeated_spans(docs, window, **options).withColumnRenamed("spans", "_spans"),
                          ROW_KEY, "left").drop(*ROW_KEY))
     schema = schema_with(joined.drop("_spans"), _kept="string", _n_words="long", _n_removed="long")
-    return joined.mapInArrow(_remove, schema).withColumnsRenamed(
-        {"_kept": "kept_text", "_n_words": "n_words", "_n_removed": "n_removed"})
+    return put_back(joined.mapInArrow(_remove, schema).withColumnsRenamed(
+        {"_kept": "kept_text", "_n_words": "n_words", "_n_removed": "n_removed"}))
