@@ -5,7 +5,8 @@ sidebars, forms, adverts, notices and comments are bad, and so are blocks made o
 links; long blocks rich in stop words are good; the rest is undecided. The
 second pass gives each undecided block the label of the nearest decided block.
 On pages that mark their article, blocks outside it are bad, and undecided
-blocks look for neighbours inside it only.
+blocks look for neighbours inside it only. Share links, adverts and the like within a
+line are left out, and the rest of the line stays one block.
 
 Rows: null or empty html gives empty text. Markup that is cut off, unclosed or
 wrongly nested is read as far as it goes. All columns are kept;
@@ -70,6 +71,15 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _NAME = re.compile(r"[a-z]+")
 
 
+@dataclass
+class Element:
+    """An open element other than an inline one."""
+    tag: str
+    boilerplate: bool
+    in_article: bool
+    asides: list[str]  # inline elements open in it, from the first that is boilerplate
+
+
 @dataclass
 class Block:
     text: str
@@ -92,45 +102,58 @@ def blocks(html: str) -> list[Block]:
     out: list[Block] = []
     pieces: list[str] = []
     links: list[str] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # tag, whether its text is boilerplate, whether an article's
+    opened = [Element("", False, False, [])]
     in_link, at = False, 0
 
     def close_block() -> None:
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            _, bad, article = open_tags[-1] if open_tags else ("", False, False)
-            out.append(Block(text, len(" ".join(unescape("".join(links)).split())), bad, article))
+            out.append(Block(text, len(" ".join(unescape("".join(links)).split())),
+                             opened[-1].boilerplate, opened[-1].in_article))
         pieces.clear()
         links.clear()
 
-    for m in _MARKUP.finditer(html):
-        if m.start() > at:
-            pieces.append(html[at:m.start()])
+    def add_text(text: str) -> None:
+        if text and not opened[-1].asides:
+            pieces.append(text)
             if in_link:
-                links.append(pieces[-1])
+                links.append(text)
+
+    for m in _MARKUP.finditer(html):
+        add_text(html[at:m.start()])
         at = m.end()
         tag = (m["tag"] or "").lower()
         if tag == "a":
             in_link = not m["end"]
         elif tag == "br":
             pieces.append(" ")
-        if not tag or (tag in INLINE_TAGS and not _is_boilerplate(tag, m["attributes"], True)):
+        if not tag:
             continue
-        if tag in INLINE_TAGS and (m["end"] or tag in VOID_TAGS):
+        inside = opened[-1]
+        if tag in INLINE_TAGS:
+            if m["end"]:
+                # Only blocks within boilerplate can have such an element open around them.
+                for element in reversed(opened) if inside.boilerplate else [inside]:
+                    if tag in element.asides:
+                        del element.asides[len(element.asides) - 1 - element.asides[::-1].index(tag):]
+                        break
+            elif tag not in VOID_TAGS and (inside.asides or _is_boilerplate(tag, m["attributes"], True)):
+                inside.asides.append(tag)
             continue
         close_block()
         if m["end"]:
-            for k in range(len(open_tags) - 1, -1, -1):
-                if open_tags[k][0] == tag:
-                    del open_tags[k:]
+            for k in range(len(opened) - 1, 0, -1):
+                if opened[k].tag == tag:
+                    del opened[k:]
                     break
         elif tag not in VOID_TAGS:
-            if tag == "p" and open_tags and open_tags[-1][0] == "p":
-                open_tags.pop()
-            _, bad, article = open_tags[-1] if open_tags else ("", False, False)
-            article = article or tag in ("article", "main")
-            open_tags.append((tag, bad or _is_boilerplate(tag, m["attributes"], article), article))
-    pieces.append(html[at:])
+            if tag == "p" and inside.tag == "p":
+                opened.pop()
+                inside = opened[-1]
+            article = inside.in_article or tag in ("article", "main")
+            bad = inside.boilerplate or bool(inside.asides) or _is_boilerplate(tag, m["attributes"], article)
+            opened.append(Element(tag, bad, article, []))
+    add_text(html[at:])
     close_block()
     return out
 

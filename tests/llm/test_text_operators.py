@@ -138,6 +138,15 @@ def test_page_text_leaves_out_everything_but_the_article():
     assert [html_text.main_text(x) for x in ("", "<", "<p", "<!--", "<script>x", "</p></p>")] == [""] * 6
 
 
+def test_page_text_goes_on_after_inline_boilerplate():
+    story = "It was the best of the times and it was the worst of all the times, as we know it is now."
+    assert html_text.main_text(f"<article><p>{story} <a class=share><b>Share</b> this</a> And more.</p></article>") == (
+        f"{story} And more.")
+    for start in ('<a class="share">Share</a>', '<span class="ad"><span>Buy</span> now</span>',
+                  '<a class="share"><div>Share</div></a>', '<p><a class="share">Share<p>'):
+        assert html_text.main_text(f"<article>{start}<p>{story}</p><p>{story}</p></article>") == f"{story}\n{story}"
+
+
 def test_cross_parsing_counts_longest_phrases():
     model = language_id.build_model({"aa": "abcabcabd", "bb": "xyzzyxyzx"})
     text = "abcabdxyzabc"
