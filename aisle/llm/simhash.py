@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aisle.llm.components import component_roots
-from aisle.llm.rows import put_back, quoted, schema_with, set_aside, text_slices, texts, written
+from aisle.llm.rows import (ROW_KEY, put_back, quoted, schema_with, set_aside, text_slices, texts, with_row_key,
+                            written)
 
 BITS = 64
 SHINGLE_WORDS = 3
@@ -155,20 +156,38 @@ def near_links(marks: DataFrame, max_distance: int = MAX_DISTANCE, partitions: i
             .select("a", "b"))
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
-                          max_distance: int = MAX_DISTANCE, partitions: int = PARTITIONS) -> DataFrame:
-    """(doc_id, simhash, component_id): the smallest id reachable over links, the document's own included."""
-    marked = written(with_fingerprint(docs.select("doc_id", "text"), shingle_words).drop("text"), "simhash")
-    distinct = written(marked.groupBy("simhash").agg(F.min("doc_id").alias("first_id")), "distinct_simhash")
+def _first_of_group(distinct: DataFrame, max_distance: int, partitions: int) -> DataFrame:
+    """(simhash, first): the smallest ``first`` reachable over links from each distinct fingerprint."""
     roots = component_roots(near_links(distinct, max_distance, partitions)).toDF("simhash", "root")
     member = distinct.join(roots, "simhash", "left").withColumn("root", F.coalesce("root", "simhash"))
-    smallest = member.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return (marked.join(member.join(smallest, "root").select("simhash", "component_id"), "simhash")
-            .select("doc_id", "simhash", "component_id"))
+    smallest = member.groupBy("root").agg(F.min("first").alias("first"))
+    return member.drop("first").join(smallest, "root").select("simhash", "first")
 
 
-def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
-    """Keep the document with the smallest id of each group; rows that share that id all stay, as do null ids."""
-    groups = near_duplicate_groups(docs, **options)
-    dropped = groups.filter(F.col("doc_id") > F.col("component_id")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*map(quoted, docs.columns))
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                          max_distance: int = MAX_DISTANCE, partitions: int = PARTITIONS) -> DataFrame:
+    """(doc_id, simhash, component_id): the smallest id reachable over links, the document's own included."""
+    marked = written(with_fingerprint(docs.select("doc_id", "text"), shingle_words).drop("text"), "simhash")
+    distinct = written(marked.groupBy("simhash").agg(F.min("doc_id").alias("first")), "distinct_simhash")
+    return (marked.join(_first_of_group(distinct, max_distance, partitions), "simhash")
+            .select("doc_id", "simhash", F.col("first").alias("component_id")))
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                         max_distance: int = MAX_DISTANCE, partitions: int = PARTITIONS) -> DataFrame:
+    """Keep one row of each group: that with the smallest id, null ids last.
+
+    Of several texts under that id one stays, and of its copies any one.
+    """
+    rows = with_row_key(set_aside(docs, "doc_id", "text"))
+    own = F.struct(F.col("doc_id").isNull().alias("no_id"), *ROW_KEY)
+    marked = with_fingerprint(rows.select("text", own.alias("own")), shingle_words)
+    marked = written(marked.groupBy("simhash", "own").agg(F.count(F.lit(1)).alias("copies")), "simhash_rows")
+    distinct = written(marked.groupBy("simhash").agg(F.min("own").alias("first")), "distinct_simhash")
+    # Most rows are alone in their group; only the others are looked up.
+    shared = written(marked.join(_first_of_group(distinct, max_distance, partitions), "simhash")
+                     .withColumn("kept", F.col("own") == F.col("first")).filter("copies > 1 OR NOT kept")
+                     .select("own.*", "kept").drop("no_id"), "near_duplicates")
+    alone = rows.join(shared, ROW_KEY, "left_anti")
+    copied = rows.join(shared.filter("kept"), ROW_KEY, "left_semi").dropDuplicates(ROW_KEY)
+    return put_back(alone.unionByName(copied).drop(*ROW_KEY)).select(*map(quoted, docs.columns))

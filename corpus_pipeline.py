@@ -4,8 +4,7 @@ Each stage takes the documents that the one before kept. Stages are written to t
 shared work folder, so a failed run repeats only the stage it was in.
 
 All columns of the documents are carried along, whatever their names. Null texts are
-empty documents, rows that share an id are treated as one document where ids decide,
-and an empty table gives an empty result.
+empty documents, of repeated rows one is kept, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

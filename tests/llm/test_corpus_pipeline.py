@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from aisle.llm import (html_text, language_id, line_dedup, line_quality, paragraph_sketch, sampled_segmentation,
-                       simhash, substring_dedup)
+from aisle.llm import (html_text, language_id, line_dedup, line_quality, packing, paragraph_sketch,
+                       sampled_segmentation, simhash, substring_dedup)
+from aisle.llm.queries import word_tokenizer_file
 
 #: Names that the operators use inside or give to results, and names that need quoting.
 OTHERS = ["_id", "_text_hash", "_gone", "_spans", "_others", "_kept", "score", "kept_text", "N_Words", "n_lines", "line",
@@ -63,10 +64,20 @@ def test_stages_change_texts_and_keep_columns(spark, docs, folder):
     assert found("substring dedup") == source | {1: "", 4: "", 5: sentence(5), 6: sentence(6), 9: ""}
 
 
-def test_run_packs_every_document_that_is_left(spark, folder):
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    a, b, c, d = (sentence(n) for n in (21, 22, 23, 24))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, c), (None, d), (None, d), (None, b)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = simhash.drop_near_duplicates(table).collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(1, a), (2, b), (3, c), (None, d)], key=str)
+
+
+def test_run_packs_every_document_that_is_left(spark, docs, folder):
     pieces = corpus_pipeline.run(spark, folder).collect()
     assert {p.doc_id for p in pieces} == {1, 2, 3, 4, 5, 6, 9, None}
     assert all(len(p.ids) == p.length <= 2048 for p in pieces)
+    alone = packing.pack_documents(docs.filter("doc_id = 9").limit(1), word_tokenizer_file()).collect()
+    assert sum(p.length for p in pieces if p.doc_id == 9) == sum(p.length for p in alone) > 3000
 
 
 def test_results_replace_only_columns_of_their_own_name(spark, docs):
