@@ -2,9 +2,10 @@
 
 Per document a few shares are measured (symbols, repeated lines, repeated
 phrases, word length). Mergeable quantile sketches of them are kept per language
-and source; a document fails when a share lies far outside the middle half of
-its group. Groups with few documents use their language's merged sketch, and
-small languages that of the whole corpus. Two fixed rules come first: too few
+and source; a document fails when a share lies far from the median of its language,
+by the merged sketches, or of its group. So a source full of junk can tighten its
+limits but not widen them. Groups with few documents have those of their language only,
+and small languages those of the whole corpus. Two fixed rules come first: too few
 words, and mostly repeated phrases.
 
 Everything is built-in expressions; the sketches are a few KB a group and can be
@@ -36,16 +37,17 @@ MAX_REPEATED_PERCENT = 30
 #: Documents a group needs for cutoffs of its own.
 MIN_GROUP = 200
 
-#: A measure may lie so many times the width of the middle half outside it.
-FENCE = 4.0
+#: A measure may lie so many times the spread away from the median. The spread is the distance
+#: to the nearer quartile, which junk on one side leaves alone until it is half of all documents.
+FENCE = 5.0
 
-#: Measure -> (expression, least width taken for the middle half). The least width
-#: keeps cutoffs apart from the bulk in groups whose texts are all alike.
+#: Measure -> (expression, least spread). The least spread keeps cutoffs apart from
+#: the bulk in groups whose texts are all alike.
 MEASURES = {
-    "symbol_share": ("n_symbols / greatest(word_chars, 1)", 0.02),
-    "dup_line_share": ("n_dup_lines / greatest(n_lines, 1)", 0.15),
-    "repeat_share": ("n_repeat_words / greatest(n_words, 1)", 0.07),
-    "word_length": ("word_chars / greatest(n_words, 1)", 1.5),
+    "symbol_share": ("n_symbols / greatest(word_chars, 1)", 0.01),
+    "dup_line_share": ("n_dup_lines / greatest(n_lines, 1)", 0.06),
+    "repeat_share": ("n_repeat_words / greatest(n_words, 1)", 0.04),
+    "word_length": ("word_chars / greatest(n_words, 1)", 0.3),
 }
 
 
@@ -99,21 +101,31 @@ def sketch_groups(measured: DataFrame) -> DataFrame:
         *[F.kll_sketch_agg_double(F.expr(e).cast("double")).alias(m) for m, (e, _) in MEASURES.items()])
 
 
+def _limits(sketches: str, measure: str) -> tuple[Column, Column, Column]:
+    """Median, and least and greatest value allowed, by the sketch in a struct column."""
+    low, middle, high = (F.kll_sketch_get_quantile_double(F.col(f"{sketches}.{measure}"), F.lit(q))
+                         for q in (0.25, 0.5, 0.75))
+    reach = F.greatest(F.least(high - middle, middle - low), F.lit(MEASURES[measure][1])) * FENCE
+    return middle, middle - reach, middle + reach
+
+
 def cutoffs(sketches: DataFrame) -> DataFrame:
-    """(lang, source, low and high of each measure), from the narrowest group that is large enough."""
+    """(lang, source, low and high of each measure): the narrower of the language's limits and the group's own."""
     merged = [F.sum("docs").alias("docs"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES]]
     by_language = sketches.groupBy("lang").agg(*merged).select(
         F.col("lang").alias("_lang"), F.struct("docs", *MEASURES).alias("_language"))
     everything = sketches.agg(*merged).select(F.struct("docs", *MEASURES).alias("_all"))
     group = (sketches.join(broadcast_if_small(by_language), F.col("lang").eqNullSafe(F.col("_lang")))
              .join(F.broadcast(everything))  # one row
-             .withColumn("_used", F.when(F.col("docs") >= MIN_GROUP, F.struct("docs", *MEASURES))
-                         .when(F.col("_language.docs") >= MIN_GROUP, F.col("_language")).otherwise(F.col("_all"))))
+             .withColumn("_wide", F.when(F.col("_language.docs") >= MIN_GROUP, F.col("_language")).otherwise(F.col("_all")))
+             .withColumn("_own", F.struct("docs", *MEASURES)))
     bounds = []
-    for m, (_, least) in MEASURES.items():
-        low, high = (F.kll_sketch_get_quantile_double(F.col(f"_used.{m}"), F.lit(q)) for q in (0.25, 0.75))
-        width = F.greatest(high - low, F.lit(least)) * FENCE
-        bounds += [(low - width).alias(f"{m}_low"), (high + width).alias(f"{m}_high")]
+    for m in MEASURES:
+        (_, low, high), (middle, own_low, own_high) = _limits("_wide", m), _limits("_own", m)
+        # A group whose median is itself out of bounds is mostly junk and says nothing about its good texts.
+        usable = (F.col("docs") >= MIN_GROUP) & middle.between(low, high)
+        bounds += [F.when(usable, F.greatest(low, own_low)).otherwise(low).alias(f"{m}_low"),
+                   F.when(usable, F.least(high, own_high)).otherwise(high).alias(f"{m}_high")]
     return group.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *bounds)
 
 

@@ -217,3 +217,14 @@ def test_quality_rules_count_and_handle_odd_rows(docs, rows, empty):
         (r[0], len(w := WORD.findall(r[1] or "")), sum(map(len, w))) for r in rows)
     assert all(r.base_failed == (r.n_words < 20) and r.kept == (not r.base_failed) for r in found)
     assert quality_rules.apply_quality_rules(empty).count() == 0
+
+
+def test_source_full_of_junk_does_not_set_its_own_limits(spark):
+    # Junk made up for the test: two of three documents of one source, one of three in the language.
+    rows = []
+    for n in range(900):
+        junk = n < 300
+        words = [w + "$#*" * junk for w in prose(n, 40)]
+        rows.append((n, " ".join(words), "en", "bad" if n < 450 else "good", None))
+    found = quality_rules.apply_quality_rules(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id for r in found if r.kept} == set(range(300, 900))
