@@ -6,7 +6,8 @@ links; long blocks rich in stop words are good; the rest is undecided. The
 second pass gives each undecided block the label of the nearest decided block.
 On pages that mark their article, blocks outside it are bad, and undecided
 blocks look for neighbours inside it only. Share links, adverts and the like within a
-line are left out, and the rest of the line stays one block.
+line are left out, and the rest of the line stays one block. A class, id or role that
+speaks of boilerplate is overruled if the element holds nearly all the page's prose.
 
 Rows: null or empty html gives empty text. Markup that is cut off, unclosed or
 wrongly nested is read as far as it goes. All columns are kept;
@@ -49,6 +50,15 @@ contentinfo cookie cookies disqus footer header menu nav navbar navigation newsl
 promo promoted promotion related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget
 """.split())
 
+#: Words that may follow those in a name, as in comment-list or ad-slot-3.
+NAME_ENDINGS = frozenset("""
+area articles bar body box buttons container content form icons inner item items links list posts section signup slot
+stories text wrap wrapper
+""".split())
+
+#: Elements that such names never mark.
+CONTENT_TAGS = frozenset("html body main article".split())
+
 #: Elements that stay within a line of text.
 INLINE_TAGS = frozenset("""
 a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q ruby rt s samp small
@@ -62,20 +72,32 @@ LONG_BLOCK = 70
 MANY_LINKS = 0.3
 STOP_WORD_DENSITY = 0.15
 
+#: Share of a page's prose, in two blocks or more, with which an element overrules its name.
+MOST_PROSE = 0.9
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)"""
     r"""|<(?P<raw>script|style|textarea|title)\b.*?(?:</(?P=raw)\s*>|\Z)"""
     r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^"'>]|"[^"]*"|'[^']*')*+)>"""
     r"""|<[a-z/!?][^>]*(?:>|\Z)""", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_NAME = re.compile(r"[a-z]+")
+_WORD = "(?:" + "|".join(sorted(BOILERPLATE_NAMES)) + ")"
+_ENDING = rf"(?:{_WORD}|{'|'.join(sorted(NAME_ENDINGS))}|[0-9]+(?:x[0-9]+)?)"
+_NAME = re.compile(rf"(?:(?:site|global)[-_]+)?{_WORD}(?:[-_]+{_ENDING})*")
+
+
+@dataclass(eq=False)
+class Named:
+    """An element marked as boilerplate by its name, and the next such element around it."""
+    outer: Named | None
 
 
 @dataclass
 class Element:
     """An open element other than an inline one."""
     tag: str
-    boilerplate: bool
+    boilerplate: bool  # by its tag or one around it
+    named: Named | None
     in_article: bool
     asides: list[str]  # inline elements open in it, from the first that is boilerplate
 
@@ -85,16 +107,14 @@ class Block:
     text: str
     link_chars: int
     boilerplate: bool
+    named: Named | None
     in_article: bool
 
 
-def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in BOILERPLATE_TAGS or (tag == "header" and not in_article):
-        return True
-    if tag in ("html", "body") or not attributes:
+def _has_boilerplate_name(tag: str, attributes: str) -> bool:
+    if tag in CONTENT_TAGS or not attributes:
         return False
-    return any(not BOILERPLATE_NAMES.isdisjoint(_NAME.findall("".join(m).lower()))
-               for m in _NAMES.findall(attributes))
+    return any(_NAME.fullmatch(name) for m in _NAMES.findall(attributes) for name in "".join(m).lower().split())
 
 
 def blocks(html: str) -> list[Block]:
@@ -102,14 +122,14 @@ def blocks(html: str) -> list[Block]:
     out: list[Block] = []
     pieces: list[str] = []
     links: list[str] = []
-    opened = [Element("", False, False, [])]
+    opened = [Element("", False, None, False, [])]
     in_link, at = False, 0
 
     def close_block() -> None:
         text = " ".join(unescape("".join(pieces)).split())
         if text:
             out.append(Block(text, len(" ".join(unescape("".join(links)).split())),
-                             opened[-1].boilerplate, opened[-1].in_article))
+                             opened[-1].boilerplate, opened[-1].named, opened[-1].in_article))
         pieces.clear()
         links.clear()
 
@@ -133,11 +153,11 @@ def blocks(html: str) -> list[Block]:
         if tag in INLINE_TAGS:
             if m["end"]:
                 # Only blocks within boilerplate can have such an element open around them.
-                for element in reversed(opened) if inside.boilerplate else [inside]:
+                for element in reversed(opened) if inside.named else [inside]:
                     if tag in element.asides:
                         del element.asides[len(element.asides) - 1 - element.asides[::-1].index(tag):]
                         break
-            elif tag not in VOID_TAGS and (inside.asides or _is_boilerplate(tag, m["attributes"], True)):
+            elif tag not in VOID_TAGS and (inside.asides or _has_boilerplate_name(tag, m["attributes"])):
                 inside.asides.append(tag)
             continue
         close_block()
@@ -151,13 +171,43 @@ def blocks(html: str) -> list[Block]:
                 opened.pop()
                 inside = opened[-1]
             article = inside.in_article or tag in ("article", "main")
-            bad = inside.boilerplate or bool(inside.asides) or _is_boilerplate(tag, m["attributes"], article)
-            opened.append(Element(tag, bad, article, []))
+            bad = inside.boilerplate or tag in BOILERPLATE_TAGS or (tag == "header" and not article)
+            named = inside.named
+            if inside.asides or _has_boilerplate_name(tag, m["attributes"]):
+                named = Named(named)
+            opened.append(Element(tag, bad, named, article, []))
     add_text(html[at:])
     close_block()
     return out
 
 
+def _is_dense(text: str) -> bool:
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= STOP_WORD_DENSITY * len(words)
+
+
+def _judge_names(found: list[Block]) -> None:
+    """Mark blocks in elements with boilerplate names, except in one that holds nearly all prose."""
+    def prose(block: Block) -> bool:
+        return (not block.boilerplate and len(block.text) >= LONG_BLOCK
+                and block.link_chars <= MANY_LINKS * len(block.text) and _is_dense(block.text))
+
+    sizes: dict[Named, list[int]] = {}
+    for block in found:
+        if block.named and prose(block):
+            sizes.setdefault(block.named, []).append(len(block.text))
+    best = max(sizes, key=lambda n: sum(sizes[n]), default=None)
+    overruled = set()
+    if best and len(sizes[best]) > 1:
+        total = sum(map(sum, sizes.values())) + sum(len(b.text) for b in found if not b.named and prose(b))
+        if sum(sizes[best]) >= MOST_PROSE * total:
+            while best:
+                overruled.add(best)
+                best = best.outer
+    for block in found:
+        block.boilerplate |= block.named is not None and block.named not in overruled
+
+
 def _first_pass(block: Block, marked: bool) -> bool | None:
     """Good, bad or, where the block alone doesn't tell, None."""
     if block.boilerplate or (marked and not block.in_article):
@@ -166,14 +216,13 @@ def _first_pass(block: Block, marked: bool) -> bool | None:
         return False
     if len(block.text) < LONG_BLOCK:
         return None
-    words = block.text.lower().split()
-    dense = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= STOP_WORD_DENSITY * len(words)
-    return True if dense else None if marked else False
+    return True if _is_dense(block.text) else None if marked else False
 
 
 def main_text(html: str) -> str:
     """The page's article, one line per block."""
     found = blocks(html)
+    _judge_names(found)
     marked = any(b.in_article and not b.boilerplate for b in found)
     if marked:
         found = [b for b in found if b.in_article and not b.boilerplate]

@@ -147,6 +147,17 @@ def test_page_text_goes_on_after_inline_boilerplate():
         assert html_text.main_text(f"<article>{start}<p>{story}</p><p>{story}</p></article>") == f"{story}\n{story}"
 
 
+def test_page_text_survives_names_that_only_mention_boilerplate():
+    story = "It was the best of the times and it was the worst of all the times, as we know it is now."
+    for start, end in (('<div class="content has-sidebar">', "</div>"), ('<article class="post no-comments">', "</article>"),
+                       ('<main id="header">', "</main>"), ('<div class="sidebar"><div class="widget">', "</div></div>")):
+        page = (f'{start}<h2 class="section-header">Title</h2><p>{story}</p><p>{story}</p>{end}'
+                '<div class="ad-slot-3">Buy</div>')
+        assert html_text.main_text(page) == f"Title\n{story}\n{story}", start
+    comments = f'<div class="comment-list"><p>{story}</p><p>{story}</p></div>'
+    assert html_text.main_text(f"<div><p>{story}</p></div>{comments}") == story
+
+
 def test_cross_parsing_counts_longest_phrases():
     model = language_id.build_model({"aa": "abcabcabd", "bb": "xyzzyxyzx"})
     text = "abcabdxyzabc"
