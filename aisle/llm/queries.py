@@ -90,7 +90,9 @@ def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sampled_segmentations(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct subword encodings of every conversation turn, drawn for subword regularisation."""
-    turns = read_table(spark, root, "conversations").select("conv_id", "turn", "text")
-    return segmentation.sample_segmentations(
-        turns, ["conv_id", "turn"], os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).drop("text")
+    """Distinct subword encodings of every document, drawn for subword regularisation, and a digest of each one decoded."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    drawn = segmentation.sample_segmentations(docs, ["doc_id"], model_file).drop("text")
+    return segmentation.decode_segmentations(drawn, model_file).select(
+        "doc_id", "draw", "ids", "log_chance", "inclusion", F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -11,7 +12,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from aisle.llm import (html_text, language_id, line_dedup, line_quality, packing, paragraph_sketch, quality_rules,
+from aisle.llm import (html_text, language_id, line_dedup, line_quality, packing, paragraph_sketch, quality_rules, queries,
                        sampled_segmentation, simhash, substring_dedup)
 from aisle.session import new_run_dir
 
@@ -207,6 +208,14 @@ def test_sampled_segmentations_are_distinct_and_decode(spark):
     assert total / 3000 == pytest.approx(1, abs=0.02)  # weighted samples add up to all chances
 
 
+def test_sampled_segmentations_of_documents_decode_to_their_texts(spark, tmp_path):
+    texts = {1: "the kitchen table", 2: " ".join(prose(2, 3000)), 3: "One line\nand another.", 4: ""}
+    spark.createDataFrame([*texts.items()], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.sampled_segmentations(spark, str(tmp_path)).collect()
+    assert Counter(r.doc_id for r in found) == {1: 4, 2: 4, 3: 4, 4: 1}
+    assert all(r.decoded_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest() for r in found)
+
+
 def test_paragraph_likeness_is_exact(spark):
     sets = [(n, 0, list(range(n)), list(range(n // 2, n + n // 3))) for n in (0, 1, 2, 7, 50, 700)]
     table = spark.createDataFrame(sets, "row long, pair int, left array<long>, right array<long>")
