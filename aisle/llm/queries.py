@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aisle.llm import html_text, language_id, line_dedup, line_quality, packing, paragraph_sketch, simhash, substring_dedup
+from aisle.llm import (collocations, html_text, language_id, line_dedup, line_quality, packing, paragraph_sketch, simhash,
+                       substring_dedup, url_rules)
 from aisle.llm import quality_rules as rules
 from aisle.llm import sampled_segmentation as segmentation
 from aisle.sources.tables import read_table
@@ -96,3 +97,14 @@ def sampled_segmentations(spark: SparkSession, root: str) -> DataFrame:
     drawn = segmentation.sample_segmentations(docs, ["doc_id"], model_file).drop("text")
     return segmentation.decode_segmentations(drawn, model_file).select(
         "doc_id", "draw", "ids", "log_chance", "inclusion", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page may be used, judged by its address."""
+    return url_rules.judge_addresses(read_table(spark, root, "pages").select("page_id", "url")).select(
+        "page_id", "host", "path", "rule", "verdict")
+
+
+def phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.top_phrases(read_table(spark, root, "documents"))
