@@ -37,9 +37,6 @@ TOP = 2000
 #: Bits of the bitmap of frequent sequences (8 MiB).
 SLOTS = 1 << 26
 
-#: Bytes of text counted at a time in a task, before Spark adds the counts up.
-COUNTED_BYTES = 1 << 22
-
 _WORD, _BLANK, _BREAK = range(3)
 _KIND = np.full(256, _WORD, dtype=np.uint8)
 _KIND[list(b" \t")] = _BLANK
@@ -52,7 +49,7 @@ def _word_runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     kind = np.concatenate([[_BREAK], _KIND[np.frombuffer(data, np.uint8)], [_BREAK]])
     edges = np.diff((kind == _WORD).astype(np.int8))
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    return starts, ends, np.cumsum(kind == _BREAK)[starts]
+    return starts, ends, np.searchsorted(np.flatnonzero(kind == _BREAK), starts)
 
 
 def _count(size: int, frequent: np.ndarray | None):
@@ -61,7 +58,7 @@ def _count(size: int, frequent: np.ndarray | None):
     For single words, an empty phrase carries the number of all words.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, max_bytes=COUNTED_BYTES):
+        for part in text_slices(batches):
             rows = texts(part)
             data = b"\n".join(rows).lower()  # bytes: only A-Z
             starts, ends, piece = _word_runs(data)
