@@ -67,10 +67,12 @@ class WordIds(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        if text.isalpha() and "Σ" not in text:  # letters stay together, so only the merges are left to do
-            if not text.isascii():
-                text = normalize("NFC", text).lower().encode().decode("latin-1").translate(_BYTE_LETTERS)
-            ids = [token.id for token in self._merge(text)]
+        plain = text if text.isascii() else normalize("NFC", text).lower()
+        # Letters stay together, so only the merges are left to do. Some letters turn into a letter and a mark.
+        if text.isalpha() and plain.isalpha() and "Σ" not in text:
+            if not plain.isascii():
+                plain = plain.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            ids = [token.id for token in self._merge(plain)]
         else:
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         encoded = self[word] = pack(f"<{len(ids)}I", *ids)
@@ -90,7 +92,8 @@ def _cut(tokenizer_file: str, length: int, with_ids: bool, seed: int):
         from pyspark import TaskContext
 
         known = WordIds(tokenizer_file)
-        random = np.random.default_rng([seed, TaskContext.get().partitionId()])
+        task, done = TaskContext.get().partitionId(), 0
+        random = np.random.default_rng([seed, task])
         for part in text_slices(batches):
             rows, ids = [], []
             if len(known) > KNOWN_WORDS:
@@ -104,10 +107,13 @@ def _cut(tokenizer_file: str, length: int, with_ids: bool, seed: int):
                     if with_ids:
                         ids.append(piece)
             columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
-            columns.append(pa.array(random.integers(0, 1 << 62, len(rows))))
-            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "lot"]
+            columns += [pa.array(random.integers(0, 1 << 62, len(rows))),
+                        pa.array((task << 40) + done + np.arange(len(rows)))]
+            done += len(rows)
+            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "lot", "piece"]
             if with_ids:
-                columns.append(pa.array(ids, pa.binary()))
+                ends = np.cumsum([0, *[len(x) // 4 for x in ids]], dtype=np.int32)
+                columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4"))))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(columns, names)
     return run
@@ -135,11 +141,7 @@ def first_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray,
 def _pack_group(length: int):
     def run(pieces: pd.DataFrame) -> pd.DataFrame:
         sequence, offset = first_fit_decreasing(pieces["length"].to_numpy(), length)
-        pieces["sequence_id"] = pieces["group"].to_numpy() * (1 << 32) + sequence
-        pieces["offset"] = offset
-        if "ids" in pieces:
-            pieces["ids"] = [np.frombuffer(x, dtype="<i4") for x in pieces["ids"]]
-        return pieces.drop(columns=["group", "lot"])
+        return pd.DataFrame({"piece": pieces["piece"], "sequence_id": pieces["group"] * (1 << 32) + sequence, "offset": offset})
     return run
 
 
@@ -151,8 +153,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, w
     order of ``offset``. Sequence ids are unique, not consecutive.
     """
     pieces = written(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _cut(tokenizer_file, length, with_ids, seed), f"{_PIECES}, lot long" + ", ids binary" * with_ids), "pieces")
+        _cut(tokenizer_file, length, with_ids, seed),
+        f"{_PIECES}, lot long, piece long" + ", ids array<int>" * with_ids), "pieces")
     groups = 1 + pieces.count() // group_pieces
-    return (pieces.withColumn("group", F.col("lot") % groups).groupBy("group")
-            .applyInPandas(_pack_group(length),
-                           _PIECES + ", ids array<int>" * with_ids + ", sequence_id long, offset long"))
+    # Only lengths are gathered in groups; the ids meet their places in a join.
+    places = (pieces.select("piece", "length", (F.col("lot") % groups).alias("group")).groupBy("group")
+              .applyInPandas(_pack_group(length), "piece long, sequence_id long, offset long"))
+    return pieces.drop("lot").join(places, "piece").drop("piece")

@@ -118,6 +118,19 @@ def test_packing_keeps_every_id_once(docs, rows, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_word_ids_equal_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, known, pick = Tokenizer.from_file(path), packing.WordIds(path), random.Random(9)
+    letters = [c for c in map(chr, range(0x21, 0x3000)) if c.isprintable()]
+    words = ["İstanbul", "क़लम", "য়", "don't", "ΟΔΟΣ", "e\u0301t\u00e9", *letters]
+    words += ["".join(pick.choices(letters[:600], k=pick.randrange(1, 7))) for _ in range(5000)]
+    wrong = [w for w in words if np.frombuffer(known.encode(w.encode()), "<u4").tolist()
+             != tokenizer.encode(w, add_special_tokens=False).ids]
+    assert not wrong, wrong[:20]
+
+
 def test_first_fit_decreasing_is_first_fit():
     sizes = np.array(random.Random(3).choices(range(1, 100), k=300))
     free, expected = [], {}
