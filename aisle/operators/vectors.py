@@ -1,10 +1,11 @@
 """The vector store as a table: validation, upserts, exact and bucketed top-k search.
 
-Scoring runs in ``mapInArrow`` over the stored vectors: each task turns its
-Arrow batches into a matrix and scores a broadcast block of query vectors
-with one matrix product, forwarding only each query's best candidates. A
-final window ranks the few survivors per query. The query block is bounded
-(``QUERY_BLOCK``); larger query tables are answered in several blocks.
+Queries and stored vectors are both distributed tables. They are dealt into
+units, each a block of queries with a part of the vectors that these queries
+look at, and sorted so that a unit's queries come first. A task keeps one block
+of queries as a matrix, streams the unit's vectors past it with one matrix product
+per Arrow batch, and forwards only each query's best candidates. A final window
+ranks the few survivors per query.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ from aisle.operators.common import rank_top_k, row_count_at_most
 DIM = 384
 DEFAULT_K = 3
 SEARCH_NAMESPACE = "ns1"
-# Queries scored per pass over the stored vectors (16,384 x 384 doubles = 48 MiB).
+# Queries a task holds at a time (16,384 x 384 doubles = 48 MiB).
 QUERY_BLOCK = 16_384
+# Parts that the vectors of one cell are dealt into, so that a crowded cell is shared by tasks.
+CELL_PARTS = 4
 # Cell tables are fixed and small; this bounds what is broadcast.
 MAX_CELLS = 65_536
 # Cells each query probes in bucketed search.
@@ -93,37 +96,6 @@ def stored_names(upserts: DataFrame, namespace: str = SEARCH_NAMESPACE, dim: int
             .select("item_id", F.col("w.name").alias("vector_name")))
 
 
-def query_blocks(queries: DataFrame, dim: int):
-    """The query table as driver-side blocks of at most QUERY_BLOCK vectors.
-
-    One bounded read serves a small table; a larger one is split by a hash
-    of query_id and each block is read on its own.
-    """
-    cols = queries.select("query_id", "embedding", "k")
-    rows = cols.limit(QUERY_BLOCK + 1).collect()
-    if len(rows) <= QUERY_BLOCK:
-        yield _block_arrays(rows, dim)
-        return
-    n_blocks = -(-queries.count() // QUERY_BLOCK) * 2
-    for i in range(n_blocks):
-        part = cols.filter(F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)) == i).collect()
-        if len(part) > 2 * QUERY_BLOCK:
-            raise ValueError("query block too large; query ids are badly skewed")
-        yield _block_arrays(part, dim)
-
-
-def _block_arrays(rows, dim: int):
-    bad = [r[0] for r in rows if len(r[1]) != dim]
-    if bad:
-        raise ValueError(f"query vectors without {dim} values: query_id {bad[:5]}")
-    ids = np.array([r[0] for r in rows], dtype=np.int64)
-    ks = np.array([r[2] for r in rows], dtype=np.int64)
-    mat = np.array([r[1] for r in rows], dtype=np.float64).reshape(len(rows), dim)
-    norms = np.linalg.norm(mat, axis=1)
-    keep = (norms > 0) & (ks > 0)
-    return ids[keep], mat[keep], norms[keep], ks[keep]
-
-
 def search_queries_with_k(query_vectors: DataFrame, search_queries: DataFrame,
                           default_k: int = DEFAULT_K) -> DataFrame:
     """Query vectors with their k: the query's topk, else ``default_k``."""
@@ -132,83 +104,75 @@ def search_queries_with_k(query_vectors: DataFrame, search_queries: DataFrame,
             .select("query_id", "embedding", F.coalesce("k", F.lit(default_k)).cast("long").alias("k")))
 
 
-def _exact_kernel(bc, dim: int, probes_col: str | None):
+HIT_SCHEMA = "query_id long, item_id string, score double, item_name string, k long"
+
+
+def _score_units(dim: int):
+    """Score each unit's vectors against its queries, which come first."""
+    def hits(ids: np.ndarray, found: TopKAccumulator):
+        q, s, payload = found.result()
+        if len(q):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[q]), payload[0], pa.array(s), payload[1], pa.array(found.ks[q])],
+                names=["query_id", "item_id", "score", "item_name", "k"])
+
     def kernel(batches):
-        qids, mat, norms, ks, probes = bc.value
-        acc = TopKAccumulator(ks)
+        unit, waiting, ids, found = None, [], None, None
         for b in batches:
-            if b.num_rows == 0:
-                continue
-            vectors = list_matrix(b.column("embedding"), dim)
-            ids = b.column("item_id")
-            names = b.column("item_name")
-            if probes_col is None:
-                q, s, v = batch_candidates(mat, norms, ks, vectors)
-                idx = pa.array(v, type=pa.int64())
-                acc.add(q, s, [ids.take(idx), names.take(idx)])
-                continue
-            cells = b.column(probes_col).to_numpy(zero_copy_only=False)
-            for cell in np.unique(cells):
-                rows = np.nonzero(cells == cell)[0]
-                qsel = np.nonzero(probes[:, cell])[0] if cell < probes.shape[1] else np.zeros(0, np.int64)
-                if len(qsel) == 0:
+            units = b.column("unit").to_numpy()
+            stored = b.column("stored").to_numpy(zero_copy_only=False)
+            cuts = [0, *(np.flatnonzero((np.diff(units) != 0) | np.diff(stored)) + 1).tolist(), b.num_rows]
+            for start, end in zip(cuts, cuts[1:]):
+                if start == end:
                     continue
-                q, s, v = batch_candidates(mat[qsel], norms[qsel], ks, vectors[rows], query_rows=qsel)
-                idx = pa.array(rows[v], type=pa.int64())
-                acc.add(q, s, [ids.take(idx), names.take(idx)])
-        q, s, payload = acc.result()
-        if len(q):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(qids[q], pa.int64()), payload[0], pa.array(s, pa.float64()), payload[1]],
-                names=["query_id", "item_id", "score", "item_name"])
+                run = b.slice(start, end - start)
+                if units[start] != unit:
+                    if found is not None:
+                        yield from hits(ids, found)
+                    unit, waiting, found = units[start], [], None
+                vectors = list_matrix(run.column("embedding"), dim)
+                if not stored[start]:
+                    waiting.append((run.column("query_id").to_numpy(), run.column("k").to_numpy(), vectors))
+                    continue
+                if waiting:
+                    ids, ks, queries = (np.concatenate(x) for x in zip(*waiting))
+                    norms, found, waiting = np.linalg.norm(queries, axis=1), TopKAccumulator(ks), []
+                if found is not None:
+                    q, s, v = batch_candidates(queries, norms, found.ks, vectors)
+                    rows = pa.array(v, pa.int64())
+                    found.add(q, s, [run.column("item_id").take(rows), run.column("item_name").take(rows)])
+        if found is not None:
+            yield from hits(ids, found)
     return kernel
 
 
-HIT_SCHEMA = "query_id long, item_id string, score double, item_name string"
-
-
-def _search(spark: SparkSession, candidates: DataFrame, queries: DataFrame, dim: int,
-            cells: tuple[np.ndarray, np.ndarray] | None = None, n_probe: int = DEFAULT_PROBES,
-            cell_sizes: dict[int, int] | None = None) -> DataFrame:
-    parts = []
-    cand = candidates.select("item_id", "embedding", "item_name",
-                             *(["cell_id"] if cells is not None else []))
-    for qids, mat, norms, ks in query_blocks(queries, dim):
-        if len(qids) == 0:
-            continue
-        probes = np.zeros((len(qids), 0), dtype=bool)
-        block_cand = cand
-        if cells is not None:
-            cell_ids, centroids = cells
-            probes = np.zeros((len(qids), len(centroids)), dtype=bool)
-            if cell_sizes is None:
-                order, _ = nearest_centroids(mat, centroids, min(n_probe, len(centroids)))
-                np.put_along_axis(probes, order, True, axis=1)
-            else:  # add cells in order of nearness until they hold k vectors
-                order, _ = nearest_centroids(mat, centroids, len(centroids))
-                sizes = np.array([cell_sizes.get(int(c), 0) for c in cell_ids])[order]
-                wanted = (np.cumsum(sizes, axis=1) - sizes < np.asarray(ks)[:, None]) | (np.arange(len(centroids)) < n_probe)
-                np.put_along_axis(probes, order, wanted, axis=1)
-            probed = [int(c) for c in cell_ids[probes.any(axis=0)]]
-            # Positions in cell_id order index the probe matrix; the filter on
-            # the stored cell_id prunes the files of cells nobody probes.
-            position = F.create_map(*[x for i, c in enumerate(cell_ids) for x in (F.lit(int(c)), F.lit(i))])
-            block_cand = (cand.filter(F.col("cell_id").isin(probed))
-                          .withColumn("cell_pos", position[F.col("cell_id")]))
-        bc = spark.sparkContext.broadcast((qids, mat, norms, ks, probes))
-        kernel = _exact_kernel(bc, dim, "cell_pos" if cells is not None else None)
-        hits = block_cand.mapInArrow(kernel, HIT_SCHEMA)
-        k_table = spark.createDataFrame(
-            [(int(q), int(k)) for q, k in zip(qids, ks)], "query_id long, k long")
-        parts.append(hits.join(F.broadcast(k_table), "query_id"))
-    if not parts:
-        return spark.createDataFrame(
-            [], "query_id long, item_id string, score double, rank int, item_name string")
-    hits = parts[0]
-    for p in parts[1:]:
-        hits = hits.unionByName(p)
-    ranked = rank_top_k(hits, F.col("k"))
-    return ranked.select("query_id", "item_id", "score", "rank", "item_name")
+def _search(vectors: DataFrame, queries: DataFrame, n_queries: int, dim: int, parts: int) -> DataFrame:
+    """Rank the ``k`` best of the vectors that lie in a cell the query looks at.
+
+    Both tables have a ``cell``. The vectors of a cell are dealt into ``parts``,
+    and copied only if there is more than one block of queries.
+    """
+    spark = vectors.sparkSession
+    blocks, tasks = max(1, -(-n_queries // QUERY_BLOCK)), int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def each(n: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1))) if n > 1 else F.lit(0)
+
+    def hashed(column: str, n: int):
+        return F.pmod(F.xxhash64(column), F.lit(n))
+
+    embedding = F.when(F.size("embedding") == dim, F.col("embedding")).otherwise(
+        F.raise_error(F.concat(F.lit(f"no {dim} values in the vector of query "), "query_id")))
+    asked = (queries.withColumn("embedding", embedding).filter((F.col("k") > 0) & F.exists("embedding", lambda x: x != 0))
+             .select("cell", hashed("query_id", blocks).alias("block"), each(parts).alias("part"),
+                     F.lit(False).alias("stored"), "query_id", "k", "embedding"))
+    held = vectors.select("cell", each(blocks).alias("block"), hashed("item_id", parts).alias("part"),
+                          F.lit(True).alias("stored"), "item_id", "item_name", "embedding")
+    unit = (F.col("cell").cast("long") * blocks + F.col("block")) * parts + F.col("part")
+    dealt = (asked.unionByName(held, allowMissingColumns=True).withColumn("unit", unit)
+             .repartitionById(tasks, F.pmod("unit", F.lit(tasks)).cast("int")).sortWithinPartitions("unit", "stored"))
+    hits = dealt.drop("cell", "block", "part").mapInArrow(_score_units(dim), HIT_SCHEMA)
+    return rank_top_k(hits, F.col("k")).select("query_id", "item_id", "score", "rank", "item_name")
 
 
 def vector_search(spark: SparkSession, store: DataFrame, queries: DataFrame,
@@ -219,8 +183,9 @@ def vector_search(spark: SparkSession, store: DataFrame, queries: DataFrame,
     null and gives no rows; ranks follow the score rounded to 6 decimals,
     ties by item_id.
     """
-    candidates = store.filter(F.col("namespace") == F.lit(namespace))
-    return _search(spark, candidates, queries, dim)
+    candidates = store.filter(F.col("namespace") == F.lit(namespace)).withColumn("cell", F.lit(0))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return _search(candidates, queries.withColumn("cell", F.lit(0)), queries.count(), dim, tasks)
 
 
 def _cell_matrix(cells: DataFrame, dim: int) -> tuple[np.ndarray, np.ndarray]:
@@ -234,23 +199,7 @@ def _cell_matrix(cells: DataFrame, dim: int) -> tuple[np.ndarray, np.ndarray]:
 
 def assign_vector_cells(spark: SparkSession, store: DataFrame, cells: DataFrame, dim: int = DIM) -> DataFrame:
     """Each stored vector's nearest cell centre by cosine (ties to the lowest cell_id)."""
-    cell_ids, centroids = _cell_matrix(cells, dim)
-    bc = spark.sparkContext.broadcast((cell_ids, centroids))
-
-    def kernel(batches):
-        ids, mat = bc.value
-        for b in batches:
-            if b.num_rows == 0:
-                continue
-            order, scores = nearest_centroids(list_matrix(b.column("embedding"), dim), mat, 1)
-            yield pa.RecordBatch.from_arrays(
-                [b.column("namespace"), b.column("item_id"),
-                 pa.array(ids[order[:, 0]].astype(np.int32), pa.int32()),
-                 pa.array(scores[:, 0], pa.float64())],
-                names=["namespace", "item_id", "cell_id", "score"])
-
-    return store.select("namespace", "item_id", "embedding").mapInArrow(
-        kernel, "namespace string, item_id string, cell_id int, score double")
+    return with_cells(spark, store, cells, dim).select("namespace", "item_id", "cell_id", F.col("cell_score").alias("score"))
 
 
 def with_cells(spark: SparkSession, store: DataFrame, cells: DataFrame, dim: int = DIM) -> DataFrame:
@@ -285,6 +234,36 @@ def clustered_by_cell(celled: DataFrame) -> DataFrame:
     return celled.repartitionByRange("cell_id", "item_id")
 
 
+def probed_cells(queries: DataFrame, cells: DataFrame, n_probe: int, sizes: dict[int, int] | None = None,
+                 dim: int = DIM) -> DataFrame:
+    """``queries`` (query_id, k, embedding) once for each cell they probe, nearest first.
+
+    With the ``sizes`` of the cells, a query probes on until its cells hold k vectors.
+    """
+    cell_ids, centroids = _cell_matrix(cells, dim)
+    held = np.array([sizes.get(int(c), 0) for c in cell_ids]) if sizes is not None else None
+    bc = queries.sparkSession.sparkContext.broadcast((cell_ids, centroids, held))
+
+    def kernel(batches):
+        ids, mat, counts = bc.value
+        step = max(1, SCORE_BLOCK // max(len(ids), 1))
+        for b in batches:
+            for start in range(0, b.num_rows, step):
+                part = b.slice(start, step)
+                order, _ = nearest_centroids(list_matrix(part.column("embedding"), dim), mat, len(ids))
+                probes = np.broadcast_to(np.arange(len(ids)) < n_probe, order.shape)
+                if counts is not None:
+                    before = np.cumsum(counts[order], axis=1) - counts[order]
+                    probes = probes | (before < part.column("k").to_numpy()[:, None])
+                row, place = np.nonzero(probes)
+                picked = part.take(pa.array(row))
+                yield pa.RecordBatch.from_arrays([*picked.columns, pa.array(ids[order[row, place]].astype(np.int32))],
+                                                 names=["query_id", "k", "embedding", "cell"])
+
+    return queries.select("query_id", "k", "embedding").mapInArrow(
+        kernel, "query_id long, k long, embedding array<float>, cell int")
+
+
 def vector_search_bucketed(spark: SparkSession, celled_store: DataFrame, queries: DataFrame,
                            cells: DataFrame, n_probe: int = DEFAULT_PROBES,
                            namespace: str = SEARCH_NAMESPACE, dim: int = DIM,
@@ -295,13 +274,15 @@ def vector_search_bucketed(spark: SparkSession, celled_store: DataFrame, queries
 
     ``celled_store`` carries each vector's ``cell_id`` (from ``with_cells``).
     Stored partitioned by cell, only the files of cells some query probes are
-    read; within a task each vector is scored only against the queries that
-    probe its cell. Probing every cell gives exactly ``vector_search``.
+    read, and a vector meets only the queries that probe its cell. Probing every
+    cell gives exactly ``vector_search``.
     """
-    cell_ids, centroids = _cell_matrix(cells, dim)
     candidates = celled_store.filter(F.col("namespace") == F.lit(namespace))
     sizes = {r["cell_id"]: r["count"] for r in candidates.groupBy("cell_id").count().collect()} if fill else None
-    return _search(spark, candidates, queries, dim, cells=(cell_ids, centroids), n_probe=n_probe, cell_sizes=sizes)
+    probes = probed_cells(queries, cells, n_probe, sizes, dim)
+    probed = [r.cell for r in probes.select("cell").distinct().collect()]  # at most MAX_CELLS
+    vectors = candidates.filter(F.col("cell_id").isin(probed)).withColumn("cell", F.col("cell_id"))
+    return _search(vectors, probes, queries.count(), dim, CELL_PARTS)
 
 
 def probe_counts(cells: DataFrame, query_vectors: DataFrame, dim: int = DIM) -> DataFrame:
