@@ -7,7 +7,8 @@ partial sum per cell; a grouped aggregation folds the partial sums per cell
 sums. Empty cells are re-seeded with the vectors farthest from their
 centres, found with a bounded top-n. Iteration stops at a fixed point: the
 centres no longer move, so every vector is at its nearest centre and every
-centre is the unit-scaled mean of its vectors.
+centre is the unit-scaled mean of its vectors. An index that only needs good
+centres, not a fixed point, can stop after a few passes.
 """
 
 from __future__ import annotations
@@ -21,7 +22,12 @@ from pyspark.sql import functions as F
 from aisle.functions.vectors import list_matrix, nearest_centroids
 
 DEFAULT_CELLS = 64
-MAX_ITERATIONS = 200
+# Each pass brings the vectors closer to their centres, so training ends; this guards against a fault.
+MAX_ITERATIONS = 2000
+# Cells of a search index: the root of the number of vectors, so that a probe reads few of
+# them at any size, up to what is broadcast as a table of centres.
+MAX_INDEX_CELLS = 16_384
+INDEX_PASSES = 12
 # Centres that move less than this (max abs per value) count as converged.
 TOLERANCE = 1e-10
 
@@ -63,7 +69,7 @@ def _partial_sums(spark: SparkSession, vectors: DataFrame, centres: np.ndarray,
 
 
 def _farthest(spark: SparkSession, vectors: DataFrame, centres: np.ndarray, dim: int, n: int) -> np.ndarray:
-    """The ``n`` unit vectors with the lowest cosine to their nearest centre."""
+    """The ``n`` distinct unit vectors with the lowest cosine to their nearest centre."""
     bc = spark.sparkContext.broadcast(centres)
 
     def kernel(batches):
@@ -73,12 +79,12 @@ def _farthest(spark: SparkSession, vectors: DataFrame, centres: np.ndarray, dim:
             unit = _unit(list_matrix(b.column("embedding"), dim))
             score = nearest_centroids(unit, bc.value, 1)[1][:, 0]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(score, pa.float64()), pa.array(list(unit), pa.list_(pa.float64()))],
+                [pa.array(score, pa.float64()), pa.array(list(np.round(unit, 6) + 0.0), pa.list_(pa.float64()))],
                 names=["score", "unit"])
 
-    rows = (vectors.select("embedding").mapInArrow(kernel, "score double, unit array<double>")
-            .orderBy("score").limit(n).collect())
-    return np.array([r.unit for r in rows], dtype=np.float64).reshape(len(rows), dim)
+    scored = vectors.select("embedding").mapInArrow(kernel, "score double, unit array<double>")
+    rows = scored.groupBy("unit").agg(F.min("score").alias("score")).orderBy("score", "unit").limit(n)
+    return _unit(list_matrix(rows.toArrow()["unit"], dim))
 
 
 def _seeds(vectors: DataFrame, k: int, dim: int) -> np.ndarray:
@@ -89,54 +95,59 @@ def _seeds(vectors: DataFrame, k: int, dim: int) -> np.ndarray:
     the whole table de-duplicated.
     """
     ordered = vectors.select("embedding").orderBy(F.xxhash64("embedding"), "embedding")
-    seen: dict[bytes, list[float]] = {}
-    for r in ordered.limit(4 * k).collect():
-        seen.setdefault(np.round(_unit(np.array([r.embedding], dtype=np.float64)), 6).tobytes(), r.embedding)
+    seen: dict[bytes, np.ndarray] = {}
+    for unit in _unit(list_matrix(ordered.limit(4 * k).toArrow()["embedding"], dim)):
+        seen.setdefault((np.round(unit, 6) + 0.0).tobytes(), unit)
     picked = list(seen.values())
     if len(picked) < k:
         norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda t, x: t + x.cast("double") * x.cast("double")))
         directions = (vectors.select("embedding", norm.alias("norm")).groupBy(F.transform(
             "embedding", lambda x: F.round(x.cast("double") / F.greatest("norm", F.lit(1e-300)), 6) + 0.0).alias("direction"))
             .agg(F.min("embedding").alias("embedding")))
-        picked = [r.embedding for r in directions.orderBy(F.xxhash64("embedding"), "embedding").limit(k).collect()]
-    picked = picked[:k]
-    return _unit(np.array(picked, dtype=np.float64).reshape(len(picked), dim))
+        first = directions.select("embedding").orderBy(F.xxhash64("embedding"), "embedding").limit(k)
+        return _unit(list_matrix(first.toArrow()["embedding"], dim))
+    return np.array(picked[:k]).reshape(-1, dim)
+
+
+def _sums(spark: SparkSession, vectors: DataFrame, centres: np.ndarray, dim: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sum and number of the unit vectors nearest to each centre."""
+    rows = _partial_sums(spark, vectors, centres, dim).toArrow()
+    sums, sizes, cells = np.zeros_like(centres), np.zeros(len(centres), dtype=np.int64), rows["cell"].to_numpy()
+    sums[cells], sizes[cells] = list_matrix(rows["s"], dim), rows["n"].to_numpy()
+    return sums, sizes
 
 
 def train_cells(spark: SparkSession, vectors: DataFrame, k: int = DEFAULT_CELLS, dim: int = 384,
-                max_iterations: int = MAX_ITERATIONS) -> tuple[np.ndarray, np.ndarray]:
+                passes: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Spherical k-means over ``vectors`` (column ``embedding``); returns (centres, sizes).
 
     Starting centres are the first k distinct unit vectors in hash order, so
-    a run is repeatable. k shrinks to the number of distinct vectors.
+    a run is repeatable. k shrinks to the number of distinct vectors. Training
+    ends at the fixed point, or after a number of ``passes``, when the centres are
+    good but a cell may be empty.
     """
     centres = _seeds(vectors, k, dim)
-    k = len(centres)
-    if k == 0:
+    if len(centres) == 0:
         return centres, np.zeros(0, dtype=np.int64)
-    for _ in range(max_iterations):
-        rows = _partial_sums(spark, vectors, centres, dim).collect()
-        sums = np.zeros((k, dim))
-        sizes = np.zeros(k, dtype=np.int64)
-        for r in rows:
-            sums[r.cell] = np.asarray(r.s)
-            sizes[r.cell] = r.n
-        new = centres.copy()
-        filled = sizes > 0
-        new[filled] = _unit(sums[filled])
-        empty = np.nonzero(~filled)[0]
+    for _ in range(passes or MAX_ITERATIONS):
+        sums, sizes = _sums(spark, vectors, centres, dim)
+        new = np.where(sizes[:, None] > 0, _unit(sums), centres)
+        empty = np.flatnonzero(sizes == 0)
         if len(empty):
             far = _farthest(spark, vectors, centres, dim, len(empty))
             new[empty[:len(far)]] = far
-        moved = float(np.max(np.abs(new - centres)))
-        centres = new
+        moved, centres = float(np.max(np.abs(new - centres))), new
         if moved <= TOLERANCE and not len(empty):
             return centres, sizes
-    rows = _partial_sums(spark, vectors, centres, dim).collect()
-    sizes = np.zeros(k, dtype=np.int64)
-    for r in rows:
-        sizes[r.cell] = r.n
-    return centres, sizes
+    if passes is None:
+        raise RuntimeError(f"cell training has not settled after {MAX_ITERATIONS} passes")
+    return centres, _sums(spark, vectors, centres, dim)[1]
+
+
+def index_cells(spark: SparkSession, vectors: DataFrame, dim: int = 384) -> DataFrame:
+    """(cell_id, centroid) for a search index over ``vectors``: more cells the more vectors there are."""
+    k = min(MAX_INDEX_CELLS, max(1, round(vectors.count() ** 0.5)))
+    return cells_table(spark, *train_cells(spark, vectors, k, dim, INDEX_PASSES)).select("cell_id", "centroid")
 
 
 def cells_table(spark: SparkSession, centres: np.ndarray, sizes: np.ndarray) -> DataFrame:

@@ -83,18 +83,55 @@ def number_products(qualified: DataFrame) -> DataFrame:
     return number_in_source_order(qualified, "shard", "line_no", "doc_no")
 
 
-def take_numbered(qualified: DataFrame, n: int | None = DEFAULT_TAKE) -> DataFrame:
+def last_shard_needed(qualified: DataFrame, shards: DataFrame, n: int) -> str | None:
+    """The shard by whose end ``n`` qualifying rows have been seen, or a later one; None if all are needed.
+
+    Looks at the first shards only, four times as many each time, so at most about
+    four times the shards needed are read.
+    """
+    seen = 8
+    while True:
+        names = shards.orderBy("shard").limit(seen).agg(F.max("shard").alias("last"), F.count("shard").alias("n")).first()
+        if names["n"] < seen:
+            return None
+        if qualified.filter(F.col("shard") <= names["last"]).limit(n).count() == n:
+            return names["last"]
+        seen *= 4
+
+
+def take_numbered(qualified: DataFrame, n: int | None = DEFAULT_TAKE, shards: DataFrame | None = None) -> DataFrame:
     """The first ``n`` qualifying rows in source order, numbered from 1 (all when n is None).
 
-    Numbering is distributed, so the cap is a filter on ``doc_no``: no sort of
-    the whole input into one task and no driver round trip.
+    Numbering is distributed, so the cap is a filter on ``doc_no``. Given the distinct
+    ``shards`` of the source, those behind the last row wanted are not read.
     """
+    if n is not None and shards is not None:
+        last = last_shard_needed(qualified, shards, n)
+        qualified = qualified if last is None else qualified.filter(F.col("shard") <= last)
     numbered = number_products(qualified)
     if n is not None:
         numbered = numbered.filter(F.col("doc_no") <= F.lit(n))
     return numbered.select("doc_no", *FLAT_COLUMNS)
 
 
+def unsearchable_items(listings: DataFrame, locale: str = DEFAULT_LOCALE, required: list[str] = REQUIRED_FIELDS) -> DataFrame:
+    """Items of which no line has all required fields, with what their last line lacks.
+
+    One row per item and missing field; ``other_tags`` are the languages in which the
+    field is there. An item costs one row per task before the shuffle, and no texts.
+    """
+    fields = [a for a in required if a != "item_id"]
+    lacks = F.array(*[F.struct(F.lit(a).alias("field"), has_locale(a, locale).alias("present"), F.array_sort(F.array_distinct(
+        F.filter(F.coalesce(F.transform(a, lambda e: e["language_tag"]), F.array().cast("array<string>")),
+                 lambda tag: tag.isNotNull() & (tag != locale)))).alias("other_tags")) for a in fields])
+    items = (listings.filter(F.col("item_id").isNotNull())
+             .select("item_id", *LINE_KEY, has_required_fields(locale, required).alias("complete"), lacks.alias("fields"))
+             .groupBy("item_id").agg(F.max("complete").alias("complete"),
+                                     F.max_by(F.struct(*LINE_KEY, "fields"), F.struct(*LINE_KEY)).alias("last")))
+    return (items.filter(~F.col("complete")).select("item_id", "last.*").withColumn("f", F.explode("fields"))
+            .filter(~F.col("f.present")).select("item_id", "f.field", *LINE_KEY, "f.other_tags"))
+
+
 def dedupe_products(qualified: DataFrame) -> DataFrame:
     """The product table: per item_id, the qualifying line last in (shard, line_no) order.
 
@@ -151,10 +188,15 @@ def rerank_passage(products: DataFrame) -> DataFrame:
     return products.select("item_id", passage.alias("passage"))
 
 
-def embedding_text(products: DataFrame) -> DataFrame:
+def embedding_text_column(description: str = "product_description"):
     """The text a product is embedded from: name, bullet points and description."""
-    parts = [F.coalesce(F.col(c), F.lit("")) for c in ("item_name", "bullet_point", "product_description")]
-    return products.select("item_id", strip_ws(F.concat_ws(" ", *parts)).alias("text"))
+    parts = [F.coalesce(F.col(c), F.lit("")) for c in ("item_name", "bullet_point", description)]
+    return strip_ws(F.concat_ws(" ", *parts))
+
+
+def embedding_text(products: DataFrame) -> DataFrame:
+    """(item_id, text) of every product, the text being the one it is embedded from."""
+    return products.select("item_id", embedding_text_column().alias("text"))
 
 
 # Stop lists up to this size are inlined as a literal set; longer ones are

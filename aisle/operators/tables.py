@@ -5,7 +5,7 @@ A keyed table is therefore a folder of appended parts; a part replaces
 earlier rows of its keys, decided by an order column stored with the rows,
 and the current table resolves the parts on read with one ``max_by`` per
 key (partial aggregation, then one shuffle). Appending a part twice changes
-nothing, and ``compact`` folds the parts into one.
+nothing.
 """
 
 from __future__ import annotations
@@ -58,33 +58,36 @@ class KeyedTable:
             F.max_by(F.struct(*cols), F.struct(*self.order)).alias("_row"))
         return latest.select(self.key, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
-    def compact(self) -> int:
-        """Fold every part into one new part (a new folder; old parts stay until removed)."""
-        target = f"{self.path}-compacted-{uuid.uuid4().hex}"
-        return write_counted(self.current(), f"{target}/part={uuid.uuid4().hex}")
-
 
 PRODUCTS_DDL = ("doc_no BIGINT, item_id STRING, brand STRING, item_name STRING, item_keywords STRING, "
                 "bullet_point STRING, product_description STRING")
 VECTORS_DDL = "namespace STRING, item_id STRING, embedding ARRAY<FLOAT>, item_name STRING"
 
 
-def declare_index_tables(spark: SparkSession, folder: str, products_table: str, vectors_table: str,
-                         dimension: int = 384, metric: str = "cosine") -> None:
-    """Register the product and vector tables of an index folder in the session catalog.
+# Buckets of the declared tables; joins by item_id then need no shuffle of either.
+TABLE_BUCKETS = 32
+
+
+def declare_index_tables(spark: SparkSession, database: str, location: str, dimension: int = 384,
+                         metric: str = "cosine", buckets: int = TABLE_BUCKETS) -> None:
+    """Declare ``products`` and ``vectors`` in ``database``, each only if absent.
 
-    Both are created only if absent (a rerun keeps them), as Parquet tables
-    at ``<folder>/products`` and ``<folder>/vectors``; the vector table
-    records its dimension and similarity metric as table properties.
+    Both are bucketed and sorted by item_id. The vector table keeps its dimension and
+    similarity metric as table properties. ``location`` is used for a new database only.
     """
-    folder = folder.rstrip("/")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {products_table} ({PRODUCTS_DDL}) USING parquet "
-              f"LOCATION '{folder}/products'")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {vectors_table} ({VECTORS_DDL}) USING parquet "
-              f"LOCATION '{folder}/vectors' "
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    layout = f"CLUSTERED BY (item_id) SORTED BY (item_id) INTO {int(buckets)} BUCKETS"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.products ({PRODUCTS_DDL}) USING parquet {layout}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.vectors ({VECTORS_DDL}) USING parquet {layout} "
               f"TBLPROPERTIES ('dimension' = '{int(dimension)}', 'metric' = '{metric}')")
 
 
+def load_bucketed(rows: DataFrame, table: str, buckets: int = TABLE_BUCKETS) -> None:
+    """Replace the rows of a table bucketed by item_id, one file per bucket."""
+    columns = rows.sparkSession.table(table).columns
+    rows.select(*columns).repartition(buckets, "item_id").write.insertInto(table, overwrite=True)
+
+
 def table_property(spark: SparkSession, table: str, key: str) -> str | None:
     """A table property of a catalog table, or None."""
     rows = spark.sql(f"SHOW TBLPROPERTIES {table}").collect()

@@ -80,6 +80,27 @@ def corpus_stats(postings: DataFrame) -> DataFrame:
             .select("field", "term", "df", "n_docs", "avgdl"))
 
 
+def refresh_stats(stats: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """``corpus_stats`` after some postings were ``removed`` and others ``added``.
+
+    Only the terms of those postings are counted; the result equals statistics
+    computed anew from all postings.
+    """
+    signed = (removed.select("field", "term", "dl", "positions", F.lit(-1).alias("sign"))
+              .unionByName(added.select("field", "term", "dl", "positions", F.lit(1).alias("sign"))))
+    terms = signed.groupBy("field", "term").agg(F.sum("sign").alias("more"))
+    counts = (stats.select("field", "term", "df").join(terms, ["field", "term"], "full")
+              .select("field", "term", (F.coalesce("df", F.lit(0)) + F.coalesce("more", F.lit(0))).alias("df"))
+              .filter("df > 0"))
+    # A mean times its count is the whole number of tokens it came from.
+    before = stats.groupBy("field").agg(F.first("n_docs").alias("n"), F.round(F.first("avgdl") * F.first("n_docs")).alias("length"))
+    change = (signed.filter(F.element_at("positions", 1) == 0)
+              .select("field", F.col("sign").alias("n"), (F.col("sign") * F.col("dl")).cast("double").alias("length")))
+    fields = (before.unionByName(change).groupBy("field").agg(F.sum("n").alias("n_docs"), F.sum("length").alias("length"))
+              .select("field", "n_docs", (F.col("length") / F.col("n_docs")).alias("avgdl")))
+    return counts.join(F.broadcast(fields), "field").select("field", "term", "df", "n_docs", "avgdl")
+
+
 def analyze_queries(queries: DataFrame, text: str = "query") -> DataFrame:
     """One row per index token of each query: (query_id, pos, term)."""
     return (queries.select("query_id", F.posexplode(index_tokens(text)).alias("pos", "term"))

@@ -214,7 +214,12 @@ def clause_scores(clauses: DataFrame, postings: DataFrame, stats: DataFrame,
 
 def boolean_search(clauses: DataFrame, postings: DataFrame, stats: DataFrame,
                    k: int | None = TEXT_TOP_K) -> DataFrame:
-    """Structured queries of must / should / must_not clauses with field limits and boosts.
+    """The ``k`` best products of structured queries with field limits and boosts."""
+    return rank_top_k(boolean_matches(clauses, postings, stats), k).select("query_id", "item_id", "score", "rank")
+
+
+def boolean_matches(clauses: DataFrame, postings: DataFrame, stats: DataFrame) -> DataFrame:
+    """(query_id, item_id, score) of every product that a structured query matches.
 
     A product qualifies when it matches every must clause and no must_not
     clause, and at least one should clause when the query has no must
@@ -232,7 +237,6 @@ def boolean_search(clauses: DataFrame, postings: DataFrame, stats: DataFrame,
         F.count_if(F.col("occur") == "must_not").alias("must_not_hit"),
         F.count_if(F.col("occur") == "should").alias("should_hit"),
         F.sum(F.when(F.col("occur") != "must_not", F.col("score") * F.col("boost"))).alias("score"))
-    qualified = per_item.join(_side(must_needed, small), "query_id").filter(
+    return per_item.join(_side(must_needed, small), "query_id").filter(
         (F.col("must_hit") == F.col("must_needed")) & (F.col("must_not_hit") == 0)
-        & ((F.col("must_needed") > 0) | (F.col("should_hit") > 0)))
-    return rank_top_k(qualified, k).select("query_id", "item_id", "score", "rank")
+        & ((F.col("must_needed") > 0) | (F.col("should_hit") > 0))).select("query_id", "item_id", "score")

@@ -89,11 +89,11 @@ def upsert_vectors(upserts: DataFrame, dim: int = DIM) -> DataFrame:
 
 
 def stored_names(upserts: DataFrame, namespace: str = SEARCH_NAMESPACE, dim: int = DIM) -> DataFrame:
-    """(item_id, vector_name) of every stored vector of ``namespace``, without moving the vectors."""
+    """(item_id, vector_name, sent_at) of every stored vector of ``namespace``, without moving the vectors."""
     return (upserts.filter((F.col("namespace") == F.lit(namespace)) & is_valid_vector(dim))
             .groupBy(F.col("id").alias("item_id"))
-            .agg(F.max_by(F.struct(F.col("metadata.item_name").alias("name")), "write_seq").alias("w"))
-            .select("item_id", F.col("w.name").alias("vector_name")))
+            .agg(F.max_by(F.struct(F.col("metadata.item_name").alias("name"), "sent_at"), "write_seq").alias("w"))
+            .select("item_id", F.col("w.name").alias("vector_name"), "w.sent_at"))
 
 
 def search_queries_with_k(query_vectors: DataFrame, search_queries: DataFrame,

@@ -17,7 +17,7 @@ from aisle.operators import listings as L
 from aisle.operators import models as M
 from aisle.operators import text_index as TI
 from aisle.operators import vectors as V
-from aisle.operators.tables import KeyedTable, write_counted
+from aisle.operators.tables import KeyedTable, declare_index_tables, load_bucketed, table_property, write_counted
 from aisle.plans.catalog import Catalog
 from aisle.schemas import TEXT_ATTRIBUTES
 from aisle.session import new_run_dir
@@ -77,14 +77,11 @@ def write_vector_index(spark: SparkSession, products: DataFrame, path: str,
     Each vector's dimension is checked on the executors; a wrong one fails
     the write.
     """
-    texts = L.embedding_text(products)
-    vectors = M.embed_documents(texts, encoder_factory)
-    checked = vectors.withColumn(
-        "embedding", F.when(F.size("embedding") == dim, F.col("embedding"))
-        .otherwise(F.raise_error(F.lit(f"embedding without {dim} values"))))
-    records = V.vector_records(products, checked)
-    flat = records.select("namespace", "item_id", "embedding", F.col("metadata.item_name").alias("item_name"))
-    return write_counted(flat, path)
+    encoded = products.select("item_id", M.embed_column(L.embedding_text_column(), encoder_factory).alias("embedding"), "item_name")
+    checked = F.when(F.size("embedding") == dim, F.col("embedding")).otherwise(
+        F.raise_error(F.lit(f"embedding without {dim} values")))
+    return write_counted(encoded.select(F.lit(V.SEARCH_NAMESPACE).alias("namespace"), "item_id",
+                                        checked.alias("embedding"), "item_name"), path)
 
 
 def build_indexes(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -101,6 +98,21 @@ def build_indexes(spark: SparkSession, root: str, out_dir: str | None = None,
     return spark.createDataFrame([(k, int(v)) for k, v in counts.items()], "table_name string, rows long")
 
 
+def create_index_tables(spark: SparkSession, root: str, database: str = "product_search") -> DataFrame:
+    """Declare the product and vector tables of the session catalog, load both, and report what they hold."""
+    declare_index_tables(spark, database, new_run_dir(spark, "tables"))
+    cat = Catalog(spark, root)
+    products, vectors = f"{database}.products", f"{database}.vectors"
+    load_bucketed(cat.documents, products)
+    load_bucketed(cat.store, vectors)
+    fields = [c for c in spark.table(products).columns if c in TI.INDEXED_FIELDS]
+    return spark.createDataFrame(
+        [("products", fields, None, None, spark.table(products).count()),
+         ("vectors", None, int(table_property(spark, vectors, "dimension")), table_property(spark, vectors, "metric"),
+          spark.table(vectors).count())],
+        "table_name string, text_fields array<string>, dimension int, metric string, rows long")
+
+
 def build_vector_index_hashed(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The product vector index with the feature-hashing encoder; returns the written table."""
     out = out_dir or new_run_dir(spark, "build_vector_index")

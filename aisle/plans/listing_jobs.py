@@ -45,7 +45,13 @@ def require_fields(spark: SparkSession, root: str) -> DataFrame:
 
 def take_numbered(spark: SparkSession, root: str) -> DataFrame:
     """The first 19,900 qualifying lines in source order, numbered from 1."""
-    return L.take_numbered(Catalog(spark, root).qualified, L.DEFAULT_TAKE)
+    cat = Catalog(spark, root)
+    return L.take_numbered(cat.qualified, L.DEFAULT_TAKE, cat.listings.select("shard").distinct())
+
+
+def unsearchable_items(spark: SparkSession, root: str) -> DataFrame:
+    """Items left out of the product index, with the English fields they lack, so that listings can be mended."""
+    return L.unsearchable_items(Catalog(spark, root).listings)
 
 
 def dedupe_products(spark: SparkSession, root: str) -> DataFrame:

@@ -245,6 +245,30 @@ def _bucket(token: str) -> str:
     return f"('0x' || substr(md5({token}), 1, 8))::BIGINT % 384"
 
 
+def _search_from_text(products: str) -> str:
+    """Queries answered from their text alone over a product table: hashed token counts and BM25, fused."""
+    return f"""{_postings_cte(products)},\n{QUERY_TERMS_CTE},\n{_bm25_cte()},
+product_buckets AS (
+  SELECT item_id, {_bucket("token")} AS bucket, count(*) AS n FROM (
+    SELECT item_id, unnest(regexp_extract_all(lower(concat_ws(chr(32), item_name, bullet_point, product_description)),
+                                              '{INDEX_TOKEN}')) AS token FROM {products})
+  GROUP BY item_id, bucket),
+query_buckets AS (SELECT query_id, {_bucket("term")} AS bucket, count(*) AS n FROM qterms GROUP BY query_id, bucket),
+dots AS (SELECT query_id, item_id, sum(q.n * p.n) AS dot
+         FROM query_buckets q JOIN product_buckets p USING (bucket) GROUP BY query_id, item_id),
+cosines AS (
+  SELECT query_id, item_id, coalesce(dot, 0) / (q.norm * p.norm) AS score
+  FROM (SELECT query_id, sqrt(sum(n * n)) AS norm FROM query_buckets GROUP BY query_id) q
+  CROSS JOIN (SELECT item_id, sqrt(sum(n * n)) AS norm FROM product_buckets GROUP BY item_id) p
+  LEFT JOIN dots USING (query_id, item_id)),
+vec_hits AS (
+  SELECT query_id, item_id, rank FROM (
+    SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 6) DESC, item_id) AS rank FROM cosines)
+  JOIN search_queries USING (query_id) WHERE rank <= coalesce(topk, 3)),
+{RRF_CTE}
+SELECT query_id, item_id, score, rank, item_name FROM fused JOIN {products} USING (item_id)"""
+
+
 QUERIES: dict[str, str] = {
     "scan_listings": f"SELECT {LINES} FROM listings",
     "scan_listings_inferred": f"SELECT {LINES}, color, product_type, country, main_image_id FROM listings",
@@ -365,26 +389,36 @@ SELECT cell_id, probe::INTEGER AS probe, vectors, queries, vectors * queries AS
   SELECT g.cell_id, g.probe, (SELECT count(*) FROM assigned a WHERE a.cell_id = g.cell_id) AS vectors,
          (SELECT count(*) FROM places p WHERE p.cell_id = g.cell_id AND p.probe = g.probe) AS queries
   FROM grid g)""",
-    "hybrid_search_from_text": f"""WITH {PRODUCTS_CTE},\n{_postings_cte()},\n{QUERY_TERMS_CTE},\n{_bm25_cte()},
-product_buckets AS (
-  SELECT item_id, {_bucket("token")} AS bucket, count(*) AS n FROM (
-    SELECT item_id, unnest(regexp_extract_all(lower(concat_ws(chr(32), item_name, bullet_point, product_description)),
-                                              '{INDEX_TOKEN}')) AS token FROM products)
-  GROUP BY item_id, bucket),
-query_buckets AS (SELECT query_id, {_bucket("term")} AS bucket, count(*) AS n FROM qterms GROUP BY query_id, bucket),
-dots AS (SELECT query_id, item_id, sum(q.n * p.n) AS dot
-         FROM query_buckets q JOIN product_buckets p USING (bucket) GROUP BY query_id, item_id),
-cosines AS (
-  SELECT query_id, item_id, coalesce(dot, 0) / (q.norm * p.norm) AS score
-  FROM (SELECT query_id, sqrt(sum(n * n)) AS norm FROM query_buckets GROUP BY query_id) q
-  CROSS JOIN (SELECT item_id, sqrt(sum(n * n)) AS norm FROM product_buckets GROUP BY item_id) p
-  LEFT JOIN dots USING (query_id, item_id)),
-vec_hits AS (
-  SELECT query_id, item_id, rank FROM (
-    SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 6) DESC, item_id) AS rank FROM cosines)
-  JOIN search_queries USING (query_id) WHERE rank <= coalesce(topk, 3)),
-{RRF_CTE}
-SELECT query_id, item_id, score, rank, item_name FROM fused JOIN products USING (item_id)""",
+    "hybrid_search_from_text": f"WITH {PRODUCTS_CTE},\n{_search_from_text('products')}",
+    "search_stored_indexes": f"{UPDATE_CTES},\n{_search_from_text('patched')}",
+    "create_index_tables": f"""WITH {PRODUCTS_CTE}, {STORE_CTE}
+SELECT 'products' AS table_name, [{", ".join(f"'{a}'" for a in INDEXED)}] AS text_fields, NULL::INTEGER AS dimension,
+       NULL::VARCHAR AS metric, (SELECT count(*) FROM products) AS rows
+UNION ALL SELECT 'vectors', NULL, 384, 'cosine', (SELECT count(*) FROM store)""",
+    "unsearchable_items": f"""WITH {PRODUCTS_CTE},
+last_lines AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY shard DESC, line_no DESC) AS rn FROM listings)
+  WHERE rn = 1 AND item_id NOT IN (SELECT item_id FROM products))
+""" + "\nUNION ALL ".join(f"""SELECT item_id, '{a}' AS field, shard, line_no,
+  coalesce(list_sort(list_distinct(list_filter(list_transform({a}, lambda e: e.language_tag), lambda t: t <> 'en_US'))), []) AS other_tags
+FROM last_lines WHERE len({_values(a)}) = 0""" for a in ATTRS[:-1]),
+    "stale_vectors": f"""{UPDATE_CTES}, {STORE_CTE},
+sent AS (
+  SELECT item_id, any_value(sent_at) AS sent_at FROM store s JOIN vector_upserts u USING (write_seq)
+  WHERE s.namespace = 'ns1' GROUP BY item_id),
+encoded AS (
+  SELECT d.ASIN AS item_id, arg_max(d.product_description, d.seq) AS description
+  FROM decoded d JOIN (SELECT seq, any_value(ts) AS ts FROM listing_updates GROUP BY seq) USING (seq)
+  JOIN sent ON sent.item_id = d.ASIN AND ts <= sent_at
+  WHERE d.product_description IS NOT NULL GROUP BY d.ASIN),
+texts AS (
+  SELECT p.item_id, sent_at, {_strip("concat_ws(chr(32), coalesce(n.item_name, ''), coalesce(n.bullet_point, ''), "
+                                     "coalesce(n.product_description, ''))")} AS text,
+         {_strip("concat_ws(chr(32), coalesce(p.item_name, ''), coalesce(p.bullet_point, ''), "
+                 "coalesce(e.description, p.product_description, ''))")} AS old_text
+  FROM products p JOIN patched n USING (item_id) LEFT JOIN sent USING (item_id) LEFT JOIN encoded e USING (item_id))
+SELECT item_id, CASE WHEN sent_at IS NULL THEN 'no_vector' ELSE 'text_changed' END AS reason, text
+FROM texts WHERE sent_at IS NULL OR text <> old_text""",
     "refresh_postings": f"{UPDATE_CTES},\n{_postings_cte('patched', 'ppostings')}\nSELECT * FROM ppostings",
     "ingest_counts": f"""WITH {PRODUCTS_CTE}
 SELECT (SELECT count(*) FROM listings WHERE coalesce({_values('item_name')}[1], '') <> '')::BIGINT

@@ -7,8 +7,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from aisle.operators.tables import KeyedTable
-from aisle.plans import index_jobs, search_jobs
+from aisle.operators import listings as L
+from aisle.operators import text_index as TI
+from aisle.operators.tables import KeyedTable, declare_index_tables, table_property
+from aisle.plans import index_jobs, search_jobs, update_jobs
 from aisle.plans.catalog import Catalog
 from aisle.plans.index_search import StoredIndex, hybrid_search, text_search
 from conftest import data_dir
@@ -60,12 +62,35 @@ def test_shard_by_shard_appends_equal_one_append(spark, root):
                                                    .select(*one.current().columns))
 
 
-def test_declared_index_tables(spark, root):
-    from aisle.operators.tables import declare_index_tables, table_property
-    out = tempfile.mkdtemp(prefix="declared-")
-    index_jobs.build_indexes(spark, root, out_dir=out)
-    declare_index_tables(spark, out, "declared_products", "declared_vectors")
-    declare_index_tables(spark, out, "declared_products", "declared_vectors")
-    assert table_property(spark, "declared_vectors", "dimension") == "384"
-    assert table_property(spark, "declared_vectors", "metric") == "cosine"
-    assert spark.table("declared_products").count() == spark.table("declared_vectors").count() > 0
+def test_declared_tables_keep_rows_and_join_without_shuffle(spark, root):
+    first = spark_rows(index_jobs.create_index_tables(spark, root, "declared_once"))
+    declare_index_tables(spark, "declared_once", "/unused", dimension=7, metric="dot")
+    assert table_property(spark, "declared_once.vectors", "metric") == "cosine"
+    assert spark.table("declared_once.products").count() > 0
+    assert spark_rows(index_jobs.create_index_tables(spark, root, "declared_once")) == first
+    vectors = spark.table("declared_once.vectors").filter("namespace = 'ns1'")
+    joined = spark.table("declared_once.products").hint("merge").join(vectors, "item_id")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    assert joined.count() > 0
+
+
+def test_only_the_shards_that_hold_the_first_rows_are_read(spark, root):
+    cat = Catalog(spark, root)
+    rows = [(f"s{k:03d}", line, f"i{k}") for k in range(50) for line in range(1, 4)]
+    source = spark.createDataFrame(rows, "shard string, line_no long, item_id string")
+    shards = source.select("shard").distinct()
+    assert L.last_shard_needed(source, shards, 20) == "s007"
+    assert L.last_shard_needed(source, shards, 60) == "s031"
+    assert L.last_shard_needed(source, shards, 10_000) is None
+    few = L.take_numbered(cat.qualified, 7, cat.listings.select("shard").distinct())
+    assert spark_rows(few) == spark_rows(L.take_numbered(cat.qualified, 7))
+
+
+def test_refreshed_statistics_equal_a_full_count(spark, root):
+    out = tempfile.mkdtemp(prefix="refresh-")
+    postings = update_jobs.refresh_postings(spark, root, out_dir=out)
+    assert spark_rows(spark.read.parquet(f"{out}/corpus_stats")) == spark_rows(TI.corpus_stats(postings))
+    stats = TI.corpus_stats(postings)
+    assert TI.refresh_stats(stats, postings, postings.limit(0)).count() == 0
+    assert spark_rows(TI.refresh_stats(stats.limit(0), postings.limit(0), postings)) == spark_rows(stats)
