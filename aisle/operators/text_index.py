@@ -72,11 +72,20 @@ def field_stats(postings: DataFrame) -> DataFrame:
                                       F.avg(F.col("dl").cast("double")).alias("avgdl"))
 
 
-def corpus_stats(postings: DataFrame) -> DataFrame:
-    """Document frequency per (field, term), with n_docs and avgdl of the field."""
+def field_lengths(products: DataFrame, fields: list[str] = INDEXED_FIELDS) -> DataFrame:
+    """``field_stats`` straight from the products, without their postings."""
+    lengths = field_tokens(products, fields).select("field", F.size("tokens").cast("double").alias("dl")).filter("dl > 0")
+    return lengths.groupBy("field").agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl"))
+
+
+def corpus_stats(postings: DataFrame, fields: DataFrame | None = None) -> DataFrame:
+    """Document frequency per (field, term), with n_docs and avgdl of the field.
+
+    Postings of some terms only need the statistics of the ``fields`` beside them.
+    """
     df = postings.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
     # One row per indexed field: a fixed, tiny side.
-    return (df.join(F.broadcast(field_stats(postings)), "field")
+    return (df.join(F.broadcast(field_stats(postings) if fields is None else fields), "field")
             .select("field", "term", "df", "n_docs", "avgdl"))
 
 

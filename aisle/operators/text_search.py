@@ -32,6 +32,20 @@ def _side(df: DataFrame, small: bool | None) -> DataFrame:
     return F.broadcast(df) if small else df
 
 
+def _with_postings(terms: DataFrame, postings: DataFrame, small: bool | None = None) -> DataFrame:
+    """Join query-side ``terms`` (field, term, ...) with their postings.
+
+    Stop words stay in the index, so a term can hold a large share of all
+    postings: those of a term are spread by item unless the terms are few
+    enough to be sent to the postings.
+    """
+    if small is None:
+        small = row_count_at_most(terms, BROADCAST_ROW_LIMIT) is not None
+    if small:
+        return F.broadcast(terms).join(postings, ["field", "term"])
+    return salted_join(postings, terms, ["field", "term"], salt_by="item_id")
+
+
 def clauses_are_small(clauses: DataFrame, limit: int | None = None) -> bool:
     """One bounded pass proving every clause-derived table small.
 
@@ -70,12 +84,7 @@ def bm25_field_scores(terms: DataFrame, postings: DataFrame, stats: DataFrame, k
         *keys, "field", "term", "qtf", "avgdl",
         F.log(1.0 + (F.col("n_docs") - F.col("df") + 0.5) / (F.col("df") + 0.5)).alias("idf"))
     post = postings.select("field", "term", "item_id", "tf", "dl")
-    if small:
-        hits = F.broadcast(scored_terms).join(post, ["field", "term"])
-    else:
-        # Stop words stay in the index, so a term can hold a large share of
-        # all postings: salt the postings of every term by item.
-        hits = salted_join(post, scored_terms, ["field", "term"], salt_by="item_id")
+    hits = _with_postings(scored_terms, post, small)
     tf = F.col("tf").cast("double")
     norm = tf + k1 * (1.0 - b + b * F.col("dl") / F.col("avgdl"))
     contribution = F.col("qtf") * F.col("idf") * tf / norm
@@ -124,44 +133,82 @@ def _like_pattern(p: Column) -> Column:
     return F.replace(F.replace(escaped, F.lit("*"), F.lit("%")), F.lit("?"), F.lit("_"))
 
 
+#: Index terms hold letters and digits only, so these can mark their ends.
+_HEAD, _TAIL = "^", "$"
+GRAM = 3
+
+
+def _term_grams(term: Column) -> Column:
+    """All runs of up to ``GRAM`` characters of a term with its ends marked."""
+    marked = F.concat(F.lit(_HEAD), term, F.lit(_TAIL))
+    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.lit(GRAM)), lambda n: F.transform(
+        F.sequence(F.lit(1), F.length(marked) - n + 1), lambda i: marked.substr(i, n)))))
+
+
+def _pattern_gram(kind: Column, p: Column) -> Column:
+    """A gram that every match of a prefix or wildcard holds, or null if any term of some length matches."""
+    marked = F.concat(F.lit(_HEAD), p, F.when(kind == "wildcard", _TAIL).otherwise("*"))
+    runs = F.filter(F.split(marked, "[*?]"), lambda r: ~r.isin("", _HEAD, _TAIL))
+    longest = F.array_max(F.transform(runs, lambda r: F.struct(F.length(r).alias("n"), r.alias("run"))))
+    return F.substring(longest["run"], 1, GRAM)
+
+
+def _third(length: Column, i: Column) -> Column:
+    return F.floor(length * i / (FUZZY_DISTANCE + 1)).cast("int")
+
+
+def _piece_key(length: Column, i: Column, piece: Column) -> Column:
+    return F.concat_ws("|", length.cast("string"), i.cast("string"), piece)
+
+
+def _term_pieces(term: Column) -> Column:
+    """The term cut into one piece more than the edits allowed, so that one piece survives them."""
+    n = F.length(term)
+    return F.transform(F.sequence(F.lit(0), F.lit(FUZZY_DISTANCE)), lambda i: _piece_key(
+        n, i, term.substr(_third(n, i) + 1, _third(n, i + 1) - _third(n, i))))
+
+
+def _fuzzy_pieces(p: Column) -> Column:
+    """Pieces that a term within the edit distance of ``p`` can share with it, moved by that distance at most."""
+    def reach(middle: Column) -> Column:
+        return F.sequence(middle - FUZZY_DISTANCE, middle + FUZZY_DISTANCE)
+
+    def pieces(n: Column, i: Column) -> Column:
+        size = _third(n, i + 1) - _third(n, i)
+        starts = F.filter(reach(_third(n, i)), lambda at: (at >= 0) & (at + size <= F.length(p)))
+        return F.transform(starts, lambda at: _piece_key(n, i, p.substr(at + 1, size)))
+
+    lengths = F.filter(reach(F.length(p)), lambda n: n > 0)
+    return F.array_distinct(F.flatten(F.transform(lengths, lambda n: F.flatten(F.transform(
+        F.sequence(F.lit(0), F.lit(FUZZY_DISTANCE)), lambda i: pieces(n, i))))))
+
+
 def expand_terms(clauses: DataFrame, stats: DataFrame, small: bool | None = None) -> DataFrame:
     """Concrete index terms that prefix, wildcard and fuzzy clauses match, with df.
 
-    Candidate terms are found by an equi-join on a blocking key that every
-    match must share: the first character for prefixes and for wildcards
-    that start with a literal, and the term length (within the edit
-    distance) for fuzzy clauses. Only wildcards that start with '*' or '?'
-    and empty prefixes compare against a field's whole vocabulary, joined on
-    the field alone with the (size-checked) clause table broadcast.
+    Candidate terms are found by an equi-join on a key that every match must
+    share. For prefixes and wildcards it is a run of up to three characters
+    of the pattern, found anywhere in the term. For fuzzy clauses the term is
+    cut into three pieces, of which two edits leave one whole. Only patterns
+    without any literal character compare against a field's vocabulary.
     """
     c = (clauses.filter(F.col("kind").isin(PATTERN_KINDS))
          .select("query_id", "clause_id", "kind", "field", F.lower("text").alias("p")))
-    c = with_fields(c)
-    first = F.substring("p", 1, 1)
-    literal_head = (F.length("p") > 0) & ~first.isin("*", "?")
-    c = c.withColumn(
-        "_keys",
-        F.when(F.col("kind") == "fuzzy",
-               F.transform(F.sequence(F.length("p") - FUZZY_DISTANCE, F.length("p") + FUZZY_DISTANCE),
-                           lambda n: F.concat(F.lit("l"), n.cast("string"))))
-        .when(literal_head, F.array(F.concat(F.lit("c"), first))))
+    c = with_fields(c).withColumn("_like", _like_pattern(F.col("p")))
     vocab = stats.select("field", "term", "df")
-    match = (F.when(F.col("kind") == "prefix", F.col("term").startswith(F.col("p")))
-             .when(F.col("kind") == "wildcard", F.expr("term LIKE _like"))
-             .otherwise(F.levenshtein(F.col("term"), F.col("p"), FUZZY_DISTANCE).between(0, FUZZY_DISTANCE)))
-    c = c.withColumn("_like", _like_pattern(F.col("p")))
-
-    keyed = c.filter(F.col("_keys").isNotNull()).withColumn("_key", F.explode("_keys"))
-    vocab_keyed = vocab.select("*", F.explode(F.array(
-        F.concat(F.lit("c"), F.substring("term", 1, 1)),
-        F.concat(F.lit("l"), F.length("term").cast("string")))).alias("_key"))
-    blocked = _side(keyed, small).join(vocab_keyed, ["field", "_key"]).filter(match)
+    fuzzy = c.filter("kind = 'fuzzy'").withColumn("_key", F.explode(_fuzzy_pieces(F.col("p"))))
+    others = c.filter("kind <> 'fuzzy'").withColumn("_key", _pattern_gram(F.col("kind"), F.col("p")))
+    match = F.when(F.col("kind") == "prefix", F.col("term").startswith(F.col("p"))).otherwise(F.expr("term LIKE _like"))
+    near = F.levenshtein(F.col("term"), F.col("p"), FUZZY_DISTANCE).between(0, FUZZY_DISTANCE)
 
-    open_ended = c.filter(F.col("_keys").isNull())
-    scanned = _side(open_ended, small).join(vocab, ["field"]).filter(match)
+    def found(patterns: DataFrame, terms: DataFrame, on: list[str], test: Column) -> DataFrame:
+        return _side(patterns, small).join(terms, on).filter(test).select("query_id", "clause_id", "field", "term", "df")
 
-    cols = ["query_id", "clause_id", "field", "term", "df"]
-    return blocked.select(*cols).unionByName(scanned.select(*cols)).distinct()
+    by_piece = found(fuzzy, vocab.withColumn("_key", F.explode(_term_pieces(F.col("term")))), ["field", "_key"], near)
+    by_gram = found(others.filter("_key IS NOT NULL"),
+                    vocab.withColumn("_key", F.explode(_term_grams(F.col("term")))), ["field", "_key"], match)
+    open_ended = found(others.filter("_key IS NULL").drop("_key"), vocab, ["field"], match)
+    return by_piece.unionByName(by_gram).unionByName(open_ended).distinct()
 
 
 def phrase_search(clauses: DataFrame, postings: DataFrame, small: bool | None = None) -> DataFrame:
@@ -179,9 +226,7 @@ def phrase_search(clauses: DataFrame, postings: DataFrame, small: bool | None =
     post = postings.select("field", "term", "item_id", "positions")
     if small is None:
         small = row_count_at_most(terms, BROADCAST_ROW_LIMIT) is not None
-    joined = (F.broadcast(terms).join(post, ["field", "term"]) if small
-              else salted_join(post, terms, ["field", "term"], salt_by="item_id"))
-    votes = (joined
+    votes = (_with_postings(terms, post, small)
              .select("query_id", "clause_id", "item_id", "field", "i",
                      F.explode("positions").alias("pos"))
              .withColumn("start", F.col("pos") - F.col("i")))
@@ -206,7 +251,7 @@ def clause_scores(clauses: DataFrame, postings: DataFrame, stats: DataFrame,
                      .withColumn("score", F.lit(1.0)))
 
     expanded = expand_terms(clauses, stats, small).select(*keys, "field", "term")
-    pattern_scores = (expanded.join(postings.select("field", "term", "item_id"), ["field", "term"])
+    pattern_scores = (_with_postings(expanded, postings.select("field", "term", "item_id"))
                       .select(*keys, "item_id").distinct().withColumn("score", F.lit(1.0)))
     return (term_scores.unionByName(phrase_scores).unionByName(pattern_scores)
             .filter(F.col("score") > 0))

@@ -19,6 +19,7 @@ from aisle.operators import listings as L
 from aisle.operators import text_index as TI
 from aisle.operators import updates as U
 from aisle.operators import vectors as V
+from aisle.operators.common import broadcast_if_small
 from aisle.operators.tables import write_counted
 from aisle.session import new_run_dir
 from aisle.sources.listings import read_listings, read_listings_inferred
@@ -43,18 +44,22 @@ class Catalog:
         write_counted(df, path)
         return self.spark.read.parquet(path)
 
-    def text_index(self, products: DataFrame | None = None, name: str = "products",
-                   keep_products: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """(products, postings, corpus statistics), with postings written once.
+    def text_index(self) -> tuple[DataFrame, DataFrame]:
+        """(postings, corpus statistics) of the whole catalog, with the postings written once."""
+        postings = self.written("postings", TI.build_postings(self.products))
+        return postings, TI.corpus_stats(postings)
 
-        The product table is written too when the job reads it again
-        (``keep_products``); otherwise the postings are built straight from
-        its plan and the products returned are that plan.
+    def query_index(self, terms: DataFrame, products: DataFrame | None = None,
+                    name: str = "products") -> tuple[DataFrame, DataFrame, DataFrame]:
+        """(products, postings, statistics) for searches that ask for ``terms`` (column term) only.
+
+        Other terms are dropped before the postings are written; the statistics are
+        those of the whole index.
         """
-        source = products if products is not None else self.products
-        kept = self.written(name, source) if keep_products else source
-        postings = self.written(f"{name}_postings", TI.build_postings(kept))
-        return kept, postings, TI.corpus_stats(postings)
+        kept = self.written(name, self.products if products is None else products)
+        wanted = broadcast_if_small(terms.select("term").distinct())
+        postings = self.written(f"{name}_postings", TI.build_postings(kept).drop("positions").join(wanted, "term", "left_semi"))
+        return kept, postings, TI.corpus_stats(postings, TI.field_lengths(kept))
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -94,11 +99,10 @@ class Catalog:
         return TI.corpus_stats(self.postings)
 
     @cached_property
-    def stop_words(self) -> list[str]:
+    def stop_words(self) -> list[str] | DataFrame:
+        """The stop words as a list if they are few, else their table."""
         words = L.stop_word_list(self.table("stop_words"))
-        if words is None:
-            raise ValueError("stop list too large to inline; use add_stopword_free with the table")
-        return words
+        return self.table("stop_words") if words is None else words
 
     # --- updates ------------------------------------------------------------
 

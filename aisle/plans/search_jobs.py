@@ -36,20 +36,20 @@ def analyze_queries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _text_hits(cat: Catalog, products: DataFrame | None = None, k: int | None = TS.TEXT_TOP_K,
-               name: str = "products", keep_products: bool = True) -> tuple[DataFrame, DataFrame]:
+               name: str = "products") -> tuple[DataFrame, DataFrame]:
     """(products, BM25 hits) over ``products`` (the catalog's products by default)."""
-    written, postings, stats = cat.text_index(products, name, keep_products)
+    written, postings, stats = cat.query_index(TI.analyze_queries(cat.queries), products, name)
     return written, TS.rank_text_matches(cat.queries, postings, stats, k)
 
 
 def text_search(spark: SparkSession, root: str) -> DataFrame:
     """The ten best products per query by BM25."""
-    return _text_hits(Catalog(spark, root), keep_products=False)[1]
+    return _text_hits(Catalog(spark, root))[1]
 
 
 def rank_top_k(spark: SparkSession, root: str) -> DataFrame:
     """Every BM25 match of every query, ranked, no cut-off."""
-    return _text_hits(Catalog(spark, root), k=None, keep_products=False)[1]
+    return _text_hits(Catalog(spark, root), k=None)[1]
 
 
 def expand_terms(spark: SparkSession, root: str) -> DataFrame:
@@ -67,7 +67,7 @@ def phrase_search(spark: SparkSession, root: str) -> DataFrame:
 def boolean_search(spark: SparkSession, root: str) -> DataFrame:
     """The ten best products per structured query of must / should / must_not clauses."""
     cat = Catalog(spark, root)
-    _, postings, stats = cat.text_index(keep_products=False)
+    postings, stats = cat.text_index()
     return TS.boolean_search(cat.table("query_clauses"), postings, stats)
 
 
@@ -97,8 +97,8 @@ def upsert_vectors(spark: SparkSession, root: str, out_dir: str | None = None) -
 def text_search_single_field(spark: SparkSession, root: str) -> DataFrame:
     """The ten best products of each search that looks at one field only."""
     cat = Catalog(spark, root)
-    _, postings, stats = cat.text_index(keep_products=False)
     searches = cat.table("field_queries").select("search_id", "field", F.explode(TI.index_tokens("query")).alias("term"))
+    _, postings, stats = cat.query_index(searches)
     scores = TS.bm25_field_scores(searches, postings, stats, ["search_id"])
     return common.rank_top_k(scores, TS.TEXT_TOP_K, ["search_id"]).select("search_id", "item_id", "score", "rank")
 

@@ -31,7 +31,7 @@ def stream_preprocess(spark: SparkSession, root: str, out_dir: str | None = None
     cat = Catalog(spark, root)
     stream = read_update_stream(spark, table_path(root, "listing_updates"))
     write_preprocessed(stream, cat.stop_words, f"{out}/preprocessed", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/preprocessed")
+    return spark.read.parquet(f"{out}/preprocessed").drop("batch_id")
 
 
 def stream_update_products(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

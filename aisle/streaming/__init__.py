@@ -1,8 +1,7 @@
 """Structured Streaming jobs for the listing update topic."""
 
 from aisle.streaming.updates import (
-    KeyedUpdateSink, deliver_messages, preprocess_stream, stream_update_products, write_preprocessed,
+    KeyedUpdateSink, deliver_messages, stream_update_products, write_preprocessed,
 )
 
-__all__ = ["KeyedUpdateSink", "deliver_messages", "preprocess_stream", "stream_update_products",
-           "write_preprocessed"]
+__all__ = ["KeyedUpdateSink", "deliver_messages", "stream_update_products", "write_preprocessed"]

@@ -7,12 +7,14 @@ tokens, vocabulary, document frequencies, BM25 and the clause rules.
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
 import pytest
 import regex
 
+from aisle.operators import text_search as TS
 from aisle.plans import listing_jobs, search_jobs
 from conftest import data_dir
 from helpers import norm
@@ -180,3 +182,31 @@ def test_boolean_search(spark, corpus):
 
 def test_levenshtein_counts_code_points():
     assert levenshtein("ünï", "uni") == 2
+
+
+def test_expanded_terms_equal_a_scan_of_the_vocabulary(spark):
+    pick = random.Random(12)
+    terms = sorted({"".join(pick.choices("abcé1", k=pick.choice([1, 1, 2, 3, 4, 5, 6, 9]))) for _ in range(300)})
+    texts = ["", "*", "?", "??", "a", "*a", "a*", "?b?", "ab*c", "*bca*", "*é", "no?-stick", "a%_", "ab", "abcabcabc"]
+    texts += ["".join(pick.choices("abcé1*?", k=pick.randrange(1, 8))) for _ in range(60)]
+    clauses = [(n, k, kind, "brand", text) for n, text in enumerate(texts) for k, kind in enumerate(["prefix", "wildcard", "fuzzy"])]
+    stats = spark.createDataFrame([("brand", t, 1) for t in terms], "field string, term string, df long")
+    table = spark.createDataFrame(clauses, "query_id long, clause_id int, kind string, field string, text string")
+
+    def distance(a: str, b: str) -> int:
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    def fits(kind: str, text: str, term: str) -> bool:
+        if kind == "fuzzy":
+            return distance(text, term) <= 2
+        pattern = re.escape(text) if kind == "prefix" else re.escape(text).replace(r"\*", ".*").replace(r"\?", ".")
+        return re.fullmatch(pattern + (".*" if kind == "prefix" else ""), term) is not None
+
+    expected = {(n, k, t) for n, k, kind, _, text in clauses for t in terms if fits(kind, text, t)}
+    found = TS.expand_terms(table, stats).collect()
+    assert {(r.query_id, r.clause_id, r.term) for r in found} == expected and len(found) == len(expected)

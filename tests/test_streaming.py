@@ -8,6 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from aisle.operators import listings as L
+from aisle.plans import stream_jobs
 from aisle.plans.catalog import Catalog
 from aisle.plans.index_jobs import write_enriched_table
 from aisle.plans.reference_sql import QUERIES
@@ -121,3 +123,21 @@ def test_compaction_keeps_results_and_stale_replays_lose(spark, root):
     sink(batches[0], 0)
     sink.compact(cat.stop_words)
     assert spark_rows(sink.current(cat.stop_words)) == expected_products(root)
+
+
+def test_delivery_state_forgets_old_messages(spark, root):
+    work = tempfile.mkdtemp(prefix="horizon-")
+    parts = split_topic(spark, root, 4, os.path.join(work, "parts"))
+    for part in (parts[:2], parts[2:3], parts[3:]):
+        stage(part, f"{work}/topic")
+        query = deliver_messages(read_update_stream(spark, f"{work}/topic"), f"{work}/sink", f"{work}/checkpoint", "1 second")
+    held = query.lastProgress["stateOperators"][0]["numRowsTotal"]
+    messages = spark.read.parquet(f"{root}/listing_updates.parquet").select("seq").distinct().count()
+    assert held <= messages / 2 and spark.read.parquet(f"{work}/sink").count() == messages
+
+
+def test_long_stop_list_gives_the_same_texts(spark, root, monkeypatch):
+    expected = duck_rows(duck(root), QUERIES["stream_preprocess"])[1]
+    monkeypatch.setattr(L, "STOP_LIST_LIMIT", 10)
+    assert spark_rows(stream_jobs.stream_preprocess(spark, root)) == expected
+    assert spark_rows(stream_jobs.stream_update_products(spark, root)) == expected_products(root)
