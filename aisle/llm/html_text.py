@@ -7,7 +7,8 @@ second pass gives each undecided block the label of the nearest decided block.
 On pages that mark their article, blocks outside it are bad, and undecided
 blocks look for neighbours inside it only. Share links, adverts and the like within a
 line are left out, and the rest of the line stays one block. A class, id or role that
-speaks of boilerplate is overruled if the element holds nearly all the page's prose.
+speaks of boilerplate is overruled if the element holds nearly all the page's prose. On a
+page in a language whose stop words are not known, length and links alone decide.
 
 Rows: null or empty html gives empty text. Markup that is cut off, unclosed or
 wrongly nested is read as far as it goes. All columns are kept;
@@ -56,6 +57,11 @@ area articles bar body box buttons container content form icons inner item items
 stories text wrap wrapper
 """.split())
 
+#: Words that mark such text at the end of a name too, as in reader-comments, unless one of
+#: ``NEGATIONS`` comes before.
+LAST_WORDS = frozenset("advert adverts breadcrumbs comments menu nav navbar navigation replies sidebar".split())
+NEGATIONS = frozenset("has hide no show with without".split())
+
 #: Elements that such names never mark.
 CONTENT_TAGS = frozenset("html body main article".split())
 
@@ -78,7 +84,7 @@ MOST_PROSE = 0.9
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)"""
     r"""|<(?P<raw>script|style|textarea|title)\b.*?(?:</(?P=raw)\s*>|\Z)"""
-    r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^"'>]|"[^"]*"|'[^']*')*+)>"""
+    r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>"""
     r"""|<[a-z/!?][^>]*(?:>|\Z)""", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = "(?:" + "|".join(sorted(BOILERPLATE_NAMES)) + ")"
@@ -114,7 +120,13 @@ class Block:
 def _has_boilerplate_name(tag: str, attributes: str) -> bool:
     if tag in CONTENT_TAGS or not attributes:
         return False
-    return any(_NAME.fullmatch(name) for m in _NAMES.findall(attributes) for name in "".join(m).lower().split())
+    return any(_NAME.fullmatch(name) or _ends_as_boilerplate(name)
+               for m in _NAMES.findall(attributes) for name in "".join(m).lower().split())
+
+
+def _ends_as_boilerplate(name: str) -> bool:
+    words = re.split("[-_]+", name)
+    return words[-1] in LAST_WORDS and NEGATIONS.isdisjoint(words)
 
 
 def blocks(html: str) -> list[Block]:
@@ -181,16 +193,21 @@ def blocks(html: str) -> list[Block]:
     return out
 
 
+def _knows_language(found: list[Block]) -> bool:
+    """Whether any long block of text has its share of stop words; if none has, they say nothing about the page."""
+    return any(len(b.text) >= LONG_BLOCK and b.link_chars <= MANY_LINKS * len(b.text) and _is_dense(b.text) for b in found)
+
+
 def _is_dense(text: str) -> bool:
     words = text.lower().split()
     return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= STOP_WORD_DENSITY * len(words)
 
 
-def _judge_names(found: list[Block]) -> None:
+def _judge_names(found: list[Block], known: bool) -> None:
     """Mark blocks in elements with boilerplate names, except in one that holds nearly all prose."""
     def prose(block: Block) -> bool:
         return (not block.boilerplate and len(block.text) >= LONG_BLOCK
-                and block.link_chars <= MANY_LINKS * len(block.text) and _is_dense(block.text))
+                and block.link_chars <= MANY_LINKS * len(block.text) and (not known or _is_dense(block.text)))
 
     sizes: dict[Named, list[int]] = {}
     for block in found:
@@ -208,7 +225,7 @@ def _judge_names(found: list[Block]) -> None:
         block.boilerplate |= block.named is not None and block.named not in overruled
 
 
-def _first_pass(block: Block, marked: bool) -> bool | None:
+def _first_pass(block: Block, marked: bool, known: bool) -> bool | None:
     """Good, bad or, where the block alone doesn't tell, None."""
     if block.boilerplate or (marked and not block.in_article):
         return False
@@ -216,17 +233,18 @@ def _first_pass(block: Block, marked: bool) -> bool | None:
         return False
     if len(block.text) < LONG_BLOCK:
         return None
-    return True if _is_dense(block.text) else None if marked else False
+    return True if not known or _is_dense(block.text) else None if marked else False
 
 
 def main_text(html: str) -> str:
     """The page's article, one line per block."""
     found = blocks(html)
-    _judge_names(found)
+    known = _knows_language(found)
+    _judge_names(found, known)
     marked = any(b.in_article and not b.boilerplate for b in found)
     if marked:
         found = [b for b in found if b.in_article and not b.boilerplate]
-    labels = [_first_pass(b, marked) for b in found]
+    labels = [_first_pass(b, marked, known) for b in found]
     decided = [i for i, label in enumerate(labels) if label is not None]
     kept, k = [], 0
     for i, block in enumerate(found):
