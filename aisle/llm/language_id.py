@@ -3,8 +3,10 @@
 A suffix automaton holds every substring of a language's reference text. A text
 is parsed from left to right into the longest phrases the reference holds. Each
 phrase costs the bits that point into the reference, and the language whose
-phrases cost least wins. Texts are parsed whole, in blocks of ``BLOCK``
-characters that all advance together as NumPy arrays.
+phrases cost least wins. Texts are parsed whole. To advance together as NumPy
+arrays, blocks of ``BLOCK`` characters are first parsed each on its own; then each
+block starts again from where the one before ended, until it falls in step with its
+first parse. That is after a few characters, and gives the phrases of one parse of all.
 
 Only letters count: texts are lower-cased and other characters become one space.
 
@@ -26,11 +28,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aisle.llm.rows import put_back, schema_with, set_aside, text_slices
+from aisle.operators.common import broadcast_if_small
 
-#: The references: so many documents a language, characters of each, and characters in all.
-REFERENCE_DOCS = 40
-REFERENCE_DOC_CHARS = 2_000
-REFERENCE_CHARS = 24_000
+#: The references: so many whole documents a language. Those within these lengths come first.
+REFERENCE_DOCS = 12
+USUAL_CHARS = (400, 4_000)
 
 #: Letters told apart; rarer ones share one code.
 ALPHABET = 46
@@ -96,20 +98,48 @@ class LanguageModel:
             blocks[end - n:end].reshape(-1)[:len(codes)] = codes
         lengths = (blocks >= 0).sum(axis=1)
         order = np.argsort(-lengths, kind="stable")
-        columns, lengths = np.ascontiguousarray(blocks[order].T), lengths[order]
+        columns, ordered = np.ascontiguousarray(blocks[order].T), lengths[order]
         phrases = np.zeros((len(self.languages), len(order)), dtype=np.int64)
         state = np.repeat(self.roots[:, None], len(order), axis=1)
         for k in range(BLOCK):
-            live = int(np.searchsorted(-lengths, -k, side="left"))  # blocks longer than k come first
+            live = int(np.searchsorted(-ordered, -k, side="left"))  # blocks longer than k come first
             if not live:
                 break
             step = self.moves[state[:, :live] + columns[k, :live]]
             phrases[:, :live] += step >= _PHRASE_START
             state[:, :live] = step & (_PHRASE_START - 1)
+        place = np.argsort(order)
+        phrases, ends = phrases[:, place], state[:, place]
+        self._join_blocks(blocks, lengths, np.cumsum(sizes) - sizes, phrases, ends)
         total = np.zeros((len(batch), len(self.languages)))
-        np.add.at(total, np.repeat(np.arange(len(batch)), sizes)[order], phrases.T)
+        np.add.at(total, np.repeat(np.arange(len(batch)), sizes), phrases.T)
         return total * self.phrase_bits
 
+    def _join_blocks(self, blocks: np.ndarray, lengths: np.ndarray, firsts: np.ndarray, phrases: np.ndarray, ends: np.ndarray) -> None:
+        """Correct ``phrases`` and ``ends`` of blocks parsed on their own to those of whole texts."""
+        begins = np.repeat(self.roots[:, None], len(blocks), axis=1)
+        follows = np.ones(len(blocks), dtype=bool)
+        follows[firsts[firsts < len(blocks)]] = False
+        while True:
+            wanted = np.where(follows, np.roll(ends, 1, axis=1), begins)
+            language, block = np.nonzero(wanted != begins)
+            if not len(block):
+                return
+            old, new = begins[language, block], wanted[language, block]
+            begins[language, block] = new
+            for k in range(BLOCK):
+                over = lengths[block] <= k  # never in step: the next block has to start anew too
+                ends[language[over], block[over]] = new[over]
+                apart = ~over & (old != new)
+                language, block, old, new = language[apart], block[apart], old[apart], new[apart]
+                if not len(block):
+                    break
+                old, new = (self.moves[x + blocks[block, k]] for x in (old, new))
+                phrases[language, block] += (new >= _PHRASE_START).astype(np.int64) - (old >= _PHRASE_START)
+                old, new = old & (_PHRASE_START - 1), new & (_PHRASE_START - 1)
+            else:
+                ends[language, block] = new
+
     def predict(self, text: str | None) -> tuple[str, float]:
         return self.predict_all([text])[0]
 
@@ -148,32 +178,32 @@ def build_model(references: dict[str, str]) -> LanguageModel:
         roots.append(start + between * width)
         start += table.size
     if start >= _PHRASE_START:
-        raise ValueError("the references are too large: lower reference_chars")
+        raise ValueError("the references are too large: take fewer documents")
     model.moves = np.concatenate(tables) if tables else model.moves
     model.roots = np.array(roots, dtype=np.int64)
     model.phrase_bits = np.log2([max(len(model.encode(references[x])), 2) for x in model.languages])
     return model
 
 
-def train_language_model(labelled: DataFrame, docs_per_language: int = REFERENCE_DOCS,
-                         doc_chars: int = REFERENCE_DOC_CHARS, chars: int = REFERENCE_CHARS) -> LanguageModel:
-    """Learn from (doc_id, text, lang): a hashed choice of documents, as many for each language."""
-    usable = labelled.filter("lang is not null and text is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (usable.select("lang", "doc_id").withColumn("rank", F.row_number().over(order))
-              .filter(F.col("rank") <= docs_per_language).select("lang", "doc_id").distinct())
-    rows = (usable.join(chosen, ["lang", "doc_id"]).select("lang", "doc_id", F.substring("text", 1, doc_chars).alias("text"))
-            .collect())
-    references: dict[str, str] = {}
-    for row in sorted(rows, key=lambda r: (r["lang"], r["doc_id"], r["text"])):
-        references[row["lang"]] = (references.get(row["lang"], "") + " " + row["text"])[:chars]
-    return build_model(references)
+def train_language_model(labelled: DataFrame, docs_per_language: int = REFERENCE_DOCS) -> LanguageModel:
+    """Learn from (doc_id, text, lang): a hashed choice of whole documents, as many for each language."""
+    usable = labelled.filter("lang is not null and text is not null").select(
+        "lang", "doc_id", "text", F.xxhash64("text").alias("hash"))
+    order = Window.partitionBy("lang").orderBy(~F.col("chars").between(*USUAL_CHARS), F.xxhash64("doc_id"), "doc_id", "hash")
+    chosen = (usable.select("lang", "doc_id", "hash", F.length("text").alias("chars")).withColumn("rank", F.row_number().over(order))
+              .filter(F.col("rank") <= docs_per_language).select("lang", "hash").distinct())
+    # At most so many short rows a language: the texts need not move to meet them.
+    rows = usable.join(broadcast_if_small(chosen), ["lang", "hash"]).select("lang", "text").distinct().collect()
+    references: dict[str, list[str]] = {}
+    for row in sorted(rows):
+        references.setdefault(row["lang"], []).append(row["text"])
+    return build_model({lang: " ".join(found) for lang, found in references.items()})
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``."""
     docs = set_aside(docs, "text")
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))  # at most reference_chars a language
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))  # a few documents a language
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = LanguageModel(**shared.value)

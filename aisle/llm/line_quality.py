@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from aisle.llm.rows import put_back, schema_with, set_aside, text_slices, texts
 from aisle.llm.words import run_hashes, split_words
 
-#: Labelled documents to learn from, and characters and lines read of each.
-TRAIN_DOCS = 2_500
-TRAIN_CHARS = 8_000
-TRAIN_LINES = 40
+#: Labelled documents to learn from. They are read whole; longer ones than this many
+#: characters are taken only where there are too few others.
+TRAIN_DOCS = 1_500
+USUAL_CHARS = 20_000
 TRAIN_SLICE = 100
 
 #: Steps and strength of the penalty on weights of the training.
@@ -158,7 +158,7 @@ def fit_model(batch: list[bytes], labels: np.ndarray, steps: int = STEPS, penalt
     if not len(batch) or labels.min() == labels.max():
         width = line_features([b""])[0].shape[1]
         return LineModel(np.zeros(width), np.ones(width), np.zeros(width + 1), np.zeros((2, 2)), 0.0, float(_logit(share)))
-    parts = [line_features([b"\n".join(text.split(b"\n")[:TRAIN_LINES]) for text in batch[k:k + TRAIN_SLICE]])
+    parts = [line_features(batch[k:k + TRAIN_SLICE])
              for k in range(0, len(batch), TRAIN_SLICE)]  # in slices, to keep the driver's memory small
     features, size = (np.concatenate([part[k] for part in parts]) for k in range(2))
     first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(part[2]) for part in parts]))])
@@ -166,7 +166,6 @@ def fit_model(batch: list[bytes], labels: np.ndarray, steps: int = STEPS, penalt
     inputs = np.concatenate([(features - mean) / scale, np.ones((len(features), 1))], axis=1)
     counts = np.diff(first)
     line_label = np.repeat(labels, counts).astype(np.float64)
-    # Documents count alike, however many lines they have, and so do both labels.
     weights, ties = np.zeros(inputs.shape[1]), np.zeros((2, 2))
     seen = np.zeros((2, 2))
     np.add.at(seen, (labels, labels), counts - 1)
@@ -194,14 +193,13 @@ def fit_model(batch: list[bytes], labels: np.ndarray, steps: int = STEPS, penalt
     return model
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS,
-                        train_chars: int = TRAIN_CHARS) -> LineModel:
+def train_quality_model(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS) -> LineModel:
     """Learn from a hashed choice of ``train_docs`` documents that ``labels`` (doc_id, quality) covers."""
     usable = labels.filter("doc_id is not null and quality in (0, 1)").select("doc_id", "quality")
-    covered = docs.select("doc_id").join(usable, "doc_id").distinct()
-    chosen = covered.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(train_docs)
-    rows = (docs.select("doc_id", F.substring("text", 1, train_chars).alias("text"))
-            .join(F.broadcast(chosen), "doc_id").collect())
+    long = F.coalesce(F.length("text"), F.lit(0)) > USUAL_CHARS
+    covered = docs.select("doc_id", long.alias("long")).join(usable, "doc_id").distinct()
+    chosen = covered.orderBy("long", F.xxhash64("doc_id"), "doc_id", "quality").limit(train_docs)
+    rows = docs.select("doc_id", "text", long.alias("long")).join(F.broadcast(chosen), ["doc_id", "long"]).collect()
     rows.sort(key=lambda r: (r["doc_id"], r["quality"], r["text"] or ""))
     return fit_model([(r["text"] or "").encode() for r in rows], np.array([r["quality"] for r in rows], dtype=np.int64))
 

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -172,6 +173,61 @@ def test_page_text_survives_names_that_only_mention_boilerplate():
     assert html_text.main_text(f"<div><p>{story}</p></div>{comments}") == story
 
 
+def test_page_text_reads_quotes_only_as_values():
+    story = "It was the best of the times and it was the worst of all the times, as we know it is now."
+    page = f"<p data-x=it's>{story}</p><p title='a > b' id = \"x>\">{story}</p><p don't>It's {story}</p>"
+    assert html_text.main_text(page) == f"{story}\n{story}\nIt's {story}"
+
+
+def test_page_text_leaves_out_comments_by_the_last_word_of_a_name():
+    story = "It was the best of the times and it was the worst of all the times, as we know it is now."
+    for name in ("post-comments", "user_comments", "reader-comments", "left-sidebar"):
+        assert html_text.main_text(f"<div><p>{story}</p></div><div class='{name}'><p>{story}</p></div>") == story
+
+
+def test_page_text_in_a_language_without_known_stop_words():
+    russian = "Все счастливые семьи похожи друг на друга, каждая несчастливая семья несчастлива по-своему."
+    polish = "Wszystkie szczęśliwe rodziny są podobne, każda nieszczęśliwa rodzina jest nieszczęśliwa inaczej."
+    for story in (russian, polish):
+        menu = "<div>" + "<a href=x>Strona główna i inne strony</a> " * 5 + "</div>"
+        assert html_text.main_text(f"{menu}<div><h1>T</h1><p>{story}</p><p>{story}</p></div><footer>{story}</footer>") == (
+            f"T\n{story}\n{story}")
+
+
+@pytest.mark.parametrize("size", [0, 1, 255, 256, 257, 5000])
+def test_long_texts_are_parsed_as_one(size):
+    pick = random.Random(size)
+    references = {"aa": "".join(pick.choices("abc ", k=900)), "bb": "abcabc" * 50 + "ab d", "cc": "a" * 700}
+    model = language_id.build_model(references)
+    batch = ["".join(pick.choices("abcdx ", [9, 9, 9, 1, 0.2, 2], k=size)), "a" * size, "abc" * (size // 3), "x"]
+    encoded = [model.encode(text) for text in batch]
+    for text, bits in zip(encoded, model.costs(encoded) / model.phrase_bits):
+        for name, found in zip(model.languages, bits):
+            known, phrases, at = model.encode(references[name]).tobytes(), 0, 0
+            while at < len(text):
+                end = at + 1
+                while end < len(text) and any(not k % 2 for k in [known.find(text[at:end + 1].tobytes())] if k >= 0):
+                    end += 1
+                phrases, at = phrases + 1, end
+            assert round(found) == phrases
+
+
+def test_held_out_documents_are_judged_right(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    docs = {r.doc_id: r for r in spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "lang").collect()}
+    labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{root}/labels.parquet").collect()}
+    crc = {i: zlib.crc32(str(i).encode()) for i in docs}
+    found = queries.languages(spark, root).collect()
+    assert {r.doc_id: r.held_out for r in found} == {i: c % 4 == 2 for i, c in crc.items()}
+    right = [r.lang_pred == docs[r.doc_id].lang for r in found if r.held_out and r.lang_pred != "und"]
+    assert np.mean(right) > 0.98 and len(right) > 100
+    found = queries.quality_scores(spark, root).collect()
+    assert {r.doc_id: r.held_out for r in found} == {i: c % 5 == 0 for i, c in crc.items()}
+    assert all(r.predicted == (r.score >= 0.3) and 0 <= r.score <= 1 for r in found)
+    right = [r.predicted == labels[r.doc_id] for r in found if r.held_out and r.doc_id in labels]
+    assert np.mean(right) > 0.95 and len(right) > 40
+
+
 def test_cross_parsing_counts_longest_phrases():
     model = language_id.build_model({"aa": "abcabcabd", "bb": "xyzzyxyzx"})
     text = "abcabdxyzabc"
