@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aisle.llm import (collocations, html_text, language_id, line_dedup, line_quality, packing, paragraph_sketch, simhash,
+from aisle.llm import (collocations, html_text, language_id, line_dedup, line_quality, packing, simhash,
                        substring_dedup, url_rules)
 from aisle.llm import quality_rules as rules
 from aisle.llm import sampled_segmentation as segmentation
@@ -76,20 +76,6 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
-def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of every document and of an edit that ends in the next document's opening.
-
-    The edit replaces the last half of the text by as much of the next document.
-    """
-    half = F.floor(F.length("text") / 2).cast("int")
-    versions = paragraph_sketch.with_next_text(read_table(spark, root, "documents")).withColumn(
-        "edited", F.concat(F.substring("text", F.lit(1), F.length("text") - half),
-                           F.substring("next_text", F.lit(1), half)))
-    versions = versions.withColumns({"n_chars": F.length("text").cast("long"), "edited_sha256": F.sha2("edited", 256)})
-    return paragraph_sketch.compare_versions(versions, {"edited": "near_edited", "next_text": "near_next"}).select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next")
-
-
 def sampled_segmentations(spark: SparkSession, root: str) -> DataFrame:
     """Distinct subword encodings of every document, drawn for subword regularisation, and a digest of each one decoded."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

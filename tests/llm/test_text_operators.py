@@ -13,6 +13,8 @@ import numpy as np
 import pytest
 import xxhash
 
+from pyspark.sql import functions as F
+
 from aisle.llm import (html_text, language_id, line_dedup, line_quality, packing, paragraph_sketch, quality_rules, queries,
                        sampled_segmentation, simhash, substring_dedup)
 from aisle.session import new_run_dir
@@ -292,8 +294,40 @@ def test_paragraph_likeness_is_exact(spark):
     assert found == pytest.approx({n: 1 - len(set(a) ^ set(b)) / max(len(a) + len(b), 1) for n, _, a, b in sets})
 
 
-def test_next_text_follows_ids(spark, empty):
-    ids = [1, 5, 2047, 2048, 9000, 9001, 70_000]
+def test_fingerprints_give_back_the_digests_that_differ(spark):
+    pick = random.Random(2)
+    pool = [pick.randrange(-(1 << 63), 1 << 63) for _ in range(900)]
+    pairs = [(pool[:n], pool[k:n + more]) for n in (0, 3, 40, 600) for k, more in ((0, 0), (1, 0), (0, 2), (2, 1), (n, 250))]
+    table = spark.createDataFrame([(i, 0, a, b) for i, (a, b) in enumerate(pairs)],
+                                  "row long, pair int, left array<long>, right array<long>")
+    for row in paragraph_sketch.likeness(table).collect():
+        a, b = map(set, pairs[row.row])
+        assert (set(row.only_left), set(row.only_right)) == (a - b, b - a)
+        assert len(row.only_left) + len(row.only_right) == len(a ^ b)
+    # The stored fingerprints alone are enough for a few differences.
+    small = paragraph_sketch.peel(paragraph_sketch.fingerprint_cells(table), 0).filter("solved").collect()
+    assert {r.row for r in small} >= {2, 6, 7, 11, 12, 16, 17}
+    assert all(set(r.only_left) == set(pairs[r.row][0]) - set(pairs[r.row][1]) for r in small)
+
+
+def test_versions_are_compared_by_paragraph(spark):
+    texts = ["One. Two. Three.", "One. Two. Four.\nFive", "", None, "One. One. Two. Three."]
+    table = spark.createDataFrame([(i, a, b, "x") for i, a in enumerate(texts) for b in texts], "n int, text string, other string, near string")
+    prints, digest = {}, {p: xxhash.xxh64_intdigest(p.encode(), 42) for p in ("One.", "Two.", "Three.", "Four.", "Five")}
+    rows = paragraph_sketch.compare_versions(table.withColumn("b", F.col("other")), {"other": "near"}, with_digests=True).collect()
+    assert len(rows) == len(texts) ** 2
+    for r in rows:
+        a, b = ({x for x in re.split(r"\n|(?<=[.!?]) ", t or "") if x} for t in (texts[r.n], r.b))
+        assert r.near == pytest.approx(1 - len(a ^ b) / max(len(a) + len(b), 1))
+        assert {x % 2**64 for x in r.near_only_left} == {digest[x] for x in a - b}
+        prints.setdefault(frozenset(a), set()).add(r.fingerprint)
+        prints.setdefault(frozenset(b), set()).add(r.other_fingerprint)
+    assert all(len(x) == 1 for x in prints.values()) and len(set().union(*prints.values())) == len(prints)
+
+
+@pytest.mark.parametrize("ids", [[1, 5, 2047, 2048, 9000, 9001, 70_000], [-(1 << 40), 3, 1 << 50, 1 << 60],
+                                 [k * 1_000_003 for k in range(3000)], [*range(2500), 1 << 62]])
+def test_next_text_follows_ids(spark, empty, ids):
     table = spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id long, text string").repartition(3)
     found = {r.doc_id: r.next_text for r in paragraph_sketch.with_next_text(table).collect()}
     assert found == {a: f"t{b}" for a, b in zip(ids, ids[1:] + ids[:1])}
