@@ -165,7 +165,8 @@ def _search(vectors: DataFrame, queries: DataFrame, n_queries: int, dim: int, pa
         F.raise_error(F.concat(F.lit(f"no {dim} values in the vector of query "), "query_id")))
     asked = (queries.withColumn("embedding", embedding).filter((F.col("k") > 0) & F.exists("embedding", lambda x: x != 0))
              .select("cell", hashed("query_id", blocks).alias("block"), each(parts).alias("part"),
-                     F.lit(False).alias("stored"), "query_id", "k", "embedding"))
+                     F.lit(False).alias("stored"), F.col("query_id").cast("long").alias("query_id"),
+                     F.col("k").cast("long").alias("k"), "embedding"))
     held = vectors.select("cell", each(blocks).alias("block"), hashed("item_id", parts).alias("part"),
                           F.lit(True).alias("stored"), "item_id", "item_name", "embedding")
     unit = (F.col("cell").cast("long") * blocks + F.col("block")) * parts + F.col("part")
@@ -260,7 +261,7 @@ def probed_cells(queries: DataFrame, cells: DataFrame, n_probe: int, sizes: dict
                 yield pa.RecordBatch.from_arrays([*picked.columns, pa.array(ids[order[row, place]].astype(np.int32))],
                                                  names=["query_id", "k", "embedding", "cell"])
 
-    return queries.select("query_id", "k", "embedding").mapInArrow(
+    return queries.select(F.col("query_id").cast("long"), F.col("k").cast("long"), "embedding").mapInArrow(
         kernel, "query_id long, k long, embedding array<float>, cell int")
 
 
