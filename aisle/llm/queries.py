@@ -82,7 +82,7 @@ def sampled_segmentations(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     drawn = segmentation.sample_segmentations(docs, ["doc_id"], model_file).drop("text")
     return segmentation.decode_segmentations(drawn, model_file).select(
-        "doc_id", "draw", "ids", "log_chance", "inclusion", F.sha2("decoded", 256).alias("decoded_sha256"))
+        "doc_id", "draw", "ids", "log_chance", "inclusion", "log_inclusion", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:

@@ -274,9 +274,50 @@ def test_sampled_segmentations_are_distinct_and_decode(spark):
     assert all(r.decoded == (r.text or "") and 0 < r.inclusion <= 1 for r in found)
     assert len({(r.n, tuple(r.ids)) for r in found}) == len(found)
     assert Counter(r.n for r in found)[0] == 3
-    lattice = sampled_segmentation.Lattice(path)
-    total = sum(np.exp(chance) / score for seed in range(3000) for _, chance, score in lattice.sample("cat", 2, seed))
-    assert total / 3000 == pytest.approx(1, abs=0.02)  # weighted samples add up to all chances
+
+
+def all_segmentations(lattice, text: str) -> dict[tuple, float]:
+    """Every way to spell ``text`` in pieces, with its chance."""
+    marked, weights = lattice.marked(text), {(): 0.0}
+    ways = {0: weights}
+    for at in range(len(marked)):
+        for ids, weight in ways.get(at, {}).items():
+            for end in range(at + 1, len(marked) + 1):
+                if piece := lattice.weights.get(marked[at:end]):
+                    ways.setdefault(end, {})[*ids, piece[0]] = weight + piece[1]
+    chances = {ids: np.exp(weight) for ids, weight in ways[len(marked)].items()}
+    return {ids: chance / sum(chances.values()) for ids, chance in chances.items()}
+
+
+def test_segmentations_are_drawn_by_their_chances():
+    lattice = sampled_segmentation.Lattice(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), sharpness=0.3)
+    chances, n = all_segmentations(lattice, "a cat"), 60_000
+    drawn = [Counter(), Counter(), Counter()]
+    weighted = Counter()
+    for draw, (_, ids, log_chance, score) in enumerate(lattice.sample(["a cat"] * n, 3, list(range(n)))):
+        for way, chance, weight in zip(map(tuple, ids.to_pylist()), np.exp(log_chance), np.exp(-score)):
+            assert chance == pytest.approx(chances[way])
+            drawn[draw][way] += 1 / n
+            weighted[way] += weight / n
+    for way, chance in chances.items():
+        second = sum(c * chance / (1 - c) for other, c in chances.items() if other != way)
+        third = sum(a * b / (1 - a) * chance / (1 - a - b) for x, a in chances.items() for y, b in chances.items()
+                    if len({x, y, way}) == 3)
+        assert [d[way] for d in drawn] == pytest.approx([chance, second, third], abs=0.01)
+    # Weighted by their inclusion scores, samples count every segmentation once. Rare ones are drawn too seldom to tell.
+    assert all(weighted[way] == pytest.approx(1, abs=0.1) for way, chance in chances.items() if chance > 0.01)
+    assert sum(chance * weighted[way] for way, chance in chances.items()) == pytest.approx(1, abs=0.01)
+
+
+def test_short_and_repeated_texts_give_all_their_segmentations():
+    lattice = sampled_segmentation.Lattice(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = ["cat", "", "\n", "cat"]
+    draws = list(lattice.sample(texts, 50, [5, 6, 7, 5]))
+    found = [[tuple(ids) for going, rows, *_ in draws for t, ids in zip(going, rows.to_pylist()) if t == n] for n in range(4)]
+    assert found[0] == found[3] and len(found[0]) == len(set(found[0]))
+    assert set(found[0]) == set(all_segmentations(lattice, "cat"))
+    assert found[1] == [()] and all(lattice.processor.decode(list(ids)) == "\n" for ids in found[2])
+    assert all((score == 0).all() for *_, score in draws)
 
 
 def test_sampled_segmentations_of_documents_decode_to_their_texts(spark, tmp_path):
