@@ -49,7 +49,8 @@ def _word_runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     kind = np.concatenate([[_BREAK], _KIND[np.frombuffer(data, np.uint8)], [_BREAK]])
     edges = np.diff((kind == _WORD).astype(np.int8))
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    return starts, ends, np.searchsorted(np.flatnonzero(kind == _BREAK), starts)
+    # The break in front lies at 1 more in ``kind``: a word that follows its break at once still starts a new piece.
+    return starts, ends, np.searchsorted(np.flatnonzero(kind == _BREAK), starts, side="right")
 
 
 def _count(size: int, frequent: np.ndarray | None):

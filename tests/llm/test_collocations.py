@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from aisle.llm.collocations import score_phrases, top_phrases
+from aisle.llm.collocations import count_sequences, score_phrases, top_phrases
 
 SCHEMA = "doc_id long, text string, lang string, `count` string, phrase int"
 
@@ -53,6 +53,12 @@ def test_phrases_equal_plain_counts(spark):
     assert top_phrases(docs.limit(0)).count() == 0
 
 
+def test_marks_without_blanks_end_a_piece(spark):
+    docs = spark.createDataFrame([(1, "red car,red car\nred car;new", "en", "x", 1)], SCHEMA)
+    found = {(r.phrase, r["count"]) for r in count_sequences(docs, min_count=1).collect()}
+    assert found == {("", 7), ("red", 3), ("car", 3), ("new", 1), ("red car", 3)}
+
+
 def test_scores_of_very_large_counts_are_exact(spark):
     many = 3 * 10**15
     counted = spark.createDataFrame([("en", "", 9 * many), ("en", "a", many + 1), ("en", "b", many), ("en", "a b", many - 1)],
