@@ -17,12 +17,15 @@ from aisle.operators.common import (
     BROADCAST_ROW_LIMIT, broadcast_if_small, rank_all, rank_top_k, row_count_at_most, salted_join,
 )
 from aisle.operators.text_index import INDEXED_FIELDS, analyze_queries
+from aisle.operators.text_units import best_matches
 
 # BM25 parameters (Robertson and Zaragoza's defaults).
 K1 = 1.2
 B = 0.75
 # Results per query of the full-text search.
 TEXT_TOP_K = 10
+# Matches that a search with a cut-off joins as rows; more are scored in units.
+MATCH_ROW_LIMIT = 10_000_000
 
 
 def _side(df: DataFrame, small: bool | None) -> DataFrame:
@@ -64,15 +67,8 @@ def with_fields(df: DataFrame, field: str = "field", fields: list[str] = INDEXED
     return df.withColumn(field, F.explode(allowed))
 
 
-def bm25_field_scores(terms: DataFrame, postings: DataFrame, stats: DataFrame, keys: list[str],
-                      k1: float = K1, b: float = B, small: bool | None = None) -> DataFrame:
-    """BM25 score per (keys, item_id, field).
-
-    ``terms`` has ``keys``, ``field`` and ``term``, one row per term
-    occurrence in the query, so a repeated term counts each time. The term
-    weights are joined to the statistics first (a small table), then to the
-    postings, and summed per field.
-    """
+def weighted_terms(terms: DataFrame, stats: DataFrame, keys: list[str], small: bool | None = None) -> tuple[DataFrame, bool]:
+    """Each query's distinct terms with their count and statistics, and whether they are few."""
     weights = terms.groupBy(*keys, "field", "term").agg(F.count(F.lit(1)).alias("qtf"))
     # Each weight row meets at most one statistics row, so a proven-small
     # weight table bounds the scored terms too.
@@ -81,8 +77,21 @@ def bm25_field_scores(terms: DataFrame, postings: DataFrame, stats: DataFrame, k
     if small:
         weights = F.broadcast(weights)
     scored_terms = weights.join(stats, ["field", "term"]).select(
-        *keys, "field", "term", "qtf", "avgdl",
+        *keys, "field", "term", "qtf", "avgdl", "df",
         F.log(1.0 + (F.col("n_docs") - F.col("df") + 0.5) / (F.col("df") + 0.5)).alias("idf"))
+    return scored_terms, small
+
+
+def bm25_field_scores(terms: DataFrame, postings: DataFrame, stats: DataFrame, keys: list[str],
+                      k1: float = K1, b: float = B, small: bool | None = None) -> DataFrame:
+    """BM25 score per (keys, item_id, field).
+
+    ``terms`` has ``keys``, ``field`` and ``term``, one row per term
+    occurrence in the query, so a repeated term counts each time. The term
+    weights are joined to the statistics first (a small table), then to the
+    postings, and summed per field.
+    """
+    scored_terms, small = weighted_terms(terms, stats, keys, small)
     post = postings.select("field", "term", "item_id", "tf", "dl")
     hits = _with_postings(scored_terms, post, small)
     tf = F.col("tf").cast("double")
@@ -98,6 +107,22 @@ def bm25_scores(terms: DataFrame, postings: DataFrame, stats: DataFrame, keys: l
     return per_field.groupBy(*keys, "item_id").agg(F.max("score").alias("score"))
 
 
+def best_text_matches(terms: DataFrame, postings: DataFrame, stats: DataFrame, key: str, k: int,
+                      by_field: bool = False) -> DataFrame:
+    """The ``k`` best products per ``key`` by BM25: of their best field, or with ``by_field`` of each field.
+
+    Document frequencies tell how many rows a join with the postings gives. Up to
+    ``MATCH_ROW_LIMIT`` they are joined and summed; beyond it they never become rows.
+    """
+    scored_terms, _ = weighted_terms(terms, stats, [key])
+    n_terms, matches = scored_terms.agg(F.count(F.lit(1)), F.sum("df")).first()
+    if (matches or 0) > MATCH_ROW_LIMIT:
+        scores = best_matches(scored_terms, postings, key, k, K1, B, by_field, n_terms)
+    else:
+        scores = (bm25_field_scores if by_field else bm25_scores)(terms, postings, stats, [key])
+    return rank_top_k(scores, k, [key]).select(key, "item_id", "score", "rank")
+
+
 def query_terms(queries: DataFrame, fields: list[str] = INDEXED_FIELDS) -> DataFrame:
     """Query tokens, each allowed in every indexed field."""
     return with_fields(analyze_queries(queries).withColumn("field", F.lit(None).cast("string")),
@@ -107,11 +132,12 @@ def query_terms(queries: DataFrame, fields: list[str] = INDEXED_FIELDS) -> DataF
 def rank_text_matches(queries: DataFrame, postings: DataFrame, stats: DataFrame,
                       k: int | None = None) -> DataFrame:
     """Every product holding a query token, ranked by BM25 (ranks 1..k, or all)."""
-    scores = bm25_scores(query_terms(queries), postings, stats, ["query_id"])
+    if k is not None:
+        return best_text_matches(query_terms(queries), postings, stats, "query_id", k)
     # A query of common words can match most of the catalog: rank all
     # matches without gathering a query's matches into one task.
-    ranked = rank_top_k(scores, k) if k is not None else rank_all(scores)
-    return ranked.select("query_id", "item_id", "score", "rank")
+    scores = bm25_scores(query_terms(queries), postings, stats, ["query_id"])
+    return rank_all(scores).select("query_id", "item_id", "score", "rank")
 
 
 def text_search(queries: DataFrame, postings: DataFrame, stats: DataFrame,
