@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aisle.operators import common
 from aisle.operators import fusion as H
 from aisle.operators import text_index as TI
 from aisle.operators import text_search as TS
@@ -99,8 +98,7 @@ def text_search_single_field(spark: SparkSession, root: str) -> DataFrame:
     cat = Catalog(spark, root)
     searches = cat.table("field_queries").select("search_id", "field", F.explode(TI.index_tokens("query")).alias("term"))
     _, postings, stats = cat.query_index(searches)
-    scores = TS.bm25_field_scores(searches, postings, stats, ["search_id"])
-    return common.rank_top_k(scores, TS.TEXT_TOP_K, ["search_id"]).select("search_id", "item_id", "score", "rank")
+    return TS.best_text_matches(searches, postings, stats, "search_id", TS.TEXT_TOP_K, by_field=True)
 
 
 def vector_search(spark: SparkSession, root: str) -> DataFrame:
