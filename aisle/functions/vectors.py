@@ -17,6 +17,8 @@ import pyarrow as pa
 RANK_MARGIN = 2e-6
 # Number of query x vector scores computed in one block.
 SCORE_BLOCK = 4_000_000
+# Pairs of a query and a vector whose values are copied side by side.
+PAIR_BLOCK = 4096
 
 
 def list_matrix(arr: pa.Array, dim: int) -> np.ndarray:
@@ -118,6 +120,15 @@ def pair_cosine(q: np.ndarray, q_norms: np.ndarray, v: np.ndarray) -> np.ndarray
     return np.sum(q * v, axis=1) / (q_norms * np.linalg.norm(v, axis=1))
 
 
+def picked_cosine(queries: np.ndarray, q_norms: np.ndarray, vectors: np.ndarray, qi: np.ndarray, vi: np.ndarray) -> np.ndarray:
+    """``pair_cosine`` of the picked rows, of which only ``PAIR_BLOCK`` are copied at a time."""
+    out = np.empty(len(qi))
+    for start in range(0, len(qi), PAIR_BLOCK):
+        q, v = qi[start:start + PAIR_BLOCK], vi[start:start + PAIR_BLOCK]
+        out[start:start + PAIR_BLOCK] = pair_cosine(queries[q], q_norms[q], vectors[v])
+    return out
+
+
 def batch_candidates(queries: np.ndarray, q_norms: np.ndarray, ks: np.ndarray,
                      vectors: np.ndarray, query_rows: np.ndarray | None = None):
     """Score a batch of vectors against a block of queries; keep each query's best.
@@ -146,7 +157,7 @@ def batch_candidates(queries: np.ndarray, q_norms: np.ndarray, ks: np.ndarray,
         mask &= np.isfinite(scores)
         qi, vi = np.nonzero(mask)
         out_q.append(rows_q[qi])
-        out_s.append(pair_cosine(queries[qi], q_norms[qi], vectors[start + vi]))
+        out_s.append(picked_cosine(queries, q_norms, vectors, qi, start + vi))
         out_v.append(vi + start)
     return np.concatenate(out_q), np.concatenate(out_s), np.concatenate(out_v)
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
+from aisle.functions.vectors import batch_candidates, pair_cosine
 from aisle.operators import cells as C
 from aisle.operators import vectors as V
 from aisle.plans import search_jobs, vector_index_jobs
@@ -131,3 +134,15 @@ def test_cap_ties_keeps_k_per_query_and_exact_score():
     ids = np.array(["b", "a", "c", "d", "e", "f"])
     kept = cap_ties(q, s, ids, np.array([2, 1]))
     assert sorted(ids[kept]) == ["a", "b", "e"]
+
+
+def test_scoring_a_full_query_block_copies_few_vectors():
+    rng = np.random.default_rng(3)
+    queries, vectors = rng.normal(size=(4000, 384)), rng.normal(size=(500, 384))
+    norms = np.linalg.norm(queries, axis=1)
+    tracemalloc.start()
+    q, s, v = batch_candidates(queries, norms, np.full(4000, 10), vectors)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150 << 20
+    assert np.array_equal(s, pair_cosine(queries[q], norms[q], vectors[v]))
