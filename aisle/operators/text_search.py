@@ -240,27 +240,29 @@ def expand_terms(clauses: DataFrame, stats: DataFrame, small: bool | None = None
 def phrase_search(clauses: DataFrame, postings: DataFrame, small: bool | None = None) -> DataFrame:
     """Products whose field holds a phrase clause's tokens adjacent and in order.
 
-    Each posting position ``pos`` of the phrase's i-th token votes for a start
-    ``pos - i``; a start with a vote from every token index is an occurrence.
-    Only the postings of phrase terms are read, and the votes aggregate per
-    (clause, item, field, start) with partial aggregation.
+    The postings of phrase terms are put back in the order of their text, so that each
+    place shows the words that follow it. A phrase looks up its first two words and is
+    then compared whole: only places where it may begin meet it.
     """
-    phrases = clauses.filter(F.col("kind") == "phrase").select(
-        "query_id", "clause_id", "field", F.posexplode(index_tokens("text")).alias("i", "term"))
-    lengths = phrases.groupBy("query_id", "clause_id").agg(F.countDistinct("i").alias("n_tokens"))
-    terms = with_fields(phrases)
-    post = postings.select("field", "term", "item_id", "positions")
-    if small is None:
-        small = row_count_at_most(terms, BROADCAST_ROW_LIMIT) is not None
-    votes = (_with_postings(terms, post, small)
-             .select("query_id", "clause_id", "item_id", "field", "i",
-                     F.explode("positions").alias("pos"))
-             .withColumn("start", F.col("pos") - F.col("i")))
-    starts = (votes.groupBy("query_id", "clause_id", "item_id", "field", "start")
-              .agg(F.countDistinct("i").alias("matched")))
-    complete = starts.join(_side(lengths, small), ["query_id", "clause_id"]).filter(
-        F.col("matched") == F.col("n_tokens"))
-    return (complete.groupBy("query_id", "clause_id", "item_id", "field")
+    phrases = (clauses.filter(F.col("kind") == "phrase").select("query_id", "clause_id", "field", index_tokens("text").alias("words"))
+               .filter(F.size("words") > 0).distinct())
+    longest = phrases.agg(F.max(F.size("words"))).first()[0] or 1
+    terms = phrases.select(F.explode("words").alias("term")).distinct()
+    placed = (postings.join(_side(terms, small), "term", "left_semi")
+              .select("item_id", "field", F.explode("positions").alias("pos"), "term"))
+    texts = placed.groupBy("item_id", "field").agg(F.array_sort(F.collect_list(F.struct("pos", "term"))).alias("text"))
+    runs = F.transform(F.sequence(F.lit(1), F.size("text")), lambda i: F.slice("text", i, longest))
+    run, words, n = F.col("run"), F.col("words"), F.size("words")
+    begun = F.filter(run, lambda x: x["pos"] < run[0]["pos"] + 2)["term"]  # the word and, if it follows at once, the next
+    starts = (texts.select("item_id", "field", F.explode(runs).alias("run"))
+              .withColumn("_begin", F.explode(F.array_distinct(F.array(F.slice(begun, 1, 1), begun)))))
+    asked = with_fields(phrases.withColumn("_begin", F.slice(words, 1, 2)))
+    if small or (small is None and row_count_at_most(asked, BROADCAST_ROW_LIMIT) is not None):
+        met = F.broadcast(asked).join(starts, ["field", "_begin"])
+    else:
+        met = salted_join(starts, asked, ["field", "_begin"], salt_by="item_id")
+    whole = (F.slice(run, 1, n)["term"] == words) & (F.get(run, n - 1)["pos"] == run[0]["pos"] + n - 1)
+    return (met.filter(whole).groupBy("query_id", "clause_id", "item_id", "field")
             .agg(F.count(F.lit(1)).alias("occurrences"))
             .select("query_id", "clause_id", "item_id", "field", "occurrences"))
 

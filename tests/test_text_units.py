@@ -1,7 +1,9 @@
-"""Searches scored in units give what the join of all matches gives."""
+"""Searches of large query logs: the same results without a row for every match."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from aisle.operators import text_index as TI
@@ -31,3 +33,17 @@ def test_large_batches_find_the_same_products(spark, monkeypatch, unit_rows):
     monkeypatch.setattr(TU, "UNIT_ROWS", unit_rows)
     monkeypatch.setattr(TS, "bm25_field_scores", None)
     assert [found(False), found(True)] == joined
+
+
+def test_phrases_meet_only_texts_where_they_may_begin(spark):
+    texts = ["oak table oak table", "table oak", "oak and table", "red oak table lamp", "table table table"]
+    products = spark.createDataFrame([(f"P{n}", t) for n, t in enumerate(texts * 40)], "item_id string, item_name string")
+    phrases = ["Oak table", "table table", "oak table lamp", "lamp", "oak table oak table", "lamp oak", ""]
+    clauses = spark.createDataFrame([(1, n, "phrase", None, t) for n, t in enumerate(phrases)],
+                                    "query_id long, clause_id int, kind string, field string, text string")
+    found = TS.phrase_search(clauses, TI.build_postings(products, ["item_name"]))
+    counts = {(r.clause_id, int(r.item_id[1:]) % 5): r.occurrences for r in found.collect()}
+    assert counts == {(0, 0): 2, (0, 3): 1, (1, 4): 2, (2, 3): 1, (3, 3): 1, (4, 0): 1}
+    assert found.count() == 6 * 40
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Aggregate \[query_id#\w+, clause_id#\w+, item_id", plan)) == 1
