@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -129,6 +130,7 @@ def test_delivery_state_forgets_old_messages(spark, root):
     work = tempfile.mkdtemp(prefix="horizon-")
     parts = split_topic(spark, root, 4, os.path.join(work, "parts"))
     for part in (parts[:2], parts[2:3], parts[3:]):
+        time.sleep(3)  # copies are expected for a second, so each part arrives after that of the one before
         stage(part, f"{work}/topic")
         query = deliver_messages(read_update_stream(spark, f"{work}/topic"), f"{work}/sink", f"{work}/checkpoint", "1 second")
     held = query.lastProgress["stateOperators"][0]["numRowsTotal"]
