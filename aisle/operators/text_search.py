@@ -107,6 +107,14 @@ def bm25_scores(terms: DataFrame, postings: DataFrame, stats: DataFrame, keys: l
     return per_field.groupBy(*keys, "item_id").agg(F.max("score").alias("score"))
 
 
+def weighted_postings(postings: DataFrame, stats: DataFrame, k1: float = K1, b: float = B) -> DataFrame:
+    """Postings (field, term, item_id) with the BM25 ``weight`` of the term in that field of the product."""
+    tf = F.col("tf").cast("double")
+    idf = F.log(1.0 + (F.col("n_docs") - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    return _with_postings(stats, postings.select("field", "term", "item_id", "tf", "dl")).select(
+        "field", "term", "item_id", (idf * tf / (tf + k1 * (1.0 - b + b * F.col("dl") / F.col("avgdl")))).alias("weight"))
+
+
 def best_text_matches(terms: DataFrame, postings: DataFrame, stats: DataFrame, key: str, k: int,
                       by_field: bool = False) -> DataFrame:
     """The ``k`` best products per ``key`` by BM25: of their best field, or with ``by_field`` of each field.
@@ -117,7 +125,7 @@ def best_text_matches(terms: DataFrame, postings: DataFrame, stats: DataFrame, k
     scored_terms, _ = weighted_terms(terms, stats, [key])
     n_terms, matches = scored_terms.agg(F.count(F.lit(1)), F.sum("df")).first()
     if (matches or 0) > MATCH_ROW_LIMIT:
-        scores = best_matches(scored_terms, postings, key, k, K1, B, by_field, n_terms)
+        scores = best_matches(terms, weighted_postings(postings, stats), key, k, by_field, n_terms)
     else:
         scores = (bm25_field_scores if by_field else bm25_scores)(terms, postings, stats, [key])
     return rank_top_k(scores, k, [key]).select(key, "item_id", "score", "rank")

@@ -8,6 +8,8 @@ arrays and forwards only each query's best products.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +20,8 @@ from aisle.functions.vectors import RANK_MARGIN, cap_ties
 
 #: Postings and query terms that a unit holds, about.
 UNIT_ROWS = 1 << 19
+#: Candidates of a unit that wait to be compared.
+WAITING_ROWS = 1 << 20
 
 
 def _codes(column: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
@@ -35,60 +39,106 @@ def _sorted_codes(column: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
     return place[codes], values.take(pa.array(order))
 
 
-def _best(scores: np.ndarray, k: int) -> np.ndarray:
-    """Places of the positive scores that can rank within ``k``; equal scores rank by place."""
-    found = np.flatnonzero(scores)
-    if len(found) <= k:
-        return found
-    s = scores[found]
-    near = s >= np.partition(s, len(s) - k)[len(s) - k] - RANK_MARGIN
-    found, s = found[near], s[near]
-    return found[cap_ties(np.zeros(len(found), np.int64), s, found, np.array([k]))]
-
-
-def _score_unit(key: str, k: int, k1: float, b: float, by_field: bool, names: list[str]):
-    def score(postings: pa.Table, terms: pa.Table) -> pa.Table:
-        term, known = _codes(terms["term"])
-        at = pc.fill_null(pc.index_in(postings["term"], value_set=known), -1).to_numpy()
-        order = np.argsort(at, kind="stable")[np.count_nonzero(at < 0):]
-        postings, at = postings.take(pa.array(order)), at[order]
-        bounds = np.searchsorted(at, np.arange(len(known) + 1))
-        item, items = _sorted_codes(postings["item_id"])
+class _Found:
+    """What the queries of a unit return: places of products with their scores, cut to those that can rank within ``k``."""
+
+    def __init__(self, k: int | None):
+        self.k, self.parts, self.size, self.limit = k, [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))], 0, WAITING_ROWS
+
+    def add(self, group: int, places: np.ndarray, scores: np.ndarray) -> None:
+        if self.k is not None and len(places) > self.k:
+            last = len(scores) - self.k
+            near = scores >= np.partition(scores, last)[last] - RANK_MARGIN
+            places, scores = places[near], scores[near]
+        self.parts.append((np.full(len(places), group), places, scores))
+        self.size += len(places)
+        if self.k is not None and self.size > self.limit:
+            self.parts = [self.result()]
+            self.size = len(self.parts[0][0])
+            self.limit = max(WAITING_ROWS, 2 * self.size)
+
+    def result(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        group, places, scores = (np.concatenate(x) for x in zip(*self.parts))
+        if self.k is None or not len(group):
+            return group, places, scores
+        kept = cap_ties(group, scores, places, np.full(group.max() + 1, self.k))
+        return group[kept], places[kept], scores[kept]
+
+
+class _Unit:
+    """The postings that each asked term finds: ``row`` of the term, and the run of postings."""
+
+    def __init__(self, postings: pa.Table, asked: pa.Table):
+        term, terms = _codes(postings["term"])
         field, fields = _codes(postings["field"])
-        mean = np.empty(len(known))
-        mean[term] = terms["avgdl"].to_numpy()
-        tf = postings["tf"].to_numpy().astype(np.float64)
-        share = tf / (tf + k1 * (1.0 - b + b * postings["dl"].to_numpy() / mean[at]))
-        slot = field.astype(np.int64) * len(items) + item
-
-        query, queries = _codes(terms["key"])
-        group = np.unique(np.stack([query, _codes(terms["field"])[0] if by_field else query]), axis=1, return_inverse=True)[1]
-        weight, order = terms["weight"].to_numpy(), np.argsort(group, kind="stable")
-        picked, places, scores = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
-        for run in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
-            spans = [(slice(bounds[t], bounds[t + 1]), w) for t, w in zip(term[run], weight[run]) if bounds[t] < bounds[t + 1]]
-            if spans:
-                sums = np.bincount(np.concatenate([slot[s] for s, _ in spans]), np.concatenate([share[s] * w for s, w in spans]),
-                                   len(fields) * len(items))
-                best = sums.reshape(len(fields), len(items)).max(axis=0)
-                places.append(_best(best, k))
-                scores.append(best[places[-1]])
-                picked.append(np.full(len(places[-1]), query[run[0]]))
-        return pa.Table.from_arrays([queries.take(pa.array(np.concatenate(picked))), items.take(pa.array(np.concatenate(places))),
-                                     pa.array(np.concatenate(scores))], names=names)
+        item, self.items = _sorted_codes(postings["item_id"])
+        state = postings["state"].to_numpy() if "state" in postings.column_names else np.zeros(len(item), np.int64)
+        self.shape = (int(state.max()) + 1, len(fields), len(self.items))
+        key = term.astype(np.int64) * len(fields) + field
+        order = np.argsort(key, kind="stable")
+        self.slot = ((state.astype(np.int64) * len(fields) + field) * len(self.items) + item)[order]
+        self.weight = postings["weight"].to_numpy()[order]
+        bounds = np.searchsorted(key[order], np.arange(len(terms) * len(fields) + 1))
+
+        listed, lists = _codes(asked["fields"])
+        allowed = np.array([[f in names.split(" ") for f in fields.to_pylist()] for names in lists.to_pylist()])
+        at = pc.fill_null(pc.index_in(asked["term"], value_set=terms), -1).to_numpy().astype(np.int64)
+        row, place = np.nonzero(allowed[listed] & (at >= 0)[:, None])
+        place += at[row] * len(fields)
+        found = bounds[place] < bounds[place + 1]
+        self.row, place = row[found], place[found]
+        self.start, self.length = bounds[place], bounds[place + 1] - bounds[place]
+        self.times = asked["times"].to_numpy()[self.row]
+
+    def runs(self, group: np.ndarray) -> list[tuple[int, int]]:
+        """Bounds of the runs of ``row`` whose asked terms belong to one group."""
+        if not len(self.row):
+            return []
+        cuts = [0, *(np.flatnonzero(np.diff(group[self.row])) + 1).tolist(), len(self.row)]
+        return list(zip(cuts, cuts[1:]))
+
+    def scores(self, first: int, end: int) -> np.ndarray:
+        """Per state and product, the sum over the terms of a run in the best field."""
+        length = self.length[first:end]
+        spans = [slice(a, a + n) for a, n in zip(self.start[first:end].tolist(), length.tolist())]
+        weight = np.concatenate([self.weight[s] for s in spans]) * np.repeat(self.times[first:end], length)
+        sums = np.bincount(np.concatenate([self.slot[s] for s in spans]), weight, self.shape[0] * self.shape[1] * self.shape[2])
+        return sums.reshape(self.shape).max(axis=1)
+
+
+def _rows(names: list[str], queries: pa.Array, items: pa.Array, found: tuple) -> pa.Table:
+    query, places, scores = found
+    return pa.Table.from_arrays([queries.take(pa.array(query)), items.take(pa.array(places)), pa.array(scores)], names=names)
+
+
+def _score_unit(k: int, by_field: bool, names: list[str]):
+    def score(postings: pa.Table, asked: pa.Table) -> pa.Table:
+        query, queries = _codes(asked["key"])
+        group = query.astype(np.int64)
+        if by_field:
+            listed, lists = _codes(asked["fields"])
+            group = group * len(lists) + listed
+        order = np.argsort(group, kind="stable")
+        group, query = group[order], query[order]
+        found, owner = _Found(k), []
+        if not postings.num_rows or not asked.num_rows:
+            return _rows(names, queries, postings["item_id"].combine_chunks(), found.result())
+        unit = _Unit(postings, asked.take(pa.array(order)))
+        for first, end in unit.runs(group):
+            best = unit.scores(first, end)[0]
+            places = np.flatnonzero(best)
+            found.add(len(owner), places, best[places])
+            owner.append(query[unit.row[first]])
+        picked, places, scores = found.result()
+        return _rows(names, queries, unit.items, (np.array(owner, np.int64)[picked], places, scores))
     return score
 
 
-def best_matches(scored_terms: DataFrame, postings: DataFrame, key: str, k: int, k1: float, b: float,
-                 by_field: bool = False, n_terms: int | None = None) -> DataFrame:
-    """(key, item_id, score) of all products that can be among the ``k`` best of a query, and few others.
-
-    ``scored_terms`` has ``key``, field, term, qtf, idf and avgdl. A product scores by its best
-    field, or with ``by_field`` once for each field.
-    """
+def _in_units(postings: DataFrame, asked: DataFrame, key: str, kernel: Callable, n_asked: int | None) -> DataFrame:
+    """(key, item_id, score) that ``kernel`` gives for each part of the products with each block of the queries."""
     tasks = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = max(2 * tasks, -(-postings.count() // UNIT_ROWS))
-    blocks = -(-(scored_terms.count() if n_terms is None else n_terms) // UNIT_ROWS) or 1
+    blocks = -(-(asked.count() if n_asked is None else n_asked) // UNIT_ROWS) or 1
 
     def unit(part, block):
         return (part * blocks + block).alias("unit")
@@ -99,13 +149,30 @@ def best_matches(scored_terms: DataFrame, postings: DataFrame, key: str, k: int,
     def each(n: int):
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-    name = F.concat_ws(" ", "field", "term").alias("term")
     held = (postings.withColumn("_block", each(blocks))
-            .select(unit(hashed("item_id", parts), F.col("_block")), "field", name, "item_id", "tf", "dl"))
-    asked = (scored_terms.withColumn("_part", each(parts))
-             .select(unit(F.col("_part"), hashed(key, blocks)), F.col(key).alias("key"), "field", name,
-                     (F.col("qtf") * F.col("idf")).alias("weight"), F.col("avgdl").cast("double").alias("avgdl")))
-    schema = f"`{key}` {scored_terms.schema[key].dataType.simpleString()}, item_id string, score double"
+            .select(unit(hashed("item_id", parts), F.col("_block")), *postings.columns))
+    # Dealt out before they are copied, as a query table can lie in one partition.
+    terms = (asked.repartition(tasks).withColumn("_part", each(parts))
+             .select(unit(F.col("_part"), hashed(key, blocks)), F.col(key).alias("key"), *[c for c in asked.columns if c != key]))
+    schema = f"`{key}` {asked.schema[key].dataType.simpleString()}, item_id string, score double"
     # A number of partitions that is given is kept: units are small, but take long.
-    return (held.repartition(tasks, "unit").groupBy("unit").cogroup(asked.repartition(tasks, "unit").groupBy("unit"))
-            .applyInArrow(_score_unit(key, k, k1, b, by_field, [key, "item_id", "score"]), schema))
+    return (held.repartition(tasks, "unit").groupBy("unit").cogroup(terms.repartition(tasks, "unit").groupBy("unit"))
+            .applyInArrow(kernel, schema))
+
+
+def in_fields(terms: DataFrame, keys: list[str]) -> DataFrame:
+    """Query terms (keys, field, term; one row per occurrence) with their count and the fields they are asked in."""
+    return (terms.groupBy(*keys, "field", "term").agg(F.count(F.lit(1)).alias("times"))
+            .groupBy(*keys, "term", "times").agg(F.concat_ws(" ", F.array_sort(F.collect_list("field"))).alias("fields")))
+
+
+def best_matches(terms: DataFrame, postings: DataFrame, key: str, k: int, by_field: bool = False,
+                 n_terms: int | None = None) -> DataFrame:
+    """(key, item_id, score) of all products that can be among the ``k`` best of a query, and few others.
+
+    ``terms`` has ``key``, field and term, a row per occurrence; ``postings`` has field, term,
+    item_id and the weight that the term has there. A product scores by its best field, or with
+    ``by_field`` once for each field.
+    """
+    asked = terms.groupBy(key, F.col("field").alias("fields"), "term").agg(F.count(F.lit(1)).alias("times")) if by_field else in_fields(terms, [key])
+    return _in_units(postings, asked, key, _score_unit(k, by_field, [key, "item_id", "score"]), n_terms)

@@ -47,3 +47,10 @@ def test_phrases_meet_only_texts_where_they_may_begin(spark):
     assert found.count() == 6 * 40
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"Aggregate \[query_id#\w+, clause_id#\w+, item_id", plan)) == 1
+
+
+def test_a_word_asked_in_many_fields_is_dealt_out_once(spark):
+    queries = spark.createDataFrame([(1, "oak oak lamp"), (2, "oak")], "query_id long, query string")
+    asked = TU.in_fields(TS.query_terms(queries, ["item_name", "brand"]), ["query_id"])
+    assert {tuple(r) for r in asked.select("query_id", "term", "times", "fields").collect()} == {
+        (1, "oak", 2, "brand item_name"), (1, "lamp", 1, "brand item_name"), (2, "oak", 1, "brand item_name")}
