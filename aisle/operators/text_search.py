@@ -9,7 +9,7 @@ tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aisle.functions.text import index_tokens
@@ -17,7 +17,8 @@ from aisle.operators.common import (
     BROADCAST_ROW_LIMIT, broadcast_if_small, rank_all, rank_top_k, row_count_at_most, salted_join,
 )
 from aisle.operators.text_index import INDEXED_FIELDS, analyze_queries
-from aisle.operators.text_units import best_matches
+from aisle.operators.text_units import best_matches, clause_matches, in_fields
+from aisle.session import checkpoint_dir
 
 # BM25 parameters (Robertson and Zaragoza's defaults).
 K1 = 1.2
@@ -49,18 +50,6 @@ def _with_postings(terms: DataFrame, postings: DataFrame, small: bool | None = N
     return salted_join(postings, terms, ["field", "term"], salt_by="item_id")
 
 
-def clauses_are_small(clauses: DataFrame, limit: int | None = None) -> bool:
-    """One bounded pass proving every clause-derived table small.
-
-    Each clause yields at most one row per field and token (or per field and
-    fuzzy length), so clause count x 6 fields x max(text length, 5) bounds
-    them all.
-    """
-    row = clauses.agg(F.count(F.lit(1)).alias("n"), F.max(F.length("text")).alias("longest")).first()
-    bound = BROADCAST_ROW_LIMIT if limit is None else limit
-    return row["n"] * len(INDEXED_FIELDS) * max(row["longest"] or 0, 2 * FUZZY_DISTANCE + 1) <= bound
-
-
 def with_fields(df: DataFrame, field: str = "field", fields: list[str] = INDEXED_FIELDS) -> DataFrame:
     """Replace a nullable field restriction by one row per allowed field (null = every field)."""
     allowed = F.when(F.col(field).isNull(), F.array(*[F.lit(f) for f in fields])).otherwise(F.array(F.col(field)))
@@ -275,49 +264,75 @@ def phrase_search(clauses: DataFrame, postings: DataFrame, small: bool | None =
             .select("query_id", "clause_id", "item_id", "field", "occurrences"))
 
 
-def clause_scores(clauses: DataFrame, postings: DataFrame, stats: DataFrame,
-                  small: bool | None = None) -> DataFrame:
-    """Per (query_id, clause_id, item_id) the clause's raw score where it matches (> 0)."""
+def _shared_phrases(clauses: DataFrame) -> DataFrame:
+    """Phrase clauses, with the first one (``first``) that asks for the same text in the same field."""
+    same = Window.partitionBy("text", "field")
+    return (clauses.filter(F.col("kind") == "phrase")
+            .withColumn("first", F.min(F.struct("query_id", "clause_id")).over(same)))
+
+
+def _phrase_name(query_id: str, clause_id: str) -> Column:
+    """The term that stands for a phrase; index terms hold no space."""
+    return F.concat_ws(" ", query_id, clause_id)
+
+
+def phrase_postings(clauses: DataFrame, postings: DataFrame) -> DataFrame:
+    """Each phrase that clauses ask for as a term of its own, in the products that hold it; written once."""
+    checkpoint_dir(clauses.sparkSession)
+    first = _shared_phrases(clauses).filter(F.col("first") == F.struct("query_id", "clause_id"))
+    return phrase_search(first.select("query_id", "clause_id", "kind", "field", "text"), postings).select(
+        F.lit("phrase").alias("field"), _phrase_name("query_id", "clause_id").alias("term"), "item_id", F.lit(1.0).alias("weight")).checkpoint()
+
+
+def clause_terms(clauses: DataFrame, stats: DataFrame) -> DataFrame:
+    """The terms that each clause asks for, with what the clause means to its query; written once."""
     keys = ["query_id", "clause_id"]
-    term_clauses = clauses.filter(F.col("kind") == "term")
-    terms = with_fields(term_clauses.select(*keys, "field", F.explode(index_tokens("text")).alias("term")))
-    term_scores = bm25_scores(terms, postings, stats, keys, small=small)
+    words = clauses.filter(F.col("kind") == "term").select(*keys, "field", F.explode(index_tokens("text")).alias("term"))
+    ranked = in_fields(with_fields(words), keys).withColumn("ranked", F.lit(True))
+    expanded = in_fields(expand_terms(clauses, stats).select(*keys, "field", "term"), keys)
+    phrases = _shared_phrases(clauses).select(*keys, _phrase_name("first.query_id", "first.clause_id").alias("term"),
+                                              F.lit(1).cast("long").alias("times"), F.lit("phrase").alias("fields"))
+    meta = clauses.select(*keys, "occur", F.coalesce("boost", F.lit(1.0)).cast("double").alias("boost"))
+    needed = clauses.groupBy("query_id").agg(F.count_if(F.col("occur") == "must").alias("must_needed"))
+    checkpoint_dir(clauses.sparkSession)
+    return (ranked.unionByName(expanded.unionByName(phrases).withColumn("ranked", F.lit(False)))
+            .join(meta, keys).join(needed, "query_id").checkpoint())
 
-    phrase_scores = (phrase_search(clauses, postings, small).select(*keys, "item_id").distinct()
-                     .withColumn("score", F.lit(1.0)))
 
-    expanded = expand_terms(clauses, stats, small).select(*keys, "field", "term")
-    pattern_scores = (_with_postings(expanded, postings.select("field", "term", "item_id"))
-                      .select(*keys, "item_id").distinct().withColumn("score", F.lit(1.0)))
-    return (term_scores.unionByName(phrase_scores).unionByName(pattern_scores)
-            .filter(F.col("score") > 0))
+def _asked_postings(asked: DataFrame, postings: DataFrame) -> DataFrame:
+    return postings.join(broadcast_if_small(asked.select("term").distinct()), "term", "left_semi")
 
 
 def boolean_search(clauses: DataFrame, postings: DataFrame, stats: DataFrame,
                    k: int | None = TEXT_TOP_K) -> DataFrame:
     """The ``k`` best products of structured queries with field limits and boosts."""
-    return rank_top_k(boolean_matches(clauses, postings, stats), k).select("query_id", "item_id", "score", "rank")
+    return rank_top_k(boolean_matches(clauses, postings, stats, k), k).select("query_id", "item_id", "score", "rank")
 
 
-def boolean_matches(clauses: DataFrame, postings: DataFrame, stats: DataFrame) -> DataFrame:
-    """(query_id, item_id, score) of every product that a structured query matches.
+def boolean_matches(clauses: DataFrame, postings: DataFrame, stats: DataFrame, k: int | None = None) -> DataFrame:
+    """(query_id, item_id, score) of every product that a structured query matches, or of those that can rank within ``k``.
 
     A product qualifies when it matches every must clause and no must_not
     clause, and at least one should clause when the query has no must
     clause. Its score is the sum of its matching must and should clause
     scores, each times the clause boost.
     """
-    keys = ["query_id", "clause_id"]
-    meta = clauses.select(*keys, "occur", F.coalesce("boost", F.lit(1.0)).alias("boost"))
-    small = clauses_are_small(clauses)
-    matched = clause_scores(clauses, postings, stats, small).join(_side(meta, small), keys)
-    must_needed = clauses.groupBy("query_id").agg(
-        F.count_if(F.col("occur") == "must").alias("must_needed"))
-    per_item = matched.groupBy("query_id", "item_id").agg(
-        F.countDistinct(F.when(F.col("occur") == "must", F.col("clause_id"))).alias("must_hit"),
-        F.count_if(F.col("occur") == "must_not").alias("must_not_hit"),
-        F.count_if(F.col("occur") == "should").alias("should_hit"),
-        F.sum(F.when(F.col("occur") != "must_not", F.col("score") * F.col("boost"))).alias("score"))
-    return per_item.join(_side(must_needed, small), "query_id").filter(
-        (F.col("must_hit") == F.col("must_needed")) & (F.col("must_not_hit") == 0)
-        & ((F.col("must_needed") > 0) | (F.col("should_hit") > 0))).select("query_id", "item_id", "score")
+    asked = clause_terms(clauses, stats)
+    held = weighted_postings(_asked_postings(asked, postings), stats).unionByName(phrase_postings(clauses, postings))
+    return clause_matches(asked, held, k)
+
+
+def boolean_changes(clauses: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """(query_id, item_id, change): products that a structured query matches only ``before`` (left) or only ``after`` (entered).
+
+    Both are postings of the same products. Matches in both states never become rows.
+    """
+    vocabulary = before.select("field", "term").unionByName(after.select("field", "term")).groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
+    asked = clause_terms(clauses, vocabulary)
+
+    def held(postings: DataFrame, state: int) -> DataFrame:
+        words = _asked_postings(asked, postings).select("field", "term", "item_id", F.lit(1.0).alias("weight"))
+        return words.unionByName(phrase_postings(clauses, postings)).withColumn("state", F.lit(state))
+
+    found = clause_matches(asked, held(before, 0).unionByName(held(after, 1)), changes=True)
+    return found.select("query_id", "item_id", F.when(F.col("score") > 0, "entered").otherwise("left").alias("change"))

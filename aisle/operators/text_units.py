@@ -1,9 +1,9 @@
-"""BM25 for large batches of queries: the best products of each, without a row for every match.
+"""BM25 and structured clauses for large batches of queries, without a row for every match.
 
 Queries of common words match a large share of the catalog, so the matches of a query log
 grow with queries times products. Here postings and query terms are dealt into units, each a
 part of the products with a block of the queries. A task adds up the scores of a unit in
-arrays and forwards only each query's best products.
+arrays and forwards only what each query returns: its best products, or those it gained or lost.
 """
 
 from __future__ import annotations
@@ -134,6 +134,51 @@ def _score_unit(k: int, by_field: bool, names: list[str]):
     return score
 
 
+def _match_unit(k: int | None, changes: bool, names: list[str]):
+    def match(postings: pa.Table, asked: pa.Table) -> pa.Table:
+        query, queries = _codes(asked["key"])
+        found = _Found(k)
+        if not postings.num_rows or not asked.num_rows:
+            return _rows(names, queries, postings["item_id"].combine_chunks(), found.result())
+        order = np.lexsort((asked["clause_id"].to_numpy(), query))
+        asked, query = asked.take(pa.array(order)), query[order]
+        clause = asked["clause_id"].to_numpy()
+        starts = np.concatenate([[0], (np.diff(query) != 0) | (np.diff(clause) != 0)])
+        unit = _Unit(postings, asked)
+        shape = (1 + changes, len(unit.items))
+        occur, boost = asked["occur"].to_pylist(), asked["boost"].to_numpy()
+        needed, ranked = asked["must_needed"].to_numpy(), asked["ranked"].to_numpy(zero_copy_only=False)
+
+        runs = unit.runs(np.cumsum(starts))
+        of = [query[unit.row[first]] for first, _ in runs]
+        for n, (first, end) in enumerate(runs):
+            row = unit.row[first]
+            if n == 0 or of[n] != of[n - 1]:
+                total, musts = np.zeros(shape), np.zeros(shape, np.int64)
+                wanted, barred = np.zeros(shape, bool), np.zeros(shape, bool)
+            scores = np.zeros(shape)
+            held = unit.scores(first, end)
+            scores[:len(held)] = held if ranked[row] else held > 0
+            if occur[row] == "must_not":
+                barred |= scores > 0
+            else:
+                total += scores * boost[row]
+                if occur[row] == "must":
+                    musts += scores > 0
+                elif occur[row] == "should":
+                    wanted |= scores > 0
+            if n + 1 == len(runs) or of[n + 1] != of[n]:
+                matched = (musts == needed[row]) & ~barred & (wanted | (needed[row] > 0))
+                if changes:
+                    places = np.flatnonzero(matched[0] != matched[1])
+                    found.add(of[n], places, matched[1][places].astype(float))
+                else:
+                    places = np.flatnonzero(matched[0])
+                    found.add(of[n], places, total[0][places])
+        return _rows(names, queries, unit.items, found.result())
+    return match
+
+
 def _in_units(postings: DataFrame, asked: DataFrame, key: str, kernel: Callable, n_asked: int | None) -> DataFrame:
     """(key, item_id, score) that ``kernel`` gives for each part of the products with each block of the queries."""
     tasks = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -176,3 +221,15 @@ def best_matches(terms: DataFrame, postings: DataFrame, key: str, k: int, by_fie
     """
     asked = terms.groupBy(key, F.col("field").alias("fields"), "term").agg(F.count(F.lit(1)).alias("times")) if by_field else in_fields(terms, [key])
     return _in_units(postings, asked, key, _score_unit(k, by_field, [key, "item_id", "score"]), n_terms)
+
+
+def clause_matches(asked: DataFrame, postings: DataFrame, k: int | None = None, changes: bool = False) -> DataFrame:
+    """(query_id, item_id, score) of the products that structured queries match.
+
+    ``asked`` has the terms of each clause (query_id, clause_id, term, fields, times), whether it
+    is ranked by their weight or only asks for one of them, and its occur, boost and the number of
+    must clauses of its query. With ``k``, products that cannot be among a query's best are left out.
+    With ``changes``, postings have a state, 0 or 1, and the products that a query matches in one
+    state only are returned: with score 1 if it matches them in the latter, else 0.
+    """
+    return _in_units(postings, asked, "query_id", _match_unit(k, changes, ["query_id", "item_id", "score"]), None)

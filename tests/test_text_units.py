@@ -54,3 +54,20 @@ def test_a_word_asked_in_many_fields_is_dealt_out_once(spark):
     asked = TU.in_fields(TS.query_terms(queries, ["item_name", "brand"]), ["query_id"])
     assert {tuple(r) for r in asked.select("query_id", "term", "times", "fields").collect()} == {
         (1, "oak", 2, "brand item_name"), (1, "lamp", 1, "brand item_name"), (2, "oak", 1, "brand item_name")}
+
+
+CLAUSES = "query_id long, clause_id int, occur string, kind string, field string, text string, boost double"
+
+
+def test_structured_searches_make_no_row_for_a_match(spark, monkeypatch):
+    texts = ["oak table", "oak lamp", "red oak table", "lamp"]
+    products = spark.createDataFrame([(f"P{n:03d}", texts[n % 4]) for n in range(80)], "item_id string, item_name string")
+    clauses = spark.createDataFrame([
+        (1, 1, "must", "term", None, "Oak", 2.0), (1, 2, "must_not", "phrase", None, "oak table", None), (2, 1, "should", "prefix", "item_name", "ta", -1.0),
+        (2, 2, "should", "phrase", None, "oak table", None), (3, 1, "must", "term", None, "absent", None), (3, 2, "should", "term", None, "oak", None)], CLAUSES)
+    postings = TI.build_postings(products, ["item_name"])
+    for name in ("bm25_field_scores", "bm25_scores"):
+        monkeypatch.setattr(TS, name, None)
+    monkeypatch.setattr(TU, "UNIT_ROWS", 40)
+    found = {(r.query_id, r["rank"]): r.item_id for r in TS.boolean_search(clauses, postings, TI.corpus_stats(postings), 3).collect()}
+    assert found == {(1, 1): "P001", (1, 2): "P005", (1, 3): "P009", (2, 1): "P000", (2, 2): "P002", (2, 3): "P004"}
