@@ -71,3 +71,13 @@ def test_structured_searches_make_no_row_for_a_match(spark, monkeypatch):
     monkeypatch.setattr(TU, "UNIT_ROWS", 40)
     found = {(r.query_id, r["rank"]): r.item_id for r in TS.boolean_search(clauses, postings, TI.corpus_stats(postings), 3).collect()}
     assert found == {(1, 1): "P001", (1, 2): "P005", (1, 3): "P009", (2, 1): "P000", (2, 2): "P002", (2, 3): "P004"}
+
+
+def test_matches_in_both_states_are_no_changes(spark):
+    def postings(texts):
+        return TI.build_postings(spark.createDataFrame([(f"P{n}", t) for n, t in enumerate(texts)], "item_id string, item_name string"), ["item_name"])
+
+    clauses = spark.createDataFrame([(1, 1, "must", "term", None, "oak", None), (1, 2, "must_not", "fuzzy", None, "lanp", None),
+                                     (2, 1, "should", "phrase", None, "red oak", None)], CLAUSES)
+    changes = TS.boolean_changes(clauses, postings(["oak", "oak", "red oak", "elm"]), postings(["oak desk", "oak lamp", "oak red", "red oak"]))
+    assert {tuple(r) for r in changes.collect()} == {(1, "P1", "left"), (1, "P3", "entered"), (2, "P2", "left"), (2, "P3", "entered")}
