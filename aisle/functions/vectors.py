@@ -31,8 +31,8 @@ def list_matrix(arr: pa.Array, dim: int) -> np.ndarray:
     return np.asarray(flat, dtype=np.float64).reshape(len(arr), dim)
 
 
-def prune_top(qidx: np.ndarray, scores: np.ndarray, ks: np.ndarray) -> np.ndarray:
-    """Candidates to keep: per query, those within RANK_MARGIN of its k-th best score."""
+def prune_top(qidx: np.ndarray, scores: np.ndarray, ks: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """Candidates to keep: per query, those within RANK_MARGIN of its k-th best score, to which ``least`` is raised."""
     if len(qidx) == 0:
         return np.zeros(0, dtype=np.int64)
     order = np.lexsort((-scores, qidx))
@@ -44,15 +44,20 @@ def prune_top(qidx: np.ndarray, scores: np.ndarray, ks: np.ndarray) -> np.ndarra
     threshold = np.full(m, -np.inf)
     full = counts >= ks
     threshold[full] = s_sorted[starts[full] + ks[full] - 1]
+    np.maximum(least, threshold, out=least)
     keep = s_sorted >= threshold[q_sorted] - RANK_MARGIN
     return order[keep]
 
 
 class TopKAccumulator:
-    """Best candidates per query seen by one task, with their payload columns."""
+    """Best candidates per query seen by one task, with their payload columns.
+
+    ``least`` has a score that k candidates of each query are known to reach.
+    """
 
     def __init__(self, ks: np.ndarray):
         self.ks = ks
+        self.least = np.full(len(ks), -np.inf)
         self.parts: list[tuple[np.ndarray, np.ndarray, list[pa.Array]]] = []
         self.size = 0
         self.limit = 4 * int(ks.sum()) + 100_000
@@ -72,7 +77,7 @@ class TopKAccumulator:
         q = np.concatenate([p[0] for p in self.parts])
         s = np.concatenate([p[1] for p in self.parts])
         payload = [pa.concat_arrays([p[2][i] for p in self.parts]) for i in range(len(self.parts[0][2]))]
-        keep = prune_top(q, s, self.ks)
+        keep = prune_top(q, s, self.ks, self.least)
         ids = payload[0].take(pa.array(keep, type=pa.int64())).to_numpy(zero_copy_only=False).astype(str)
         keep = keep[cap_ties(q[keep], s[keep], ids, self.ks)]
         idx = pa.array(keep, type=pa.int64())
@@ -108,11 +113,10 @@ def cap_ties(q: np.ndarray, s: np.ndarray, ids: np.ndarray, ks: np.ndarray) -> n
     return np.sort(order[position < ks[qo]])
 
 
-def cosine_block(queries: np.ndarray, q_norms: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """dot(q, v) / (|q| |v|) for every query and vector, in float64; norm 0 gives NaN."""
-    v_norms = np.linalg.norm(vectors, axis=1)
+def directions(vectors: np.ndarray, norms: np.ndarray) -> np.ndarray:
+    """The vectors scaled to length 1, in single precision; norm 0 gives NaN."""
     with np.errstate(divide="ignore", invalid="ignore"):
-        return (queries @ vectors.T) / np.outer(q_norms, v_norms)
+        return np.divide(vectors, norms[:, None], out=np.empty(vectors.shape, np.float32), casting="same_kind")
 
 
 def pair_cosine(q: np.ndarray, q_norms: np.ndarray, v: np.ndarray) -> np.ndarray:
@@ -129,36 +133,42 @@ def picked_cosine(queries: np.ndarray, q_norms: np.ndarray, vectors: np.ndarray,
     return out
 
 
-def batch_candidates(queries: np.ndarray, q_norms: np.ndarray, ks: np.ndarray,
-                     vectors: np.ndarray, query_rows: np.ndarray | None = None):
+def score_step(n_queries: int, ks: np.ndarray) -> int:
+    """Vectors that are scored at a time against a block of queries."""
+    return max(int(ks.max()) + 1, SCORE_BLOCK // n_queries)
+
+
+def batch_candidates(queries: np.ndarray, q_norms: np.ndarray, ks: np.ndarray, vectors: np.ndarray,
+                     least: np.ndarray | None = None, toward: np.ndarray | None = None):
     """Score a batch of vectors against a block of queries; keep each query's best.
 
-    Returns (query index, score, vector row) of the kept candidates. NaN
-    scores (zero vectors) are never kept.
+    Returns (query index, score, vector row) of the kept candidates. Zero
+    vectors are never kept, nor scores below ``least``, which the first vectors
+    raise for queries that have none yet. Candidates are found in single precision,
+    with room for its error, and then scored exactly. ``toward`` has the ``directions``
+    of the queries.
     """
-    rows_q = np.arange(len(queries)) if query_rows is None else query_rows
-    out_q, out_s, out_v = [], [], []
+    none = np.zeros(0, np.int64)
     if len(vectors) == 0 or len(queries) == 0:
-        return np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)
-    kk = ks[rows_q]
-    kmax = int(kk.max())
-    step = max(kmax + 1, SCORE_BLOCK // max(len(queries), 1))
+        return none, np.zeros(0), none
+    least = np.full(len(queries), -np.inf) if least is None else least
+    toward = directions(queries, q_norms) if toward is None else toward
+    margin = RANK_MARGIN + (vectors.shape[1] + 2) * np.finfo(np.float32).eps
+    step, kmax = score_step(len(queries), ks), int(ks.max())
+    out_q, out_s, out_v = [none], [np.zeros(0)], [none]
     for start in range(0, len(vectors), step):
-        scores = cosine_block(queries, q_norms, vectors[start:start + step])
-        scores[np.isnan(scores)] = -np.inf
-        n = scores.shape[1]
-        if n > kmax:
-            part = np.argpartition(-scores, kmax - 1, axis=1)[:, :kmax]
-            top_sorted = -np.sort(-np.take_along_axis(scores, part, axis=1), axis=1)
-            kth = top_sorted[np.arange(len(rows_q)), kk - 1]
-            mask = scores >= (kth - RANK_MARGIN)[:, None]
-        else:
-            mask = np.ones(scores.shape, dtype=bool)
-        mask &= np.isfinite(scores)
-        qi, vi = np.nonzero(mask)
-        out_q.append(rows_q[qi])
-        out_s.append(picked_cosine(queries, q_norms, vectors, qi, start + vi))
-        out_v.append(vi + start)
+        part = vectors[start:start + step]
+        norms = np.linalg.norm(part, axis=1)
+        rows = np.flatnonzero((norms > 0) & np.isfinite(norms))
+        scores = toward @ directions(part[rows], norms[rows]).T
+        if len(rows) > kmax and np.isneginf(least).any():
+            best = np.sort(np.partition(scores, -kmax, axis=1)[:, -kmax:], axis=1)
+            np.fmax(least, best[np.arange(len(best)), kmax - ks], out=least)
+        qi, vi = np.nonzero(scores >= (least - margin).astype(np.float32)[:, None])
+        vi = start + rows[vi]
+        out_q.append(qi)
+        out_s.append(picked_cosine(queries, q_norms, vectors, qi, vi))
+        out_v.append(vi)
     return np.concatenate(out_q), np.concatenate(out_s), np.concatenate(out_v)
 
 
@@ -166,8 +176,15 @@ def nearest_centroids(vectors: np.ndarray, centroids: np.ndarray, n: int) -> tup
     """For each vector, the ``n`` centroid indexes of greatest cosine (ties to the lower index)."""
     c_norms = np.linalg.norm(centroids, axis=1)
     v_norms = np.linalg.norm(vectors, axis=1)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        scores = (vectors @ centroids.T) / np.outer(v_norms, c_norms)
-    scores = np.where(np.isnan(scores), -np.inf, scores)
-    order = np.argsort(-scores, axis=1, kind="stable")[:, :n]
-    return order, np.take_along_axis(scores, order, axis=1)
+    n = min(n, len(centroids))
+    order, best = np.empty((len(vectors), n), np.int64), np.empty((len(vectors), n))
+    step = max(1, SCORE_BLOCK // max(len(centroids), 1))
+    for start in range(0, len(vectors), step):
+        part = slice(start, start + step)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            scores = (vectors[part] @ centroids.T) / np.outer(v_norms[part], c_norms)
+        scores[np.isnan(scores)] = -np.inf
+        order[part] = (np.argmax(scores, axis=1)[:, None] if n == 1 else
+                       np.argsort(-scores, axis=1, kind="stable")[:, :n])
+        best[part] = np.take_along_axis(scores, order[part], axis=1)
+    return order, best

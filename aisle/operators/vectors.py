@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aisle.functions.vectors import (
-    SCORE_BLOCK, TopKAccumulator, batch_candidates, list_matrix, nearest_centroids,
+    SCORE_BLOCK, TopKAccumulator, batch_candidates, directions, list_matrix, nearest_centroids, score_step,
 )
 from aisle.operators.common import rank_top_k, row_count_at_most
 
@@ -130,17 +130,22 @@ def _score_units(dim: int):
                     if found is not None:
                         yield from hits(ids, found)
                     unit, waiting, found = units[start], [], None
-                vectors = list_matrix(run.column("embedding"), dim)
                 if not stored[start]:
-                    waiting.append((run.column("query_id").to_numpy(), run.column("k").to_numpy(), vectors))
+                    waiting.append([run.column(c) for c in ("query_id", "k", "embedding")])
                     continue
                 if waiting:
-                    ids, ks, queries = (np.concatenate(x) for x in zip(*waiting))
-                    norms, found, waiting = np.linalg.norm(queries, axis=1), TopKAccumulator(ks), []
-                if found is not None:
-                    q, s, v = batch_candidates(queries, norms, found.ks, vectors)
+                    ids, ks, asked = (pa.concat_arrays(x) for x in zip(*waiting))
+                    ids, queries, found, waiting = ids.to_numpy(), list_matrix(asked, dim), TopKAccumulator(ks.to_numpy()), []
+                    norms = np.linalg.norm(queries, axis=1)
+                    toward, step = directions(queries, norms), score_step(len(ids), found.ks)
+                if found is None:
+                    continue
+                # A few vectors at a time, so that each step knows how good a candidate has to be by then.
+                for at in range(0, run.num_rows, step):
+                    some = run.slice(at, step)
+                    q, s, v = batch_candidates(queries, norms, found.ks, list_matrix(some.column("embedding"), dim), found.least, toward)
                     rows = pa.array(v, pa.int64())
-                    found.add(q, s, [run.column("item_id").take(rows), run.column("item_name").take(rows)])
+                    found.add(q, s, [some.column("item_id").take(rows), some.column("item_name").take(rows)])
         if found is not None:
             yield from hits(ids, found)
     return kernel

@@ -5,8 +5,10 @@ from __future__ import annotations
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from aisle.functions import vectors as kernels
 from aisle.functions.vectors import batch_candidates, pair_cosine
 from aisle.operators import cells as C
 from aisle.operators import vectors as V
@@ -146,3 +148,26 @@ def test_scoring_a_full_query_block_copies_few_vectors():
     tracemalloc.stop()
     assert peak < 150 << 20
     assert np.array_equal(s, pair_cosine(queries[q], norms[q], vectors[v]))
+
+
+def test_candidates_of_many_vectors_do_not_pile_up(monkeypatch):
+    monkeypatch.setattr(kernels, "SCORE_BLOCK", 200_000)
+    rng = np.random.default_rng(5)
+    queries, vectors = rng.normal(size=(2000, 16)).astype(np.float32), rng.normal(size=(10_000, 16)).astype(np.float32)
+
+    def batch(values, **columns):
+        n = len(values)
+        empty = {"query_id": pa.nulls(n, pa.int64()), "k": pa.nulls(n, pa.int64()), "item_id": pa.nulls(n, pa.string()), "item_name": pa.nulls(n, pa.string())}
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * 16), pa.array(values.ravel()))
+        return pa.RecordBatch.from_pydict({"unit": pa.array(np.zeros(n, np.int64)), **empty, **columns, "embedding": lists})
+
+    asked = batch(queries, stored=pa.array([False] * 2000), query_id=pa.array(np.arange(2000)), k=pa.array(np.full(2000, 10)))
+    held = batch(vectors, stored=pa.array([True] * 10_000), item_id=pa.array([f"i{n:05d}" for n in range(10_000)]))
+    tracemalloc.start()
+    found = pa.Table.from_batches(V._score_units(16)([asked, held]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 << 20
+    best = np.sort((queries / np.linalg.norm(queries, axis=1)[:, None]) @ (vectors / np.linalg.norm(vectors, axis=1)[:, None]).T, axis=1)[:, -10:]
+    scores = np.sort(found["score"].to_numpy()[np.lexsort((found["score"].to_numpy(), found["query_id"].to_numpy()))].reshape(2000, 10), axis=1)
+    assert np.allclose(scores, best, atol=1e-5)
