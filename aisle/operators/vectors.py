@@ -25,8 +25,6 @@ DEFAULT_K = 3
 SEARCH_NAMESPACE = "ns1"
 # Queries a task holds at a time (16,384 x 384 doubles = 48 MiB).
 QUERY_BLOCK = 16_384
-# Parts that the vectors of one cell are dealt into, so that a crowded cell is shared by tasks.
-CELL_PARTS = 4
 # Cell tables are fixed and small; this bounds what is broadcast.
 MAX_CELLS = 65_536
 # Cells each query probes in bucketed search.
@@ -151,34 +149,51 @@ def _score_units(dim: int):
     return kernel
 
 
-def _search(vectors: DataFrame, queries: DataFrame, n_queries: int, dim: int, parts: int) -> DataFrame:
+def _units(asked: dict[int, int], held: dict[int, int], tasks: int) -> list[tuple[int, int, int, int]]:
+    """(cell, first, blocks, parts): each cell's units, from the numbers of queries and vectors that meet there.
+
+    The queries of a cell form blocks that fit a task. Its vectors are dealt into parts only if it
+    has more than a task's share of all comparisons: queries are copied for each part of the
+    vectors, and vectors for each block of queries.
+    """
+    cells = sorted(c for c, n in asked.items() if n and held.get(c))
+    total = sum(asked[c] * held[c] for c in cells)
+    units, first = [], 0
+    for cell in cells:
+        blocks = -(-asked[cell] // QUERY_BLOCK)
+        parts = -(-asked[cell] * held[cell] * tasks // (total * blocks))
+        units.append((cell, first, blocks, parts))
+        first += blocks * parts
+    return units
+
+
+def _search(vectors: DataFrame, queries: DataFrame, asked: dict[int, int], held: dict[int, int], dim: int) -> DataFrame:
     """Rank the ``k`` best of the vectors that lie in a cell the query looks at.
 
-    Both tables have a ``cell``. The vectors of a cell are dealt into ``parts``,
-    and copied only if there is more than one block of queries.
+    Both tables have a ``cell``; ``asked`` and ``held`` count their rows in each.
     """
     spark = vectors.sparkSession
-    blocks, tasks = max(1, -(-n_queries // QUERY_BLOCK)), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    units = F.broadcast(spark.createDataFrame(_units(asked, held, tasks), "cell int, first long, blocks int, parts int"))
 
-    def each(n: int):
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1))) if n > 1 else F.lit(0)
+    def each(n: str):
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
 
-    def hashed(column: str, n: int):
-        return F.pmod(F.xxhash64(column), F.lit(n))
+    def hashed(column: str, n: str):
+        return F.pmod(F.xxhash64(column), F.col(n)).cast("int")
 
     embedding = F.when(F.size("embedding") == dim, F.col("embedding")).otherwise(
         F.raise_error(F.concat(F.lit(f"no {dim} values in the vector of query "), "query_id")))
-    asked = (queries.withColumn("embedding", embedding).filter((F.col("k") > 0) & F.exists("embedding", lambda x: x != 0))
-             .select("cell", hashed("query_id", blocks).alias("block"), each(parts).alias("part"),
-                     F.lit(False).alias("stored"), F.col("query_id").cast("long").alias("query_id"),
-                     F.col("k").cast("long").alias("k"), "embedding"))
-    held = vectors.select("cell", each(blocks).alias("block"), hashed("item_id", parts).alias("part"),
-                          F.lit(True).alias("stored"), "item_id", "item_name", "embedding")
-    unit = (F.col("cell").cast("long") * blocks + F.col("block")) * parts + F.col("part")
-    dealt = (asked.unionByName(held, allowMissingColumns=True).withColumn("unit", unit)
-             .repartitionById(tasks, F.pmod("unit", F.lit(tasks)).cast("int")).sortWithinPartitions("unit", "stored"))
-    hits = dealt.drop("cell", "block", "part").mapInArrow(_score_units(dim), HIT_SCHEMA)
-    return rank_top_k(hits, F.col("k")).select("query_id", "item_id", "score", "rank", "item_name")
+    copied = (queries.withColumn("embedding", embedding).filter((F.col("k") > 0) & F.exists("embedding", lambda x: x != 0))
+              .join(units, "cell").select("first", "parts", hashed("query_id", "blocks").alias("block"), each("parts").alias("part"),
+                                          F.lit(False).alias("stored"), F.col("query_id").cast("long").alias("query_id"),
+                                          F.col("k").cast("long").alias("k"), "embedding"))
+    dealt = vectors.join(units, "cell").select("first", "parts", each("blocks").alias("block"), hashed("item_id", "parts").alias("part"),
+                                               F.lit(True).alias("stored"), "item_id", "item_name", "embedding")
+    unit = F.col("first") + F.col("block") * F.col("parts") + F.col("part")
+    met = (copied.unionByName(dealt, allowMissingColumns=True).withColumn("unit", unit).drop("first", "parts", "block", "part")
+           .repartitionById(tasks, F.pmod("unit", F.lit(tasks)).cast("int")).sortWithinPartitions("unit", "stored"))
+    return rank_top_k(met.mapInArrow(_score_units(dim), HIT_SCHEMA), F.col("k")).select("query_id", "item_id", "score", "rank", "item_name")
 
 
 def vector_search(spark: SparkSession, store: DataFrame, queries: DataFrame,
@@ -190,8 +205,7 @@ def vector_search(spark: SparkSession, store: DataFrame, queries: DataFrame,
     ties by item_id.
     """
     candidates = store.filter(F.col("namespace") == F.lit(namespace)).withColumn("cell", F.lit(0))
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return _search(candidates, queries.withColumn("cell", F.lit(0)), queries.count(), dim, tasks)
+    return _search(candidates, queries.withColumn("cell", F.lit(0)), {0: queries.count()}, {0: 1}, dim)
 
 
 def _cell_matrix(cells: DataFrame, dim: int) -> tuple[np.ndarray, np.ndarray]:
@@ -270,6 +284,11 @@ def probed_cells(queries: DataFrame, cells: DataFrame, n_probe: int, sizes: dict
         kernel, "query_id long, k long, embedding array<float>, cell int")
 
 
+def _counts(rows: DataFrame) -> dict[int, int]:
+    """The number of rows in each cell, of which there are at most MAX_CELLS."""
+    return {r["cell"]: r["count"] for r in rows.groupBy("cell").count().collect()}
+
+
 def vector_search_bucketed(spark: SparkSession, celled_store: DataFrame, queries: DataFrame,
                            cells: DataFrame, n_probe: int = DEFAULT_PROBES,
                            namespace: str = SEARCH_NAMESPACE, dim: int = DIM,
@@ -284,11 +303,11 @@ def vector_search_bucketed(spark: SparkSession, celled_store: DataFrame, queries
     cell gives exactly ``vector_search``.
     """
     candidates = celled_store.filter(F.col("namespace") == F.lit(namespace))
-    sizes = {r["cell_id"]: r["count"] for r in candidates.groupBy("cell_id").count().collect()} if fill else None
-    probes = probed_cells(queries, cells, n_probe, sizes, dim)
-    probed = [r.cell for r in probes.select("cell").distinct().collect()]  # at most MAX_CELLS
-    vectors = candidates.filter(F.col("cell_id").isin(probed)).withColumn("cell", F.col("cell_id"))
-    return _search(vectors, probes, queries.count(), dim, CELL_PARTS)
+    sizes = _counts(candidates.select(F.col("cell_id").alias("cell")))
+    probes = probed_cells(queries, cells, n_probe, sizes if fill else None, dim)
+    probed = _counts(probes)
+    vectors = candidates.filter(F.col("cell_id").isin(list(probed))).withColumn("cell", F.col("cell_id"))
+    return _search(vectors, probes, probed, sizes, dim)
 
 
 def probe_counts(cells: DataFrame, query_vectors: DataFrame, dim: int = DIM) -> DataFrame:

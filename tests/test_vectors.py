@@ -171,3 +171,12 @@ def test_candidates_of_many_vectors_do_not_pile_up(monkeypatch):
     best = np.sort((queries / np.linalg.norm(queries, axis=1)[:, None]) @ (vectors / np.linalg.norm(vectors, axis=1)[:, None]).T, axis=1)[:, -10:]
     scores = np.sort(found["score"].to_numpy()[np.lexsort((found["score"].to_numpy(), found["query_id"].to_numpy()))].reshape(2000, 10), axis=1)
     assert np.allclose(scores, best, atol=1e-5)
+
+
+def test_tables_are_copied_only_for_cells_that_need_it(monkeypatch):
+    monkeypatch.setattr(V, "QUERY_BLOCK", 1000)
+    # Many queries in all, but few in each cell: nothing is copied.
+    even = {c: 600 for c in range(50)}
+    assert V._units(even, even, 8) == [(c, c, 1, 1) for c in range(50)]
+    # A crowded cell is shared by tasks; cells without queries or vectors have no units.
+    assert V._units({1: 2500, 2: 10, 3: 5}, {1: 9000, 2: 9, 4: 7}, 12) == [(1, 0, 3, 4), (2, 12, 1, 1)]
