@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aisle.session import checkpoint_dir
@@ -28,6 +28,15 @@ def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
     return F.broadcast(df) if row_count_at_most(df, bound) is not None else df
 
 
+def units_at_once(spark: SparkSession) -> int:
+    """Units of work that keep every core busy, for tables that are copied for each unit.
+
+    Twice the cores evens out slow tasks. More units, such as one for each shuffle
+    partition of a large table, would only add copies.
+    """
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+
+
 def rank_column(partition_by: list[str], score: str = "score", tie: str = "item_id",
                 descending: bool = True) -> Column:
     """1-based rank by the score rounded to 6 decimals, ties broken by ``tie`` ascending."""

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aisle.functions.vectors import RANK_MARGIN, cap_ties
+from aisle.operators.common import units_at_once
 
 #: Postings and query terms that a unit holds, about.
 UNIT_ROWS = 1 << 19
@@ -182,7 +183,9 @@ def _match_unit(k: int | None, changes: bool, names: list[str]):
 def _in_units(postings: DataFrame, asked: DataFrame, key: str, kernel: Callable, n_asked: int | None) -> DataFrame:
     """(key, item_id, score) that ``kernel`` gives for each part of the products with each block of the queries."""
     tasks = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(2 * tasks, -(-postings.count() // UNIT_ROWS))
+    # Query terms are copied for each part, and each part returns candidates. Twice the units that
+    # run at once, as hashing gives some tasks two of them.
+    parts = max(2 * units_at_once(postings.sparkSession), -(-postings.count() // UNIT_ROWS))
     blocks = -(-(asked.count() if n_asked is None else n_asked) // UNIT_ROWS) or 1
 
     def unit(part, block):

@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from aisle.functions.vectors import (
     SCORE_BLOCK, TopKAccumulator, batch_candidates, directions, list_matrix, nearest_centroids, score_step,
 )
-from aisle.operators.common import rank_top_k, row_count_at_most
+from aisle.operators.common import rank_top_k, row_count_at_most, units_at_once
 
 DIM = 384
 DEFAULT_K = 3
 SEARCH_NAMESPACE = "ns1"
 # Queries a task holds at a time (16,384 x 384 doubles = 48 MiB).
 QUERY_BLOCK = 16_384
+# Vectors of a unit, so that its task can sort them in memory.
+VECTOR_PART = 131_072
 # Cell tables are fixed and small; this bounds what is broadcast.
 MAX_CELLS = 65_536
 # Cells each query probes in bucketed search.
@@ -149,19 +151,19 @@ def _score_units(dim: int):
     return kernel
 
 
-def _units(asked: dict[int, int], held: dict[int, int], tasks: int) -> list[tuple[int, int, int, int]]:
+def _units(asked: dict[int, int], held: dict[int, int], at_once: int) -> list[tuple[int, int, int, int]]:
     """(cell, first, blocks, parts): each cell's units, from the numbers of queries and vectors that meet there.
 
-    The queries of a cell form blocks that fit a task. Its vectors are dealt into parts only if it
-    has more than a task's share of all comparisons: queries are copied for each part of the
-    vectors, and vectors for each block of queries.
+    The queries of a cell form blocks that fit a task. Its vectors are dealt into parts only if they
+    do not fit one, or if the cell has more than its share of all comparisons when ``at_once`` units
+    run: queries are copied for each part of the vectors, and vectors for each block of queries.
     """
     cells = sorted(c for c, n in asked.items() if n and held.get(c))
     total = sum(asked[c] * held[c] for c in cells)
     units, first = [], 0
     for cell in cells:
         blocks = -(-asked[cell] // QUERY_BLOCK)
-        parts = -(-asked[cell] * held[cell] * tasks // (total * blocks))
+        parts = max(-(-asked[cell] * held[cell] * at_once // (total * blocks)), -(-held[cell] // VECTOR_PART))
         units.append((cell, first, blocks, parts))
         first += blocks * parts
     return units
@@ -174,7 +176,7 @@ def _search(vectors: DataFrame, queries: DataFrame, asked: dict[int, int], held:
     """
     spark = vectors.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    units = F.broadcast(spark.createDataFrame(_units(asked, held, tasks), "cell int, first long, blocks int, parts int"))
+    units = F.broadcast(spark.createDataFrame(_units(asked, held, units_at_once(spark)), "cell int, first long, blocks int, parts int"))
 
     def each(n: str):
         return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
@@ -205,7 +207,7 @@ def vector_search(spark: SparkSession, store: DataFrame, queries: DataFrame,
     ties by item_id.
     """
     candidates = store.filter(F.col("namespace") == F.lit(namespace)).withColumn("cell", F.lit(0))
-    return _search(candidates, queries.withColumn("cell", F.lit(0)), {0: queries.count()}, {0: 1}, dim)
+    return _search(candidates, queries.withColumn("cell", F.lit(0)), {0: queries.count()}, {0: candidates.count()}, dim)
 
 
 def _cell_matrix(cells: DataFrame, dim: int) -> tuple[np.ndarray, np.ndarray]:

@@ -35,6 +35,20 @@ def test_large_batches_find_the_same_products(spark, monkeypatch, unit_rows):
     assert [found(False), found(True)] == joined
 
 
+def test_candidates_do_not_grow_with_shuffle_partitions(spark):
+    products = spark.createDataFrame([(f"P{n:04d}", "oak " * (1 + n % 50)) for n in range(2000)], "item_id string, item_name string")
+    postings = TI.build_postings(products, ["item_name"])
+    terms = spark.createDataFrame([(1, "item_name", "oak")], "query_id long, field string, term string")
+    weighted = TS.weighted_postings(postings, TI.corpus_stats(postings))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        found = TU.best_matches(terms, weighted, "query_id", 1).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert 1 <= len(found) <= 4 * spark.sparkContext.defaultParallelism
+
+
 def test_phrases_meet_only_texts_where_they_may_begin(spark):
     texts = ["oak table oak table", "table oak", "oak and table", "red oak table lamp", "table table table"]
     products = spark.createDataFrame([(f"P{n}", t) for n, t in enumerate(texts * 40)], "item_id string, item_name string")

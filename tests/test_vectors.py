@@ -180,3 +180,23 @@ def test_tables_are_copied_only_for_cells_that_need_it(monkeypatch):
     assert V._units(even, even, 8) == [(c, c, 1, 1) for c in range(50)]
     # A crowded cell is shared by tasks; cells without queries or vectors have no units.
     assert V._units({1: 2500, 2: 10, 3: 5}, {1: 9000, 2: 9, 4: 7}, 12) == [(1, 0, 3, 4), (2, 12, 1, 1)]
+
+
+def test_query_copies_follow_cores_and_not_shuffle_partitions(spark, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(V, "_units", lambda *a, units=V._units: dealt.append(units(*a)) or dealt[-1])
+    around = [[float(np.cos(n / 50)), float(np.sin(n / 50))] for n in range(300)]
+    store = _store(spark, [(f"i{n:03d}", v) for n, v in enumerate(around)])
+    queries = spark.createDataFrame([(q, v, 1) for q, v in enumerate(around[:100])], "query_id long, embedding array<float>, k long")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        found = V.vector_search(spark, store, queries, dim=2).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert {r.query_id: r.item_id for r in found} == {q: f"i{q:03d}" for q in range(100)}
+    [[(_, _, blocks, parts)]] = dealt
+    assert blocks == 1 and parts <= 2 * spark.sparkContext.defaultParallelism
+    # More vectors than a task can sort are dealt out all the same.
+    monkeypatch.undo()
+    assert V._units({0: 10}, {0: 10 * V.VECTOR_PART}, 4) == [(0, 0, 1, 10)]
